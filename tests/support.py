@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import csv
+import io
 import math
 import os
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -78,6 +80,12 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     assert len(left) == len(right), f"surplus rows, such as {max(left, right, key=len)[-1]}"
 
 
+def executed_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def csv_records(folder: Path) -> list[dict[str, str]]:
     """The records of all CSV files under `folder`, in the order of the files' names, read without Spark."""
     records = []

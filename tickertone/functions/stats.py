@@ -13,6 +13,12 @@ def _aggregate(expression: str, window: WindowSpec | None) -> Column:
     return F.expr(expression) if window is None else F.expr(expression).over(window)
 
 
+def exact_if_constant(mean: Column, column: str, window: WindowSpec | None = None) -> Column:
+    """A mean of the column that is exactly its value if that never changes, which 0.1 * 3 / 3 is not."""
+    least = _aggregate(f"min({column})", window)
+    return F.when(least == _aggregate(f"max({column})", window), least).otherwise(mean)
+
+
 def varies(column: str, window: WindowSpec | None = None) -> Column:
     """Whether the column is not constant in the group, or in `window` if one is given."""
     return _aggregate(f"max({column})", window) - _aggregate(f"min({column})", window) >= CONSTANT_SPAN

@@ -42,6 +42,7 @@ JOBS = (
     prices.article_price_reaction,
     sentiment.news_sentiment_by_title,
     sentiment.news_sentiment_by_day,
+    sentiment.sentiment_pretrained_model,
     sentiment.sentiment_incremental_refresh,
     sentiment.labelled_daily_sentiment,
     sentiment.sentiment_classifier_holdout,

@@ -71,7 +71,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
             F.expr("coalesce(recovered.status, if(body IS NULL, 'rejected', 'clean')) AS status"),
             F.from_json(usual_body, _BODY_SCHEMA)["articles"].alias("articles"),
         )
-        .withColumn("n_articles", F.array_size("articles"))
+        .withColumn("n_articles", F.expr("if(status = 'rejected', NULL, coalesce(array_size(articles), 0))"))
     )
 
 

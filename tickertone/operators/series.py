@@ -13,6 +13,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tickertone.functions.stats import exact_if_constant
 from tickertone.functions.times import Calendar
 
 RETURN_SERIES = ["study", "market"]
@@ -32,8 +33,7 @@ def by_day(series: Sequence[str]) -> WindowSpec:
 
 def daily_means(rows: DataFrame, series: Sequence[str], value: str, calendar: Calendar) -> DataFrame:
     """One row for each series and calendar day that has a value: the mean of the day's non-null values."""
-    counted = rows.where(calendar.contains()).where(f"{value} IS NOT NULL")
-    return counted.groupBy(*series, "obs_date").agg(F.expr(f"avg({value}) AS {value}"))
+    return _mean_by_day(rows.where(calendar.contains()).where(f"{value} IS NOT NULL"), series, value)
 
 
 def daily_means_of_every_series(
@@ -42,7 +42,11 @@ def daily_means_of_every_series(
     """`daily_means`, but a row that does not count leaves a null on the last day, so no series vanishes."""
     counts = calendar.contains() & F.col(value).isNotNull()
     day = F.when(counts, F.col("obs_date")).otherwise(F.expr(f"DATE '{calendar.end}'"))
-    return rows.groupBy(*series, day.alias("obs_date")).agg(F.avg(F.when(counts, F.col(value))).alias(value))
+    return _mean_by_day(rows.withColumns({"obs_date": day, value: F.when(counts, F.col(value))}), series, value)
+
+
+def _mean_by_day(rows: DataFrame, series: Sequence[str], value: str) -> DataFrame:
+    return rows.groupBy(*series, "obs_date").agg(exact_if_constant(F.avg(value), value).alias(value))
 
 
 def align(rows: DataFrame, series: Sequence[str], value: str, calendar: Calendar) -> DataFrame:
@@ -117,7 +121,7 @@ def with_moving_averages(
         from_middle = f"datediff(obs_date, DATE '{calendar.start}') - {calendar.n_days // 2}"
         weight = f"if({value} IS NULL, NULL, pow(1 + 1 / {centre}, {from_middle}))"
         weighted, weights = (F.expr(f"sum({term})").over(so_far) for term in (f"{value} * {weight}", weight))
-        current[f"ema_{centre}"] = weighted / weights
+        current[f"ema_{centre}"] = exact_if_constant(weighted / weights, value, so_far)
         averages[f"ema_{centre}"] = F.lag(f"ema_{centre}", lag).over(in_order)
     return aligned.withColumns(current).withColumns(averages).select(*aligned.columns, *averages)
 

@@ -11,7 +11,7 @@ SELECT study, market, obs_date,
        if(count(x) FILTER (age < 20) = 20, avg(x) FILTER (age < 20), NULL) AS sma_20,
        if(count(x) FILTER (age < 30) = 30, avg(x) FILTER (age < 30), NULL) AS sma_30,
        if(count(x) FILTER (age < 50) = 50, avg(x) FILTER (age < 50), NULL) AS sma_50,
-       weighted_avg(x, pow(20 / 21, age)) AS ema_20,
-       weighted_avg(x, pow(50 / 51, age)) AS ema_50
+       if(min(x) = max(x), min(x), weighted_avg(x, pow(20 / 21, age))) AS ema_20,
+       if(min(x) = max(x), min(x), weighted_avg(x, pow(50 / 51, age))) AS ema_50
 FROM history
 GROUP BY ALL
