@@ -59,7 +59,7 @@ def test_tiles_give_the_same_pairs_as_one_block(spark, block_size):
     folder = data_dir("sf0.01")
     days = series.daily_means(read_table(spark, folder, DAILY_RETURNS), RETURN_SERIES, "daily_return", CALENDAR)
     packed = series.pack(days, RETURN_SERIES, "daily_return", CALENDAR)
-    tiled = correlate_within(packed, ["study"], "market", CALENDAR, block_size)
+    tiled = correlate_within(packed, ["study"], "market", CALENDAR, block_size=block_size)
     assert_same_rows(tiled, correlation.correlate_returns(spark, folder))
 
 

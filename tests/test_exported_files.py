@@ -57,7 +57,7 @@ def test_news_files_are_prepared_and_reported(spark, tmp_path):
     for _ in range(2):
         assert_same_rows(news.news_prepare(spark, folder, str(out), keyword_dir=keyword_dir), expected)
 
-    full, titles = news.read_prepared(spark, str(out), None)
+    full, titles = news.read_prepared(spark, str(out))
     assert_same_rows(full, expected)
     assert_same_rows(titles, [row[:3] for row in expected])
     skipped = {record["file_name"]: record["status"] for record in csv_records(out / "reports" / "skipped_files")}
@@ -76,6 +76,21 @@ def test_missing_inputs_fail(spark, tmp_path):
             job(spark, str(tmp_path / "absent"))
 
 
+def test_files_without_the_needed_columns_are_not_dropped_silently(spark, tmp_path, caplog):
+    folder = write_files(tmp_path, {"notes.csv": "Remark\nnone\n"})
+    with pytest.raises(ValueError, match="no CSV file"):
+        network.link_counts(spark, folder)
+    assert network.link_counts(spark, write_files(tmp_path, {"links.csv": "A,B\nx,y\n"})).count() == 2
+    assert "notes.csv" in caplog.text
+
+
+def test_a_long_keyword_list_is_split_without_doubling_rows(spark, tmp_path):
+    posts = "tweet,date,link\n<1> and <900>,d,l\n<600>,d,l\n<1000>,d,l\n"
+    folder = write_files(tmp_path, {"twitter_T.csv": posts, "T.txt": "\n".join(f"<{n}>" for n in range(1000))})
+    assert_same_rows(news.keyword_filter_profile(spark, folder, keyword_dir=folder), [("twitter", "T", 1000, 3, 2)])
+    assert news.prepared_news(spark, folder, folder).count() == 2
+
+
 def test_keyword_lines_do_not_disturb_each_other(spark, tmp_path):
     lines = [r"(a)\1", r"(b)\1", "(?-i)Case", "été", r"\Q1+1", "x(", "(?:y|z)$"]
     titles = {"aa": True, "bb": True, "ab": False, "Case": True, "case": False, "ÉTÉ": True, "1+1": True, "x(": False}
@@ -101,17 +116,18 @@ def test_any_text_survives_csv(spark, tmp_path):
 
 def test_price_files_become_returns_that_the_forecast_reads(spark, tmp_path):
     download = (
-        '"Date","Price","Open","High","Low","Vol."\n'
-        '"03/02/2021","1,100.00","1","2","1","1K"\n'
+        '"Date","Price","Open","High","Low","Vol.","Change %"\n'
+        '"03/02/2021","1,100.00","1","2","1","1K","10.00%"\n'
         '"3/1/2021","1,000.00","1","2","1","2K"\n'
         '"03/01/2021","1000","1","2","1",""\n'
         '"13/01/2021","1","1","2","1",""\n'
     )
     folder, out = write_files(tmp_path / "in", {"S&P500_2021.csv": download}), tmp_path / "out"
     assert prices.prices_prepare(spark, folder, str(out)).count() == 2
-    assert [(record["Date"], record["Price"]) for record in csv_records(out / "prices" / "market=S&P500")] == [
-        ("2021-03-01", "1000.0"),
-        ("2021-03-02", "1100.0"),
+    cleaned = csv_records(out / "prices" / "market=S&P500")
+    assert [(record["Date"], record["Price"], record["Change %"]) for record in cleaned] == [
+        ("2021-03-01", "1000.0", ""),
+        ("2021-03-02", "1100.0", "10.00%"),
     ]
     assert [record["reason"] for record in csv_records(out / "quarantine")] == ["unreadable trade_date"]
 

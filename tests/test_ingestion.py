@@ -158,6 +158,19 @@ def test_coverage_carries_over_from_block_to_block(spark, odd_dir, no_broadcasts
     assert_same_rows(gaps, expected_gaps(odd_dir, start, end))
 
 
+def test_backfill_asks_once_for_every_day_with_a_gap(spark, odd_dir):
+    start, end = datetime(2021, 2, 27), datetime(2021, 4, 12)
+    texts = {"gold,crude oil": '("gold" OR "crude oil")', "L été, ,": '"L été"', "s&p 500": '"s&p 500"'}
+    days = [start + timedelta(number) for number in range((end - start).days + 1)]
+    expected = {
+        (*search, "recursive", day, day + timedelta(1) - SECOND, texts[search[1]])
+        for *search, first, last, _ in expected_gaps(odd_dir, start, end)
+        for day in days
+        if first.date() <= day.date() <= last.date()
+    }
+    assert_same_rows(ingestion.ingest_backfill_plan(spark, odd_dir, start=start, end=end), expected)
+
+
 def test_merging_a_batch_again_changes_nothing(spark, folder, tmp_path):
     def comparable(topic, *values):
         return topic, *(None if value in ("", *MISSING_TOKENS) else value for value in values)

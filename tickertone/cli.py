@@ -40,21 +40,23 @@ def _options(target: Callable) -> list[tuple[str, Any, Any]]:
     return [(item.name, types[item.name], item.default) for item in parameters if item.name not in _POSITIONAL]
 
 
-def _with_default(default: Any) -> dict[str, Any]:
-    return {"default": default, "help": None if default is None else "default: %(default)s"}
-
-
 def _add_options(parser: argparse.ArgumentParser, target: Callable) -> None:
     for name, kind, default in _options(target):
+        flag = f"--{name.replace('_', '-')}"
         if is_dataclass(kind):
             _add_options(parser, kind)
-            continue
-        parser.add_argument(
-            f"--{name.replace('_', '-')}",
-            type=next((_READERS[choice] for choice in (kind, *get_args(kind)) if choice in _READERS), str),
-            nargs="+" if get_origin(kind) is Sequence else None,
-            **({"required": True} if default is inspect.Parameter.empty else _with_default(default)),
-        )
+        elif kind is bool:
+            parser.add_argument(flag, action="store_true")
+        elif default is inspect.Parameter.empty:
+            parser.add_argument(flag, required=True)
+        else:
+            parser.add_argument(
+                flag,
+                type=next((_READERS[choice] for choice in (kind, *get_args(kind)) if choice in _READERS), str),
+                nargs="+" if get_origin(kind) is Sequence else None,
+                default=default,
+                help=None if default is None else "default: %(default)s",
+            )
 
 
 def _arguments(target: Callable, parsed: argparse.Namespace) -> dict[str, Any]:

@@ -25,8 +25,10 @@ def without_missing(*columns: str) -> dict[str, Column]:
 
 def file_field(position: int) -> Column:
     """One underscore-separated field of `file_name`, less a final '.csv'; empty if there is none."""
-    stem = "if(endswith(file_name, '.csv'), left(file_name, length(file_name) - 4), file_name)"
-    return F.expr(f"split_part({stem}, '_', {position})")
+    # No file name holds a slash, so one can mark its end. `split_part` would compile a pattern for every row.
+    padding = "_" * position
+    fields = f"replace(file_name || '{padding}/', '.csv{padding}/', '{padding}')"
+    return F.expr(f"substring_index(substring_index({fields}, '_', {position}), '_', -1)")
 
 
 def file_feed() -> Column:

@@ -75,7 +75,8 @@ def read_date(column: str) -> Column:
 
 def read_us_date(column: str) -> Column:
     """Text like `03/01/2019` or `3/1/2019`, month first."""
-    return F.when(F.col(column).rlike(rf"^\d\d?/\d\d?/{_YEAR}\z"), F.try_to_date(column, "M/d/yyyy"))
+    year_first = f"substring_index({column}, '/', -1) || '-' || replace(substring_index({column}, '/', 2), '/', '-')"
+    return F.when(F.col(column).rlike(rf"^\d\d?/\d\d?/{_YEAR}\z"), F.expr(f"try_cast({year_first} AS date)"))
 
 
 def read_epoch(column: str) -> Column:

@@ -21,6 +21,7 @@ JOBS = (
     ingestion.response_parse_status,
     ingestion.ingest_resume_plan,
     ingestion.ingest_coverage_gaps,
+    ingestion.ingest_backfill_plan,
     ingestion.merge_article_batches,
     harvest.harvest_adaptive,
     harvest.harvest_daily,
@@ -45,6 +46,7 @@ JOBS = (
     sentiment.sentiment_pretrained_model,
     sentiment.sentiment_incremental_refresh,
     sentiment.labelled_daily_sentiment,
+    sentiment.classifier_agreement,
     sentiment.sentiment_classifier_holdout,
     sentiment.learned_sentiment_by_day,
     archive.title_label_coverage,

@@ -10,7 +10,7 @@ last few iterates so that the residual is least (restarted GMRES, Saad and Schul
 
 from __future__ import annotations
 
-from functools import reduce
+import json
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -20,17 +20,16 @@ from tickertone.operators.links import HAS_BOTH_ENDS
 from tickertone.operators.skew import SaltedRows, join_lookup
 from tickertone.session import materialize, materialize_and_measure
 
-STEPS_PER_CHECKPOINT = 12
+STEPS_PER_CHECKPOINT = 8
 
 
 def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """(market, centrality) for the ends of all complete links, weighted by absolute importance."""
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
-    links = links.where(HAS_BOTH_ENDS)
-    shares = SaltedRows(materialize(_damped_shares(links, damping)), ["market"])
-    markets = links.selectExpr("explode(array(market_a, market_b)) AS market").distinct()
-    state = markets.selectExpr("market", "0D AS score", "1D AS residual")
+    routes = materialize(_routes(links.where(HAS_BOTH_ENDS), damping))
+    salted_routes = SaltedRows(routes, ["market"])
+    state = routes.where("kept = 1").selectExpr("market", "0D AS score", "1D AS residual")
 
     accelerate, squares = True, float("inf")
     while True:
@@ -42,37 +41,43 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
         # The least-residual combination can stall on rare graphs. Plain iteration cannot.
         accelerate = accelerate and found["squares"] <= squares * damping**STEPS_PER_CHECKPOINT
         squares = found["squares"]
-        state = _improve(state, shares, accelerate)
+        state = _improve(_pass_on(state, salted_routes), accelerate)
 
 
-def _damped_shares(links: DataFrame, damping: float) -> DataFrame:
+def _routes(links: DataFrame, damping: float) -> DataFrame:
+    """The damped `share` along each link, and for each market a route to itself on which its state is `kept`."""
     weights = links.selectExpr("market_a AS market", "market_b AS target", "abs(importance) AS weight")
     weights = weights.where("weight > 0")
     leaving = weights.groupBy("market").agg(F.expr("sum(weight) AS leaving"))
-    shares = join_lookup(weights, leaving, ["market"]).groupBy("market", "target")
-    return shares.agg(F.expr(f"sum({damping}D * weight / leaving) AS share"))
+    shares = (
+        join_lookup(weights, leaving, ["market"])
+        .groupBy("market", "target")
+        .agg(F.expr(f"sum({damping}D * weight / leaving) AS share"), F.expr("0D AS kept"))
+    )
+    markets = links.selectExpr("explode(array(market_a, market_b)) AS market").distinct()
+    return shares.union(markets.selectExpr("market", "market", "0D", "1D"))
 
 
-def _improve(state: DataFrame, shares: SaltedRows, accelerate: bool) -> DataFrame:
-    """Pass the residual r on several times, and add a combination of r, Mr, MMr, ... to the scores."""
+def _pass_on(state: DataFrame, routes: SaltedRows) -> DataFrame:
+    """Each market's score beside `flow_0`, `flow_1`, ..., which are r, Mr, MMr, ... for the residual r."""
     n = STEPS_PER_CHECKPOINT
-    flow = state.selectExpr("market", "residual AS flow")
-    layers = [state.selectExpr("market", "residual AS flow", "0 AS step", "score")]
-    for step in range(1, n + 1):
-        arriving = shares.join(flow, hint="shuffle_hash").groupBy(F.expr("target AS market"))
-        flow = arriving.agg(F.expr("sum(share * flow) AS flow"))
-        layers.append(flow.selectExpr("*", f"{step} AS step", "0D AS score"))
-    flows = reduce(DataFrame.union, layers).groupBy("market").agg(
-        F.expr("sum(score) AS score"), *(F.expr(f"sum(if(step = {k}, flow, 0)) AS flow_{k}") for k in range(n + 1))
-    )
+    flows = state.selectExpr("market", "score", *(f"residual AS flow_{k}" for k in range(n + 1)))
+    shifted = [f"sum(kept * flow_{k + 1}) AS flow_{k}" for k in range(n)]
+    step = [F.expr(sql) for sql in ("sum(kept * score) AS score", *shifted, f"sum(share * flow_{n}) AS flow_{n}")]
+    for _ in range(n):
+        flows = routes.join(flows, hint="shuffle_hash").groupBy(F.expr("target AS market")).agg(*step)
+    return flows
+
 
-    # Adding flow k to the scores lowers the residual by flow k minus flow k + 1.
+def _improve(flows: DataFrame, accelerate: bool) -> DataFrame:
+    """Add a combination of the flows to the scores. Flow k lowers the residual by itself less flow k + 1."""
+    n = STEPS_PER_CHECKPOINT
     effects = [f"(flow_{k} - flow_{k + 1})" for k in range(n)]
     vectors, upper = [*effects, "flow_0"], np.triu_indices(n + 1)
-    products = {f"dot_{i}_{j}": f"sum({vectors[i]} * {vectors[j]})" for i, j in zip(*upper)}
-    flows, found = materialize_and_measure(flows, **products)
+    products = ", ".join(f"sum({vectors[i]} * {vectors[j]})" for i, j in zip(*upper))
+    flows, found = materialize_and_measure(flows, products=f"to_json(array({products}))")
     gram = np.zeros((n + 1, n + 1))
-    gram[upper] = gram.T[upper] = [found[name] for name in products]
+    gram[upper] = gram.T[upper] = json.loads(found["products"])
     weights = _least_squares(gram[:n, :n], gram[:n, n]) if accelerate else np.ones(n)
 
     def combined(terms: list[str]) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickertone.operators.links import HAS_BOTH_ENDS
 from tickertone.operators.skew import Lookup, SaltedRows, join_lookup
-from tickertone.session import materialize, materialize_and_measure
+from tickertone.session import materialize, materialize_and_measure, materialize_as_table
 
 VOTING_SWEEPS = 4
 
@@ -23,12 +23,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = materialize(_neighbourhoods(links))
     groups = edges.where("market = neighbour").toDF("market", "label")
-    for salt in count():
+    for passes in count():
+        # The hashes last for two passes: the first finds the least node around a hub, the second joins it.
+        salt = passes // 2
         own, other = (f"struct(xxhash64({end}, {salt}) AS draw, {end} AS name)" for end in edges.columns)
         moves = Lookup.of(edges.groupBy("market").agg(F.expr(f"min(least({own}, {other})).name AS label")))
         groups = _follow(groups, moves)
         contracted = _rename_ends(edges, moves).where("market != neighbour").distinct()
-        edges, found = materialize_and_measure(contracted, n_edges="count(*)")
+        edges, found = materialize_and_measure(contracted, materialize_as_table, n_edges="count(*)")
         if found["n_edges"] == 0:
             break
     return _named_by_least_member(groups, "component")
@@ -47,7 +49,7 @@ def communities(links: DataFrame) -> DataFrame:
     graph = edges.where("market != neighbour").selectExpr("*", "1L AS weight")
     while True:
         contracted = _rename_ends(graph, moves).groupBy("market", "neighbour")
-        graph = materialize(contracted.agg(F.expr("sum(weight) AS weight")))
+        graph = materialize_as_table(contracted.agg(F.expr("sum(weight) AS weight")))
         moves = Lookup.of(_best_mergers(graph, found["n_ends"]))
         if moves.n_rows == 0:
             return _named_by_least_member(groups, "community")

@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.functions.matrices import pearson_matrix, to_matrix
+from tickertone.functions.matrices import pearson_matrix, to_filled_matrix, to_matrix
 from tickertone.functions.stats import strength
 from tickertone.functions.times import Calendar
 from tickertone.operators.skew import TILE, into_tiles, with_place
@@ -21,19 +21,28 @@ STRONG_LINK = 0.5
 
 
 def correlate_within(
-    packed: DataFrame, group: Sequence[str], name: str, calendar: Calendar, block_size: int = BLOCK_SIZE
+    packed: DataFrame,
+    group: Sequence[str],
+    name: str,
+    calendar: Calendar,
+    *,
+    fill_gaps: bool = False,
+    block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """Correlate every two packed series of a group over the days on which both have a value.
 
     The result has the group's columns, `{name}_a` < `{name}_b`, `n_days` and `correlation`, which is null
     where a side is constant. No row is ever made for a pair and a day: a large group is cut into tiles, and
     each tile is a few matrix products in one task.
+
+    With `fill_gaps`, each series is first filled backwards and then forwards over the whole calendar.
     """
+    unpack = to_filled_matrix if fill_gaps else to_matrix
 
     def correlate_tile(key: tuple, tile: pd.DataFrame) -> pd.DataFrame:
         *group_key, block_a, block_b = key
         left, right = (tile[tile["block"] == block].sort_values(name) for block in (block_a, block_b))
-        matrices = (to_matrix(side["days"], side["values"], calendar.n_days, np.nan) for side in (left, right))
+        matrices = (unpack(side["days"], side["values"], calendar.n_days) for side in (left, right))
         n_days, r = pearson_matrix(*matrices)
         i, j = np.triu_indices(len(left), 1) if block_a == block_b else np.indices(r.shape).reshape(2, -1)
         names = {"one": left[name].to_numpy()[i], "other": right[name].to_numpy()[j]}

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tickertone.functions.json_repair import recover
 from tickertone.functions.times import read_compact_timestamp
 from tickertone.operators.intervals import REQUEST_LIMIT, SHORTEST_INTERVAL, TimeRange
+from tickertone.operators.search import search_expression
 from tickertone.operators.skew import join_lookup
 from tickertone.session import materialize
 
@@ -124,6 +125,21 @@ def open_requests(parsed: DataFrame) -> DataFrame:
     )
 
 
+def backfill_requests(gaps: DataFrame) -> DataFrame:
+    """One request for each whole day that a gap touches. It is recursive, so a day that overflows gets halved."""
+    return (
+        gaps.selectExpr(*SEARCH, "explode(sequence(date(gap_from), date(gap_to))) AS day")
+        .distinct()
+        .select(
+            *SEARCH,
+            F.lit("recursive").alias("strategy"),
+            F.expr("timestamp(day) AS range_from"),
+            F.expr("timestamp(day + 1) - INTERVAL 1 SECOND AS range_to"),
+            search_expression().alias("search_text"),
+        )
+    )
+
+
 def coverage_gaps(parsed: DataFrame, span: TimeRange, block_seconds: int = 1 << 18) -> DataFrame:
     """For each search, the runs of whole seconds in `span` that no complete response covers.
 

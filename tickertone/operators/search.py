@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.functions.text import with_word_pairs, words
@@ -12,6 +12,13 @@ from tickertone.operators.skew import join_lookup
 LANGUAGES = {"eng": "English", "fra": "French", "deu": "German", "spa": "Spanish"}
 
 
+def search_expression() -> Column:
+    """Comma-separated `keywords` as a search service takes them: `"gold"` or `("gold" OR "crude oil")`."""
+    phrases = "array_remove(transform(split(keywords, ','), phrase -> trim(replace(phrase, '\"'))), '')"
+    quoted = f"""'"' || array_join({phrases}, '" OR "') || '"'"""
+    return F.expr(f"if(size({phrases}) > 1, '(' || {quoted} || ')', {quoted})")
+
+
 def search_phrases(searches: DataFrame) -> DataFrame:
     """The comma-separated phrases of each (keywords, lang_code), with their first two words as `anchor`."""
     names = ", ".join(f"'{code}', '{name}'" for code, name in LANGUAGES.items())

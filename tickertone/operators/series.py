@@ -134,8 +134,11 @@ def pack(days: DataFrame, series: Sequence[str], value: str, calendar: Calendar)
 
 
 def pack_smoothed(rows: DataFrame, series: Sequence[str], value: str, calendar: Calendar) -> DataFrame:
-    """`pack` raw rows after smoothing them and filling their gaps."""
-    return pack(smooth(rows, series, value, calendar), series, "filled", calendar)
+    """`pack` the trailing means of raw rows. Each value goes to the days it counts on; gaps stay unfilled."""
+    days = daily_means_of_every_series(rows, series, value, calendar).repartition(*series)
+    counts_on = ", ".join(f"obs_date + {later}" for later in range(SMOOTHING_DAYS))
+    spread = days.withColumn("obs_date", F.expr(f"explode(array({counts_on}))")).where(calendar.contains())
+    return pack(_mean_by_day(spread, series, value), series, value, calendar)
 
 
 def latest_averages(days: DataFrame, series: Sequence[str], value: str) -> DataFrame:

@@ -79,12 +79,11 @@ def sampled_sentiment(titles: DataFrame, classifier: Classifier, sample_size: in
     """
     population = titles.distinct()
     by_hash = Window.partitionBy("topic").orderBy(F.xxhash64("topic", "title", F.lit(seed)), "title")
-    drawn = materialize(
-        population.withColumn("draw", F.row_number().over(by_hash)).where(f"draw <= {sample_size}").drop("draw")
-    )
-    estimates = (
-        with_sentiment(drawn, score_titles(drawn, classifier))
-        .groupBy("topic")
+    sizes = population.groupBy("topic").agg(F.expr("count(title) AS n_titles"))
+    drawn = population.withColumn("draw", F.row_number().over(by_hash)).where(f"draw <= {sample_size}")
+    sample = materialize(drawn.join(sizes, "topic"))
+    return (
+        with_sentiment(sample, score_titles(sample, classifier))
+        .groupBy("topic", "n_titles")
         .agg(F.expr("count(*) AS n_scored"), F.expr("avg(sentiment) AS est_sentiment"))
     )
-    return population.groupBy("topic").agg(F.expr("count(*) AS n_titles")).join(estimates, "topic")

@@ -22,18 +22,23 @@ ROWS_PER_KEY = 1_000_000
 # Only this many keys are salted. Any other key has under 0.01% of the rows and is joined as it is.
 MAX_HOT_KEYS = 10_000
 
+_PROBES_PER_SALT = 100
+
 TILE = ["block_a", "block_b"]
 
 
 class SaltedRows:
     """The large side of a join, with each hot key split into parts of about equal size.
 
-    Hot keys are counted once, so an iterative job can join many tables to the same rows.
+    The sizes of the keys are estimated once, so an iterative job can join many tables to the same rows. The
+    estimate only decides how the work is spread; every row is joined.
     """
 
     def __init__(self, rows: DataFrame, on: Sequence[str]) -> None:
         per_key = int(rows.sparkSession.conf.get("spark.tickertone.rowsPerKey", str(ROWS_PER_KEY)))
-        sizes = rows.groupBy(*on).agg(F.expr(f"int(ceil(count(*) / {per_key})) AS n_salts"))
+        probes = min(_PROBES_PER_SALT, per_key)
+        probed = rows.select(*on).sample(probes / per_key, seed=0)
+        sizes = probed.groupBy(*on).agg(F.expr(f"int(ceil(count(*) / {probes})) AS n_salts"))
         hottest = sizes.where("n_salts > 1").orderBy(F.desc("n_salts")).limit(MAX_HOT_KEYS)
         hot_keys, found = materialize_and_measure(hottest, n_keys="count(*)")
         self._rows, self._on = rows, list(on)
@@ -44,7 +49,8 @@ class SaltedRows:
         rows, on = self._rows, self._on
         if self._hot_keys is not None:
             n_salts = F.expr("coalesce(n_salts, 1)")
-            salt = F.pmod(F.hash(*rows.columns), n_salts)
+            # The partition number parts even exact copies. Unlike a random salt, it is the same on a retry.
+            salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), n_salts)
             every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
             rows = rows.join(self._hot_keys, on, "left").withColumn("salt", salt).drop("n_salts")
             other = other.join(self._hot_keys, on, "left").withColumn("salt", every_salt).drop("n_salts")

@@ -18,7 +18,7 @@ STUDY_FEED = ["study", "feed"]
 
 def _sentiment_pairs(rows: DataFrame, calendar: Calendar) -> DataFrame:
     packed = series.pack_smoothed(rows, SENTIMENT_SERIES, "sentiment", calendar)
-    return correlation.correlate_within(packed, STUDY_FEED, "market", calendar).drop("n_days")
+    return correlation.correlate_within(packed, STUDY_FEED, "market", calendar, fill_gaps=True).drop("n_days")
 
 
 def _sentiment_days(spark: SparkSession, folder: str, calendar: Calendar) -> DataFrame:

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from tickertone.functions.text import file_topic, without_missing
 from tickertone.functions.times import CALENDAR
 from tickertone.operators.intervals import TimeRange
-from tickertone.operators.responses import coverage_gaps, open_requests, parse_responses, response_articles
+from tickertone.operators.responses import (
+    backfill_requests,
+    coverage_gaps,
+    open_requests,
+    parse_responses,
+    response_articles,
+)
 from tickertone.session import materialize, output_folder, run_together
 from tickertone.sources.batches import AppendTable
 from tickertone.sources.schemas import ARTICLES, SEARCH_RESPONSES
@@ -76,6 +82,13 @@ def ingest_coverage_gaps(
     return coverage_gaps(parsed_responses(spark, input_dir), TimeRange.between(start, end))
 
 
+def ingest_backfill_plan(
+    spark: SparkSession, input_dir: str, *, start: date = CALENDAR.start, end: date = CALENDAR.end
+) -> DataFrame:
+    """List the day-sized requests, each with its search text, that would close every gap in coverage."""
+    return backfill_requests(ingest_coverage_gaps(spark, input_dir, start=start, end=end))
+
+
 def merge_article_batches(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the articles of search responses to the table `archive`, without doubling a row.
 

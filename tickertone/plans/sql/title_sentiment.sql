@@ -1,6 +1,6 @@
 -- The bundled classifier's log odds and sentiment for every title.
 WITH titles AS (
-    SELECT DISTINCT title FROM raw_news WHERE title IS NOT NULL
+    SELECT title FROM raw_news UNION SELECT title FROM title_labels
 ), sums AS (
     SELECT title, sum(weight) AS total
     FROM (SELECT title, lower(unnest(regexp_extract_all(title, '\p{L}+'))) AS word FROM titles)

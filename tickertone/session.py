@@ -25,6 +25,9 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# For `file:` paths only: write no hidden checksum file beside each data file, which takes as long to create.
+LOCAL_FILE_OPTIONS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for these jobs. Without `master`, the one given to spark-submit applies."""
@@ -74,11 +77,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_and_measure(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """`materialize` for the state of a loop that joins it with itself.
+
+    A checkpoint inherits the optimizer's size estimate, whose digits such joins multiply in every pass until
+    planning takes minutes. A table starts afresh from the size of its files.
+    """
+    path = output_folder(rows.sparkSession, None)
+    rows.write.options(**LOCAL_FILE_OPTIONS).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_and_measure(
+    rows: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize, /, **measures: str
+) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize `rows` and evaluate the named SQL aggregates over them in the same pass."""
     observation = Observation()
     aggregates = [F.expr(f"{expression} AS {name}") for name, expression in measures.items()]
-    return materialize(rows.observe(observation, *aggregates)), observation.get
+    return store(rows.observe(observation, *aggregates)), observation.get
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickertone.session import materialize
+from tickertone.session import LOCAL_FILE_OPTIONS, materialize
 from tickertone.sources import folders
 from tickertone.sources.tables import empty_table
 
@@ -33,7 +33,7 @@ class AppendTable:
         return max(self.batch_ids(), default=-1) + 1
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
+        rows.write.mode("overwrite").options(**LOCAL_FILE_OPTIONS).parquet(f"{self.path}/batch={batch_id}")
 
     def read(self) -> DataFrame:
         return self.read_batches(self.batch_ids()).drop("batch")

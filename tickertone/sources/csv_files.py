@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.operators.skew import join_lookup
@@ -21,11 +21,14 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss",
 }
+MAX_COLUMNS = 1000
 
+_UNQUOTED_COMMA = ',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
 
-def source_path() -> Column:
-    """The path of the file that a row comes from, without the URL escapes that Spark adds."""
-    return _unescape(F.col("_metadata.file_path"))
+
+def file_name_of(path: Column | str) -> Column:
+    """The last part of a file's path as Spark reports it, without the URL escapes."""
+    return _unescape(F.substring_index(path, "/", -1))
 
 
 def partition_value(key: str) -> Column:
@@ -35,52 +38,66 @@ def partition_value(key: str) -> Column:
     return F.when(F.col("path").rlike(pattern), value)
 
 
-def _unescape(text: Column) -> Column:
+def _unescape(text: Column | str) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
-def scan_cells(spark: SparkSession, path: str) -> DataFrame:
-    """Every record of the CSV files under `path`: path, file_name, modified_at, header and cells.
+class CsvFiles:
+    """The CSV files under a path, each with its own header.
 
     Exports of one kind differ in the number and order of their columns, while Spark applies a schema by
-    position. So each record is paired with the header of its own file, and `cell` looks values up by name.
+    position. So each record is paired with the header of its file, and `cell` looks values up by name.
     """
 
-    def reader():
-        return spark.read.options(recursiveFileLookup="true", pathGlobFilter="*.csv")
-
-    lines = reader().text(path).where("_metadata.file_block_start = 0")
-    first_lines = (
-        lines.select(source_path().alias("path"), "value", F.monotonically_increasing_id().alias("line"))
-        .groupBy("path")
-        .agg(F.min_by("value", "line").alias("line"))
-    )
-    names = F.split("line", ',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)')
-    headers, found = materialize_and_measure(
-        first_lines.select("path", F.transform(names, _bare_name).alias("header")), width="max(size(header))"
-    )
-    if found["width"] is None:
-        raise FileNotFoundError(f"neither the expected Parquet table nor CSV files found in {path}")
-
-    positions = [f"cell_{position}" for position in range(found["width"])]
-    schema = ", ".join(f"{position} string" for position in positions)
-    records = reader().schema(schema).options(**CSV_OPTIONS).csv(path).select(
-        source_path().alias("path"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.array(*positions).alias("cells"),
-    )
-    return join_lookup(records, headers, ["path"]).withColumn("file_name", F.substring_index("path", "/", -1))
-
-
-def _bare_name(name: Column) -> Column:
-    return F.translate(name, '"\ufeff', "")
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark, self._path = spark, path
+        first_lines = (
+            self._reader()
+            .text(path)
+            .where("_metadata.file_block_start = 0")
+            .selectExpr("_metadata.file_path AS url", "value", "monotonically_increasing_id() AS line_no")
+            .groupBy("url")
+            .agg(F.expr("min_by(value, line_no) AS line"))
+        )
+        names = F.transform(F.split("line", _UNQUOTED_COMMA), lambda name: F.translate(name, '"\ufeff', ""))
+        self.files, found = materialize_and_measure(
+            first_lines.select(
+                "url", _unescape("url").alias("path"), file_name_of("url").alias("file_name"), names.alias("header")
+            ),
+            width="max(size(header))",
+        )
+        if found["width"] is None:
+            raise FileNotFoundError(f"neither the expected Parquet table nor CSV files found in {path}")
+        self._width = found["width"]
+
+    def records(self) -> DataFrame:
+        """Every record: the `path`, `file_name`, `header` and `modified_at` of its file, and its `cells`."""
+        positions = [f"cell_{position}" for position in range(self._width)]
+        reader = self._reader().schema(", ".join(f"{position} string" for position in positions))
+        cells = reader.options(**CSV_OPTIONS).csv(self._path).selectExpr(
+            "_metadata.file_path AS url",
+            "_metadata.file_modification_time AS modified_at",
+            f"array({', '.join(positions)}) AS cells",
+        )
+        return join_lookup(cells, self.files, ["url"])
+
+    def header_names(self) -> list[str]:
+        """The names in any of the headers, in the order in which they first occur."""
+        names = self.files.selectExpr("posexplode(header)").groupBy("col").agg(F.min("pos").alias("first"))
+        found = names.orderBy("first", "col").take(MAX_COLUMNS + 1)
+        if len(found) > MAX_COLUMNS:
+            raise ValueError(f"the files in {self._path} have over {MAX_COLUMNS} different columns")
+        return [row.col for row in found]
+
+    def _reader(self) -> DataFrameReader:
+        return self._spark.read.options(recursiveFileLookup="true", pathGlobFilter="*.csv")
 
 
 def cell(name: str) -> Column:
-    """The value under the header `name` in a row of `scan_cells`; null if its file has no such column."""
+    """The value under the header `name` in a record; null if its file has no such column."""
     return F.get("cells", F.array_position("header", name).cast("int") - 1)
 
 
 def has_columns(names: Iterable[str]) -> Column:
-    """Whether the file of a row of `scan_cells` has all these headers."""
+    """Whether the file of a record has all these headers."""
     return F.size(F.array_except(F.lit(list(names)), "header")) == 0

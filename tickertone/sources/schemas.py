@@ -8,12 +8,17 @@ from dataclasses import dataclass, field
 
 @dataclass(frozen=True)
 class Table:
-    """An input table. `headers` maps columns to CSV headers; a file must have the `essential` columns."""
+    """An input table.
+
+    `headers` maps its columns to CSV headers, and a file must have the `essential` ones. A file's further
+    columns are ignored, or come along as text if the table `keeps_other_columns`.
+    """
 
     name: str
     schema: str
     headers: Mapping[str, str] = field(default_factory=dict)
     essential: tuple[str, ...] = ()
+    keeps_other_columns: bool = False
 
     @property
     def types(self) -> dict[str, str]:
@@ -98,6 +103,7 @@ PRICE_QUOTES = Table(
         "quote_unit": "Unit",
     },
     essential=("trade_date", "close_price"),
+    keeps_other_columns=True,
 )
 DAILY_RETURNS = Table(
     "daily_returns",

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tickertone.session import default_settings, shuffle_partitions
+from tickertone.session import LOCAL_FILE_OPTIONS, default_settings, shuffle_partitions
 from tickertone.sources.csv_files import CSV_OPTIONS
 
 # Spark's CSV reader turns both an absent and a quoted empty value into null, unless it is told that null
@@ -17,13 +17,13 @@ _UNUSED_NULL_TEXT = "\ufdd0null\ufdd1"
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Overwrite a Parquet table and return it as stored."""
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite").options(**LOCAL_FILE_OPTIONS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Overwrite a folder of CSV files, each with a header."""
-    rows.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    rows.write.mode("overwrite").options(**CSV_OPTIONS, **LOCAL_FILE_OPTIONS).csv(path)
 
 
 def write_report(rows: DataFrame, output_dir: str, name: str) -> None:
@@ -53,7 +53,7 @@ def write_partitioned(
         arranged = ranges.sortWithinPartitions(*by, *order).drop(*hidden)
     else:
         arranged = rows.hint("rebalance", *by)
-    writer = arranged.write.format(file_format).mode(mode).partitionBy(*by)
+    writer = arranged.write.format(file_format).mode(mode).partitionBy(*by).options(**LOCAL_FILE_OPTIONS)
     writer.option("partitionOverwriteMode", "dynamic" if keep_other_partitions else "static")
     if file_format == "csv":
         writer.options(**CSV_OPTIONS)

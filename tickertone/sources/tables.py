@@ -15,6 +15,7 @@ output of one job is an input for the next.
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from tickertone.functions.text import file_feed, file_field
 from tickertone.session import use_utc
 from tickertone.sources import folders
-from tickertone.sources.csv_files import cell, has_columns, partition_value, scan_cells, source_path
+from tickertone.sources.csv_files import CsvFiles, cell, file_name_of, has_columns, partition_value
 from tickertone.sources.schemas import (
     DAILY_SENTIMENT,
     FEED_TABLES,
@@ -35,6 +36,8 @@ from tickertone.sources.schemas import (
 
 RAW_NEWS_COLUMNS = ["table_name", "file_name", "title", "raw_date", "link"]
 
+_log = logging.getLogger(__name__)
+
 
 def parquet_path(folder: str, table: Table) -> str:
     return f"{folder}/{table.name}.parquet"
@@ -99,7 +102,8 @@ def _read_news_exports(spark: SparkSession, folder: str) -> DataFrame:
         for feed, table in FEED_TABLES.items()
     ]
     return (
-        scan_cells(spark, folder)
+        CsvFiles(spark, folder)
+        .records()
         .withColumn("file_name", _news_file_name())
         .withColumn("row", F.coalesce(*layouts))
         .selectExpr("row[0]", "file_name", "row[1]", "row[2]", "row[3]")
@@ -110,20 +114,32 @@ def _read_news_exports(spark: SparkSession, folder: str) -> DataFrame:
 def _read_keyword_files(spark: SparkSession, folder: str) -> DataFrame:
     files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.txt")
     lines = F.split(F.regexp_replace("value", r"^\ufeff|(\r\n|\r|\n)\z", ""), r"\r\n|\r|\n")
-    return files.select(
-        F.substring_index(source_path(), "/", -1).alias("file_name"), F.posexplode(lines)
-    ).selectExpr("file_name", "bigint(pos + 1) AS line_no", "col AS keyword")
+    numbered = files.select(file_name_of("_metadata.file_path").alias("file_name"), F.posexplode(lines))
+    return numbered.selectExpr("file_name", "bigint(pos + 1) AS line_no", "col AS keyword")
 
 
 def _read_exports(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    records = scan_cells(spark, folder).where(has_columns(table.essential_headers))
+    exports, fits = CsvFiles(spark, folder), has_columns(table.essential_headers)
+    n_fitting, n_other, example = exports.files.select(
+        F.count_if(fits), F.count_if(~fits), F.min(F.when(~fits, F.col("file_name")))
+    ).first()
+    if not n_fitting:
+        raise ValueError(f"no CSV file in {folder} has the columns {table.essential_headers}")
+    if n_other:
+        _log.warning("%d files in %s, such as %s, hold no %s and are left out", n_other, folder, example, table.name)
+
+    records = exports.records().where(fits)
     for feed, feed_table in FEED_TABLES.items():
         if table is feed_table:
             records = records.withColumn("file_name", _news_file_name()).where(file_feed() == feed)
     values = _file_columns(table) | {
         column: _typed(cell(header), table.types[column]) for column, header in table.headers.items()
     }
-    return records.select(*(values[column].alias(column) for column in table.types))
+    columns = [values[column].alias(column) for column in table.types]
+    if table.keeps_other_columns:
+        known = {name.lower() for name in (*table.headers.values(), *table.types)}
+        columns += [cell(name).alias(name) for name in exports.header_names() if name and name.lower() not in known]
+    return records.select(*columns)
 
 
 def _typed(text: Column, data_type: str) -> Column:

@@ -22,7 +22,7 @@ from tickertone.session import materialize, output_folder
 from tickertone.sources.batches import AppendTable, UpsertTable
 from tickertone.sources.schemas import ARTICLES, FORUM_POSTS, MICRO_POSTS, SEARCH_RESPONSES
 from tickertone.sources.tables import as_raw_news, read_keywords
-from tickertone.streaming.runner import CATCH_UP, Pace, first_sightings, read_stream, run_stream
+from tickertone.streaming.runner import CATCH_UP, Pace, distinct_for_join, first_sightings, read_stream, run_stream
 
 STORY = ["topic", "title"]
 
@@ -62,8 +62,8 @@ def stream_news_filter(
     out = output_folder(spark, output_dir)
     prepared = AppendTable(spark, f"{out}/prepared", "topic string, title string, news_date string, link string")
     posts = canonical_news(as_raw_news(read_stream(spark, input_dir, MICRO_POSTS, pace), MICRO_POSTS))
-    marked = keywords.mark_matches(posts.drop("feed"), read_keywords(spark, input_dir, keyword_dir))
-    run_stream(first_sightings(keywords.matching_rows(marked)), prepared.write, out, pace)
+    matching = keywords.matching_rows(posts.drop("feed"), read_keywords(spark, input_dir, keyword_dir))
+    run_stream(first_sightings(matching), prepared.write, out, pace)
     return prepared.read()
 
 
@@ -173,19 +173,15 @@ def stream_shared_articles(
     def slot(time: str) -> str:
         return f"floor(unix_seconds({time}) / {seconds})"
 
-    sightings = (
-        dated_articles(read_stream(spark, input_dir, ARTICLES, pace))
-        .select(null_if_missing("link").alias("link"), "seen_at")
-        .where("link IS NOT NULL")
-        .dropDuplicates()
-        .selectExpr("*", f"{slot('seen_at')} AS slot")
+    articles = dated_articles(read_stream(spark, input_dir, ARTICLES, pace)).select(
+        null_if_missing("link").alias("link"), "seen_at"
+    )
+    fetches = read_stream(spark, input_dir, FORUM_POSTS, pace).select(
+        "post_id", null_if_missing("url").alias("link"), read_epoch("created_utc").alias("created_at")
     )
-    posts = (
-        read_stream(spark, input_dir, FORUM_POSTS, pace)
-        .select("post_id", null_if_missing("url").alias("link"), read_epoch("created_utc").alias("created_at"))
-        .dropna()
-        .dropDuplicates()
-        .selectExpr("*", f"explode(array({slot('created_at')} - 1, {slot('created_at')})) AS slot")
+    sightings = distinct_for_join(articles.dropna()).selectExpr("*", f"{slot('seen_at')} AS slot")
+    posts = distinct_for_join(fetches.dropna()).selectExpr(
+        "*", f"explode(array({slot('created_at')} - 1, {slot('created_at')})) AS slot"
     )
     delay = "unix_seconds(created_at) - unix_seconds(seen_at) AS delay_seconds"
     matches = sightings.join(posts, ["link", "slot"]).selectExpr("post_id", "link", "seen_at", "created_at", delay)

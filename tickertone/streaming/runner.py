@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,6 +62,19 @@ def first_sightings(rows: DataFrame) -> DataFrame:
     )
 
 
+def distinct_for_join(rows: DataFrame) -> DataFrame:
+    """`first_sightings` for a stream that goes on into a join, which Spark allows after no aggregation.
+
+    Here the copies are collapsed within each Arrow batch before they are shuffled.
+    """
+
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(collapse, rows.schema).dropDuplicates()
+
+
 def run_stream(
     rows: DataFrame, write_batch: Callable[[DataFrame, int], None], output_dir: str, pace: Pace, mode: str = "update"
 ) -> None:
