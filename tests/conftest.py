@@ -8,7 +8,7 @@ from tickertone.session import build_session, default_settings
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "6g"}
+    settings = {"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "3g", "spark.buffer.pageSize": "1m"}
     with build_session("local[4]", settings) as session:
         session.sparkContext.setLogLevel("ERROR")
         yield session

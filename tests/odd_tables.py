@@ -26,7 +26,8 @@ TIMES = [
 ]
 DAYS = [None, "nan", "Yesterday", "2021-03-01", "2021-03-02", "2021-03-09", "2021-03-01 10:00:00", "2024-01-01"]
 EPOCHS = [None, -1, 0, 1614556800, 1614556799, 1614643200, 1614643201, 1614600000000, 253402300799]
-PRICE_DAYS = [None, "NA", "2/30/2021", "2021-03-01", " 3/1/2021", "3/1/21", *["3/1/2021", "03/02/2021", "2/26/2021"] * 4]
+TRADING_DAYS = ["3/1/2021", "03/02/2021", "2/26/2021"]
+PRICE_DAYS = [None, "NA", "2/30/2021", "2021-03-01", " 3/1/2021", "3/1/21", *TRADING_DAYS * 4]
 PRICES = [None, "#N/A", "1e3", "1.", " 2", "-", *["1,200.50", "1200.5", "0", "-3.25", "7"] * 8]
 LOADS = [datetime(2021, 6, 1), datetime(2021, 12, 31, 23, 59, 59), datetime(2022, 1, 1), datetime(2022, 6, 1)]
 KEYWORDS = {

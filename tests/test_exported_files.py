@@ -71,7 +71,8 @@ def test_missing_inputs_fail(spark, tmp_path):
     folder = write_files(tmp_path / "in", NEWS_FILES)
     with pytest.raises(FileNotFoundError):
         news.news_prepare(spark, folder, keyword_dir=str(tmp_path / "absent"))
-    for job in (news.news_prepare, prices.prices_prepare, sentiment.news_sentiment_by_day, correlation.correlate_sentiment):
+    jobs = news.news_prepare, prices.prices_prepare, sentiment.news_sentiment_by_day, correlation.correlate_sentiment
+    for job in jobs:
         with pytest.raises(FileNotFoundError):
             job(spark, str(tmp_path / "absent"))
 

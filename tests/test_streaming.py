@@ -92,7 +92,8 @@ def test_a_late_article_empties_the_day_that_its_title_leaves(spark, tmp_path):
     folder, out = tmp_path / "in", str(tmp_path / "out")
     add_rows(folder, schemas.WORD_WEIGHTS, [])
     for day in (5, 2, 9):
-        daily = news.stream_daily_sentiment(spark, add_rows(folder, ARTICLES, [sighting(f"2021-03-0{day} 08:00:00")]), out)
+        add_rows(folder, ARTICLES, [sighting(f"2021-03-0{day} 08:00:00")])
+        daily = news.stream_daily_sentiment(spark, str(folder), out)
     assert_same_rows(daily, [("Gold", date(2021, 3, 2), 1, 0.5)])
 
 

@@ -11,7 +11,6 @@ from datetime import UTC, date, datetime, time, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 SECONDS_PER_DAY = 86_400
 LAST_SECOND_OF_9999 = 253_402_300_799
 
