@@ -13,6 +13,7 @@ from tickertone import cli
 from tickertone.functions.text import MISSING_TOKENS
 from tickertone.jobs import JOBS
 from tickertone.plans import correlation, forecast, ingestion, network, news, prices, sentiment
+from tickertone.sources import folders
 from tickertone.sources.schemas import DAILY_RETURNS, DAILY_SENTIMENT, MICRO_POSTS
 from tickertone.sources.tables import read_table
 
@@ -115,6 +116,14 @@ def test_any_text_survives_csv(spark, tmp_path):
         assert_same_rows(news.news_csv_round_trip(spark, folder, out), expected)
 
 
+def test_folder_names_stay_ascii_where_java_takes_no_others(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "takes_any_name", lambda *_: False)
+    folder = add_rows(tmp_path / "in", MICRO_POSTS, [(1, "twitter_Café 1%+.csv"), (2, "twitter_Crude Oil.csv")])
+    topics = news.news_csv_round_trip(spark, folder, str(tmp_path / "out")).select("topic")
+    assert_same_rows(topics, [("Café 1%+",), ("Crude Oil",)])
+    assert all(path.name.isascii() for path in (tmp_path / "out").rglob("*"))
+
+
 def test_price_files_become_returns_that_the_forecast_reads(spark, tmp_path):
     download = (
         '"Date","Price","Open","High","Low","Vol.","Change %"\n'

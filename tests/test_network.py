@@ -56,11 +56,16 @@ def test_a_long_chain_is_one_component(spark, tmp_path):
     assert_same_rows(network.link_components(spark, folder), [(name, "0000", 3000) for name in names])
 
 
-def test_reach_follows_a_chain_to_its_end(spark, tmp_path):
-    names = ["Gold", *map(str, range(40))]
-    folder = add_rows(tmp_path, MARKET_LINKS, [*zip(names, names[1:]), ("39", "Gold"), ("upstream", "Gold")])
-    expected = [("Gold", name, hops) for hops, name in enumerate(names)]
-    assert_same_rows(network.link_reach(spark, folder, majors=["Gold"]), expected)
+def test_reach_follows_a_long_ring_with_side_roads(spark, tmp_path):
+    draw, names = random.Random(9), ["Gold", *map(str, range(3000))]
+    links = [*zip(names, names[1:]), (names[-1], "Gold"), ("upstream", "Gold"), ("100", "163"), ("2000", "aside")]
+    links += [(b, a) for a, b in draw.sample(links[:3000], 1500)]
+    hops, frontier = {}, {"Gold"}
+    for distance in range(len(names)):
+        hops |= dict.fromkeys(frontier, distance)
+        frontier = {b for a, b in links if a in frontier and b not in hops}
+    reached = network.link_reach(spark, add_rows(tmp_path, MARKET_LINKS, links), majors=["Gold"])
+    assert_same_rows(reached, [("Gold", *found) for found in hops.items()])
 
 
 @pytest.mark.parametrize(("tables", "least_modularity"), [("sample", 0.6), ("odd", 0)])

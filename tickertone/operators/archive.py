@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickertone.operators.skew import Lookup, join_lookup, tile_pairs, tile_sides
+from tickertone.operators.skew import Lookup, join_lookup, spread, tile_pairs, tile_sides
 from tickertone.session import materialize
 
 TOPICS_PER_BLOCK = 1000
@@ -98,8 +98,9 @@ def shared_links(memberships: DataFrame, block_size: int = TOPICS_PER_BLOCK) ->
     under the same topics are counted together before those topics are paired.
     """
     memberships = materialize(memberships)
+    tiles = tile_sides(memberships, ["link"], "topic", block_size).groupBy("side_a", "side_b").count()
     pairs = (
-        tile_pairs(tile_sides(memberships, ["link"], "topic", block_size).groupBy("side_a", "side_b").count())
+        tile_pairs(spread(tiles, "side_a", "side_b"))
         .groupBy(F.expr("least(one, other) AS topic_a"), F.expr("greatest(one, other) AS topic_b"))
         .agg(F.expr("sum(count) AS n_shared"))
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tickertone.functions.matrices import pearson_matrix, to_filled_matrix, to_matrix
 from tickertone.functions.stats import strength
 from tickertone.functions.times import Calendar
-from tickertone.operators.skew import TILE, into_tiles, with_place
+from tickertone.operators.skew import TILE, into_tiles, spread, with_place
 from tickertone.session import materialize
 
 # Two blocks of four years of daily values take 12 MB, and their pairs make 262,144 rows.
@@ -50,7 +50,7 @@ def correlate_within(
 
     schema = f"{packed.select(*group).schema.toDDL()}, one string, other string, n_days bigint, r double"
     return (
-        into_tiles(materialize(packed), group, name, block_size)
+        spread(into_tiles(materialize(packed), group, name, block_size), *group, *TILE)
         .groupBy(*group, *TILE)
         .applyInPandas(correlate_tile, schema)
         .selectExpr(

@@ -1,26 +1,24 @@
-"""The directed market network: link counts, edge and node tables, and what a market can reach."""
+"""The directed market network: link counts, and edge and node tables."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertone.operators.skew import SaltedRows, with_place
-from tickertone.session import materialize, materialize_and_measure
+from tickertone.operators.skew import with_place
 
 # The markets at the centre of the analysis. They are nodes of the network even without links.
 MAJOR_MARKETS = ("Crude Oil", "Natural Gas", "Gold", "S&P500", "BSE", "FTSE", "Hang Seng", "Dow Jones")
 
 HAS_BOTH_ENDS = "market_a IS NOT NULL AND market_b IS NOT NULL"
-HOPS_PER_CHECKPOINT = 4
 
 _BOTH_ENDS = "stack(2, 'out', market_a, market_b, 'in', market_b, market_a) AS (direction, market, other)"
 
 
-def _market_list(spark: SparkSession, markets: Sequence[str]) -> DataFrame:
+def market_list(spark: SparkSession, markets: Sequence[str]) -> DataFrame:
+    """A few given names as the column `market`."""
     names = F.lit(sorted(set(markets))).cast("array<string>")
     return spark.range(1, numPartitions=1).select(F.explode(names).alias("market"))
 
@@ -47,7 +45,7 @@ def node_table(links: DataFrame, majors: Sequence[str] = MAJOR_MARKETS) -> DataF
     """Every end of an edge and every major market, with its neighbours and weight in each direction."""
     ends = links.where(HAS_BOTH_ENDS).selectExpr(_BOTH_ENDS, "abs(importance) AS weight")
     return (
-        ends.unionByName(_market_list(links.sparkSession, majors), allowMissingColumns=True)
+        ends.unionByName(market_list(links.sparkSession, majors), allowMissingColumns=True)
         .groupBy("market", "direction", "other")
         .agg(F.expr("coalesce(sum(weight), 0) AS weight"))
         .groupBy("market")
@@ -60,25 +58,3 @@ def node_table(links: DataFrame, majors: Sequence[str] = MAJOR_MARKETS) -> DataF
             F.expr("sum(if(direction = 'in', weight, 0)) AS in_weight"),
         )
     )
-
-
-def hops_from(links: DataFrame, origins: Sequence[str] = MAJOR_MARKETS) -> DataFrame:
-    """Breadth-first search from all origins at once, until no new market turns up.
-
-    Only the frontier is joined to the links, with hubs salted. It is compared with the markets found so far
-    every few hops, which is also when the state is stored.
-    """
-    steps = links.where("market_a != market_b").selectExpr("market_a AS market", "market_b AS target")
-    outgoing = SaltedRows(materialize(steps.distinct()), ["market"])
-    reached = _market_list(links.sparkSession, origins).selectExpr("market AS origin", "market", "0 AS hops")
-    searched = farthest = 0
-    while farthest == searched:
-        frontier, layers = reached.where(f"hops = {searched}"), [reached]
-        for _ in range(HOPS_PER_CHECKPOINT):
-            searched += 1
-            frontier = outgoing.join(frontier).selectExpr("origin", "target AS market").distinct()
-            layers.append(frontier.selectExpr("*", f"{searched} AS hops"))
-        nearest = reduce(DataFrame.union, layers).groupBy("origin", "market").agg(F.expr("min(hops) AS hops"))
-        reached, found = materialize_and_measure(nearest, farthest="max(hops)")
-        farthest = found["farthest"]
-    return reached

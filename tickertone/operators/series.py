@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tickertone.functions.stats import exact_if_constant
 from tickertone.functions.times import Calendar
+from tickertone.operators.skew import spread
 
 RETURN_SERIES = ["study", "market"]
 SENTIMENT_SERIES = ["study", "feed", "market"]
@@ -60,7 +61,8 @@ def unfold_calendar(days: DataFrame, series: Sequence[str], value: str, calendar
     gap_start = f"coalesce(previous_date + 1, DATE '{calendar.start}')"
     gap_end = f"if(next_date IS NULL, DATE '{calendar.end}', obs_date)"
     return (
-        days.select(
+        spread(days, *series)
+        .select(
             "*",
             F.lag("obs_date").over(in_order).alias("previous_date"),
             F.lead("obs_date").over(in_order).alias("next_date"),
@@ -135,10 +137,10 @@ def pack(days: DataFrame, series: Sequence[str], value: str, calendar: Calendar)
 
 def pack_smoothed(rows: DataFrame, series: Sequence[str], value: str, calendar: Calendar) -> DataFrame:
     """`pack` the trailing means of raw rows. Each value goes to the days it counts on; gaps stay unfilled."""
-    days = daily_means_of_every_series(rows, series, value, calendar).repartition(*series)
+    days = spread(daily_means_of_every_series(rows, series, value, calendar), *series)
     counts_on = ", ".join(f"obs_date + {later}" for later in range(SMOOTHING_DAYS))
-    spread = days.withColumn("obs_date", F.expr(f"explode(array({counts_on}))")).where(calendar.contains())
-    return pack(_mean_by_day(spread, series, value), series, value, calendar)
+    copies = days.withColumn("obs_date", F.expr(f"explode(array({counts_on}))")).where(calendar.contains())
+    return pack(_mean_by_day(copies, series, value), series, value, calendar)
 
 
 def latest_averages(days: DataFrame, series: Sequence[str], value: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickertone.functions.stats import pearson, varies
 from tickertone.operators.series import RETURN_SERIES, SENTIMENT_SERIES
-from tickertone.operators.skew import join_lookup
+from tickertone.operators.skew import join_lookup, spread
 
 MARKET_DAY = [*RETURN_SERIES, "obs_date"]
 MAX_COLLINEARITY = 0.9999
@@ -47,9 +47,9 @@ def lead_lag(sentiment: DataFrame, returns: DataFrame, max_lag: int) -> DataFram
     nearby_returns = returns.selectExpr(
         *RETURN_SERIES, f"explode(sequence({reach})) AS block", "obs_date AS return_date", "daily_return"
     )
+    blocks = sentiment.withColumn("block", F.expr(f"floor(unix_date(obs_date) / {width})"))
     return (
-        sentiment.withColumn("block", F.expr(f"floor(unix_date(obs_date) / {width})"))
-        .repartition(*RETURN_SERIES, "block")
+        spread(blocks, *RETURN_SERIES, "block")
         .join(nearby_returns, [*RETURN_SERIES, "block"])
         .withColumn("lag_days", F.datediff("return_date", "obs_date"))
         .where(f"abs(lag_days) <= {max_lag}")
@@ -63,7 +63,7 @@ def rolling_correlation(sentiment: DataFrame, returns: DataFrame, days: int, min
     trailing = Window.partitionBy(*SENTIMENT_SERIES).orderBy("day").rangeBetween(1 - days, 0)
     n_days = F.count("*").over(trailing)
     return (
-        sentiment.join(returns, MARKET_DAY)
+        spread(sentiment.join(returns, MARKET_DAY), *SENTIMENT_SERIES)
         .withColumn("day", F.unix_date("obs_date"))
         .select(
             *SENTIMENT_SERIES,

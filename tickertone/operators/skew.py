@@ -14,7 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickertone.session import materialize, materialize_and_measure
+from tickertone.session import materialize, materialize_and_measure, shuffle_partitions
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 ROWS_PER_KEY = 1_000_000
@@ -96,6 +96,11 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return Lookup.of(lookup).join_to(rows, on, how)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by `keys` for a step whose work far exceeds its input, which Spark would size tasks by."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
 def into_tiles(members: DataFrame, group: Sequence[str], identity: str, block_size: int) -> DataFrame:
     """Cut the comparison of a group's members with each other into tiles of bounded size.
 
@@ -127,7 +132,7 @@ def tile_sides(members: DataFrame, group: Sequence[str], member: str, block_size
     `side_b` is null where a block meets itself.
     """
     return (
-        into_tiles(members, group, member, block_size)
+        spread(into_tiles(members, group, member, block_size), *group, *TILE)
         .groupBy(*group, *TILE)
         .agg(
             F.expr(f"sort_array(collect_list({member}) FILTER (WHERE block = block_a)) AS side_a"),

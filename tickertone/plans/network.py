@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickertone.operators import clusters, links
 from tickertone.operators.centrality import page_rank
 from tickertone.operators.links import HAS_BOTH_ENDS, MAJOR_MARKETS
+from tickertone.operators.reach import hops_from
 from tickertone.session import output_folder, run_together
 from tickertone.sources.schemas import MARKET_LINKS
 from tickertone.sources.sinks import read_partitioned, write_csv
@@ -58,7 +59,7 @@ def link_components(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def link_reach(spark: SparkSession, input_dir: str, *, majors: Sequence[str] = MAJOR_MARKETS) -> DataFrame:
     """Find every market that each major market reaches along directed links, and in how many steps."""
-    return links.hops_from(read_table(spark, input_dir, MARKET_LINKS), majors)
+    return hops_from(read_table(spark, input_dir, MARKET_LINKS), majors)
 
 
 def link_communities(spark: SparkSession, input_dir: str) -> DataFrame:

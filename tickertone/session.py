@@ -105,5 +105,8 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's number of shuffle partitions."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The session's number of shuffle partitions. A local one that has not chosen any gets one for each core."""
+    key, context = "spark.sql.shuffle.partitions", spark.sparkContext
+    if spark.conf.get(key, None) is None and context.master.startswith("local"):
+        return context.defaultParallelism
+    return int(spark.conf.get(key))

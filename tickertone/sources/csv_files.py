@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickertone.operators.skew import join_lookup
 from tickertone.session import materialize_and_measure
+from tickertone.sources import folders
 
 # Quotes are doubled, backslashes are ordinary text, and a value may hold line breaks and edge white space.
 CSV_OPTIONS = {
@@ -35,7 +36,7 @@ def partition_value(key: str) -> Column:
     """The value of the folder `key=value` in the column `path`; null if there is no such folder."""
     pattern = f"/{key}=([^/]*)/"
     value = F.replace(_unescape(F.regexp_extract("path", pattern, 1)), F.lit("__HIVE_DEFAULT_PARTITION__"))
-    return F.when(F.col("path").rlike(pattern), value)
+    return F.when(F.col("path").rlike(pattern), folders.original_name(value))
 
 
 def _unescape(text: Column | str) -> Column:

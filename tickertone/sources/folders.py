@@ -1,8 +1,11 @@
-"""Read-only questions about paths, on any file system that Spark can reach."""
+"""Read-only questions about paths, on any file system that Spark can reach, and the names of folders."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+_ESCAPED = "utf8~"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -30,3 +33,19 @@ def finished_subfolders(spark: SparkSession, path: str) -> list[str]:
     """The names of the completely written folders directly inside `path`."""
     file_system, markers = _locate(spark, f"{path}/*/_SUCCESS")
     return [marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or []]
+
+
+def takes_any_name(spark: SparkSession, path: str) -> bool:
+    """False for a local path if Java was started without a UTF-8 locale: it then refuses names like 'Café'."""
+    is_local = _locate(spark, path)[0].getUri().getScheme() == "file"
+    return not is_local or spark._jvm.System.getProperty("sun.jnu.encoding") == "UTF-8"
+
+
+def ascii_name(column: str) -> Column:
+    """A value as a folder name for such a path. Only a value with other characters than ASCII changes."""
+    return F.expr(f"if(octet_length({column}) = length({column}), {column}, '{_ESCAPED}' || url_encode({column}))")
+
+
+def original_name(name: Column) -> Column:
+    """Undo `ascii_name`."""
+    return F.when(name.startswith(_ESCAPED), F.url_decode(F.substr(name, F.lit(len(_ESCAPED) + 1)))).otherwise(name)

@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickertone.session import LOCAL_FILE_OPTIONS, default_settings, shuffle_partitions
+from tickertone.sources import folders
 from tickertone.sources.csv_files import CSV_OPTIONS
 
 # Spark's CSV reader turns both an absent and a quoted empty value into null, unless it is told that null
@@ -48,6 +50,8 @@ def write_partitioned(
     the ranges, so it should be materialized. The `hidden` columns only serve that order and are not written.
     """
     spark = rows.sparkSession
+    if not folders.takes_any_name(spark, path):
+        rows = rows.withColumns({key: folders.ascii_name(key) for key in by})
     if order:
         ranges = rows.repartitionByRange(shuffle_partitions(spark), *by, *order)
         arranged = ranges.sortWithinPartitions(*by, *order).drop(*hidden)
@@ -72,4 +76,5 @@ def read_partitioned(
     listing_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": shuffle_partitions(spark)}
     with default_settings(spark, listing_tasks):
         rows = reader.load(path)
-    return rows.fillna("", subset=list(by)).select(*schema.names)
+    names = {key: folders.original_name(F.coalesce(key, F.lit(""))) for key in by}
+    return rows.withColumns(names).select(*schema.names)

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertone.session import default_settings, use_utc
+from tickertone.session import default_settings, shuffle_partitions, use_utc
 from tickertone.sources import folders
 from tickertone.sources.schemas import Table
 from tickertone.sources.tables import parquet_path
@@ -81,6 +81,7 @@ def run_stream(
     """Hand each micro-batch and its number to `write_batch`. After a stop, Spark repeats the unfinished one."""
     trigger = {"processingTime": f"{pace.poll_seconds} seconds"} if pace.poll_seconds else {"availableNow": True}
     writer = rows.writeStream.foreachBatch(write_batch).outputMode(mode).trigger(**trigger)
-    with default_settings(rows.sparkSession, STATE_SETTINGS):
+    state_partitions = {"spark.sql.shuffle.partitions": str(shuffle_partitions(rows.sparkSession))}
+    with default_settings(rows.sparkSession, STATE_SETTINGS | state_partitions):
         query = writer.option("checkpointLocation", f"{output_dir}/checkpoint").start()
     query.awaitTermination()
