@@ -100,7 +100,7 @@ def shared_links(memberships: DataFrame, block_size: int = TOPICS_PER_BLOCK) ->
     memberships = materialize(memberships)
     tiles = tile_sides(memberships, ["link"], "topic", block_size).groupBy("side_a", "side_b").count()
     pairs = (
-        tile_pairs(spread(tiles, "side_a", "side_b"))
+        tile_pairs(spread(tiles))
         .groupBy(F.expr("least(one, other) AS topic_a"), F.expr("greatest(one, other) AS topic_b"))
         .agg(F.expr("sum(count) AS n_shared"))
     )

@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.functions.stats import strength
-from tickertone.operators.skew import Lookup
+from tickertone.operators.skew import Lookup, spread
 from tickertone.session import materialize
 
 PAIRS_PER_SHARD = 500_000
 
+_SHARD = ["study", "shard"]
+
 
 def spanning_forest(pairs: DataFrame, pairs_per_shard: int = PAIRS_PER_SHARD) -> DataFrame:
     """The (study, market_a, market_b, correlation) that no chain of stronger pairs makes redundant."""
@@ -27,12 +29,10 @@ def spanning_forest(pairs: DataFrame, pairs_per_shard: int = PAIRS_PER_SHARD) ->
         n_markets = "approx_count_distinct(market_a) + approx_count_distinct(market_b)"
         n_shards = f"ceil(count(*) / greatest({pairs_per_shard}, 2 * ({n_markets}))) AS n_shards"
         large = Lookup.of(pairs.groupBy("study").agg(F.expr(n_shards)).where("n_shards > 1"))
-        pairs = (
-            large.join_to(pairs, ["study"], "left")
-            .selectExpr(*pairs.columns, "pmod(xxhash64(market_a, market_b), coalesce(n_shards, 1)) AS shard")
-            .groupBy("study", "shard")
-            .applyInPandas(_forest_of_shard, pairs.schema)
+        sharded = large.join_to(pairs, ["study"], "left").selectExpr(
+            *pairs.columns, "pmod(xxhash64(market_a, market_b), coalesce(n_shards, 1)) AS shard"
         )
+        pairs = spread(sharded, *_SHARD).groupBy(*_SHARD).applyInPandas(_forest_of_shard, pairs.schema)
         if large.n_rows == 0:
             return pairs.drop("strength")
 

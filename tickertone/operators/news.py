@@ -1,8 +1,10 @@
-"""One layout for the news of all feeds, and the profiles that describe it."""
+"""One layout for the news of all feeds, its profiles, and the reduction of repeated stories and posts."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertone.functions.text import file_feed, file_topic, null_if_missing
@@ -10,6 +12,7 @@ from tickertone.functions.times import read_epoch, read_timestamp
 from tickertone.sources.schemas import ARTICLES, FEED_TABLES, FORUM_POSTS, MICRO_POSTS
 
 DATASET = ["feed", "topic"]
+STORY = ["topic", "title"]
 
 
 def file_status() -> Column:
@@ -94,7 +97,7 @@ def dated_articles(articles: DataFrame) -> DataFrame:
 def first_days(dated: DataFrame) -> DataFrame:
     """Each (topic, title) of dated articles once, with the day of its first appearance as `news_date`."""
     titled = dated.where("title IS NOT NULL")
-    return titled.groupBy("topic", "title").agg(F.expr("date(min(seen_at)) AS news_date"))
+    return titled.groupBy(*STORY).agg(F.expr("date(min(seen_at)) AS news_date"))
 
 
 def latest_posts(posts: DataFrame) -> DataFrame:
@@ -109,3 +112,27 @@ def latest_posts(posts: DataFrame) -> DataFrame:
             "topic", "post_id", "post.title", "post.url", "post.votes", "post.retrieved_at", "first_retrieved_at"
         )
     )
+
+
+def merge_waves(spans: DataFrame, quiet: timedelta) -> DataFrame:
+    """Join the spans (first_seen, last_seen, n_articles) of a story that are at most `quiet` apart.
+
+    Spans that start in the same slot of that length always join. Summing them up first leaves the window
+    with one row for each slot, however many copies of a story there are.
+    """
+    seconds = int(quiet.total_seconds())
+    totals = [
+        F.expr("min(first_seen) AS first_seen"),
+        F.expr("max(last_seen) AS last_seen"),
+        F.expr("sum(n_articles) AS n_articles"),
+    ]
+    in_order = Window.partitionBy(*STORY).orderBy("slot")
+    return (
+        spans.groupBy(*STORY, F.expr(f"floor(unix_seconds(first_seen) / {seconds}) AS slot"))
+        .agg(*totals)
+        .withColumn("reached", F.max("last_seen").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("wave", F.expr(f"count_if(first_seen > reached + INTERVAL {seconds} SECONDS)").over(in_order))
+        .groupBy(*STORY, "wave")
+        .agg(*totals)
+        .drop("wave")
+    )

@@ -97,7 +97,10 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition by `keys` for a step whose work far exceeds its input, which Spark would size tasks by."""
+    """Use all shuffle partitions, by `keys` or evenly, for a step with much more work than input.
+
+    Left alone, Spark would merge the partitions according to their few bytes.
+    """
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertone.operators.news import first_days
+from tickertone.operators.news import STORY, first_days
 from tickertone.operators.sentiment import Classifier, score_titles, with_sentiment
 from tickertone.session import materialize
 from tickertone.sources.batches import UpsertTable
 
-TITLE, DAY = ["topic", "title"], ["topic", "news_date"]
+DAY = ["topic", "news_date"]
 
 
 class SentimentStore:
@@ -19,7 +19,7 @@ class SentimentStore:
     def __init__(self, spark: SparkSession, folder: str, classifier: Classifier) -> None:
         self._classifier = classifier
         self.titles = UpsertTable(
-            spark, f"{folder}/titles", "topic string, title string, news_date date, sentiment double", TITLE
+            spark, f"{folder}/titles", "topic string, title string, news_date date, sentiment double", STORY
         )
         self.daily = UpsertTable(
             spark, f"{folder}/daily", "topic string, news_date date, n_titles bigint, sentiment double", DAY
@@ -42,14 +42,13 @@ class SentimentStore:
             stored = materialize(stored)
         known = stored.groupBy("title").agg(F.expr("min(sentiment) AS sentiment"))
         fresh = score_titles(incoming.join(known, "title", "left_anti"), self._classifier)
-        compared = incoming.join(stored.selectExpr(*TITLE, "news_date AS old_date"), TITLE, "left")
+        compared = incoming.join(stored.selectExpr(*STORY, "news_date AS old_date"), STORY, "left")
         return with_sentiment(compared.where("old_date IS NULL OR news_date < old_date"), known.union(fresh))
 
     def _changed_days(self, changed: DataFrame, batch_id: int) -> DataFrame:
         """Each changed title adds itself to its new day and takes itself out of its old one."""
-        moves = changed.selectExpr("topic", "stack(2, news_date, 1L, old_date, -1L)", "sentiment").toDF(
-            *DAY, "n_titles", "sentiment"
-        ).where("news_date IS NOT NULL")
+        both_days = "stack(2, news_date, 1L, old_date, -1L) AS (news_date, n_titles)"
+        moves = changed.selectExpr("topic", both_days, "sentiment").where("news_date IS NOT NULL")
         return (
             moves.unionByName(self.daily.read(batch_id, matching=moves.select(*DAY).distinct()))
             .groupBy(*DAY)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.operators import prices, series
@@ -27,26 +27,6 @@ AVERAGES_SCHEMA = ", ".join(
 )
 
 
-def latest_closes(rows: DataFrame) -> DataFrame:
-    """Reduce arrays of `closes` to each market's two latest days. No earlier day can ever matter again."""
-    newest_first = Window.partitionBy("market").orderBy(F.desc("trade_date"))
-    return (
-        rows.selectExpr("market", "explode(closes) AS close")
-        .groupBy("market", "close.trade_date")
-        .agg(F.expr("max(close) AS close"))
-        .withColumns({"place": F.row_number().over(newest_first), "previous": F.lead("close").over(newest_first)})
-        .where("place = 1")
-        .select(
-            "market",
-            "trade_date",
-            "close.close_price",
-            F.expr("previous.trade_date AS previous_date"),
-            prices.price_change("previous.close_price", "close.close_price").alias("daily_return"),
-            F.expr("array_compact(array(close, previous)) AS closes"),
-        )
-    )
-
-
 def stream_latest_prices(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -63,7 +43,7 @@ def stream_latest_prices(
         quarantine.write(prices.unreadable_quotes(read), batch_id)
         usable = prices.readable_quotes(read).dropna(subset=["trade_date", "close_price"])
         closes = usable.selectExpr("market", "array(struct(trade_date, loaded_at, close_price)) AS closes")
-        latest.merge(closes, latest_closes, batch_id)
+        latest.merge(closes, prices.latest_closes, batch_id)
 
     run_stream(read_stream(spark, input_dir, PRICE_QUOTES, pace), write_batch, out, pace)
     return latest.read().drop("closes")

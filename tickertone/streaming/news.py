@@ -5,14 +5,14 @@ from __future__ import annotations
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.functions.text import null_if_missing
 from tickertone.functions.times import read_epoch
 from tickertone.operators import keywords
 from tickertone.operators.intervals import REQUEST_LIMIT, SHORTEST_INTERVAL
-from tickertone.operators.news import canonical_news, dated_articles
+from tickertone.operators.news import STORY, canonical_news, dated_articles, merge_waves
 from tickertone.operators.responses import parse_responses, response_items
 from tickertone.operators.sentiment import Classifier
 from tickertone.plans.ingestion import QUARANTINE_SCHEMA
@@ -24,8 +24,6 @@ from tickertone.sources.schemas import ARTICLES, FORUM_POSTS, MICRO_POSTS, SEARC
 from tickertone.sources.tables import as_raw_news, read_keywords
 from tickertone.streaming.runner import CATCH_UP, Pace, distinct_for_join, first_sightings, read_stream, run_stream
 
-STORY = ["topic", "title"]
-
 
 def stream_ingest_articles(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
@@ -102,30 +100,6 @@ def stream_interval_counts(
     return table.read()
 
 
-def merge_waves(spans: DataFrame, quiet: timedelta) -> DataFrame:
-    """Join the spans (first_seen, last_seen, n_articles) of a story that are at most `quiet` apart.
-
-    Spans that start in the same slot of that length always join. Summing them up first leaves the window
-    with one row for each slot, however many copies of a story there are.
-    """
-    seconds = int(quiet.total_seconds())
-    totals = [
-        F.expr("min(first_seen) AS first_seen"),
-        F.expr("max(last_seen) AS last_seen"),
-        F.expr("sum(n_articles) AS n_articles"),
-    ]
-    in_order = Window.partitionBy(*STORY).orderBy("slot")
-    return (
-        spans.groupBy(*STORY, F.expr(f"floor(unix_seconds(first_seen) / {seconds}) AS slot"))
-        .agg(*totals)
-        .withColumn("reached", F.max("last_seen").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
-        .withColumn("wave", F.expr(f"count_if(first_seen > reached + INTERVAL {seconds} SECONDS)").over(in_order))
-        .groupBy(*STORY, "wave")
-        .agg(*totals)
-        .drop("wave")
-    )
-
-
 def stream_story_waves(
     spark: SparkSession,
     input_dir: str,
