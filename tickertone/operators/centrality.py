@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tickertone.operators.links import HAS_BOTH_ENDS
 from tickertone.operators.skew import SaltedRows, join_lookup
-from tickertone.session import materialize, materialize_and_measure
+from tickertone.session import fixed_partitioning, materialize, materialize_and_measure
 
 STEPS_PER_CHECKPOINT = 8
 
@@ -27,7 +27,12 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
     """(market, centrality) for the ends of all complete links, weighted by absolute importance."""
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
-    routes = materialize(_routes(links.where(HAS_BOTH_ENDS), damping))
+    routes = _routes(links.where(HAS_BOTH_ENDS), damping)
+    with fixed_partitioning(links.sparkSession):
+        return _solve(materialize(routes.repartition("market")), damping, tolerance)
+
+
+def _solve(routes: DataFrame, damping: float, tolerance: float) -> DataFrame:
     salted_routes = SaltedRows(routes, ["market"])
     state = routes.where("kept = 1").selectExpr("market", "0D AS score", "1D AS residual")
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickertone.operators.links import market_list
 from tickertone.operators.skew import SaltedRows
-from tickertone.session import materialize, materialize_and_measure, materialize_as_table
+from tickertone.session import fixed_partitioning, materialize, materialize_and_measure, materialize_as_table
 
 STEPS_PER_PASS = 4
 # A search that is still going in these passes is walking along chains, and gets shortcuts twice as long in each.
@@ -25,10 +25,14 @@ def hops_from(links: DataFrame, origins: Sequence[str]) -> DataFrame:
     `length`, so shortcuts change no result, but they bring a long chain down to logarithmically many passes.
     """
     ends = links.where("market_a != market_b").selectExpr("market_a AS market", "market_b AS target")
-    steps = materialize(ends.distinct()).selectExpr("*", "1L AS length")
+    with fixed_partitioning(links.sparkSession):
+        return _search(materialize(ends.distinct().repartition("market")).selectExpr("*", "1L AS length"), origins)
+
+
+def _search(steps: DataFrame, origins: Sequence[str]) -> DataFrame:
     shortcuts = steps.selectExpr("*", "target AS second", "market AS last_but_one")
     outgoing = SaltedRows(steps, ["market"])
-    reached = market_list(links.sparkSession, origins).selectExpr(
+    reached = market_list(steps.sparkSession, origins).selectExpr(
         "market AS origin", "market", "0L AS hops", "true AS is_frontier"
     )
     for passes in count(1):
@@ -46,7 +50,7 @@ def _advance(reached: DataFrame, outgoing: SaltedRows) -> DataFrame:
     frontier = reached.where("is_frontier").drop("is_frontier")
     layers = [reached.withColumn("is_frontier", F.lit(False))]
     for step in range(1, STEPS_PER_PASS + 1):
-        arrivals = outgoing.join(frontier).groupBy("origin", F.expr("target AS market"))
+        arrivals = outgoing.join(frontier, hint="shuffle_hash").groupBy("origin", F.expr("target AS market"))
         frontier = arrivals.agg(F.expr("min(hops + length) AS hops"))
         layers.append(frontier.withColumn("is_frontier", F.lit(step == STEPS_PER_PASS)))
     return (

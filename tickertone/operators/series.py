@@ -32,22 +32,27 @@ def by_day(series: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*series).orderBy("obs_date")
 
 
+def day_totals(rows: DataFrame, series: Sequence[str], value: str) -> DataFrame:
+    """For each series and date, null and stray dates included: `n_rows`, and the mean of the non-null values."""
+    mean = exact_if_constant(F.avg(value), value)
+    return rows.groupBy(*series, "obs_date").agg(mean.alias(value), F.expr("count(*) AS n_rows"))
+
+
 def daily_means(rows: DataFrame, series: Sequence[str], value: str, calendar: Calendar) -> DataFrame:
-    """One row for each series and calendar day that has a value: the mean of the day's non-null values."""
-    return _mean_by_day(rows.where(calendar.contains()).where(f"{value} IS NOT NULL"), series, value)
+    """One row for each series and calendar day that has a value, with the day's mean."""
+    return day_totals(rows.where(calendar.contains()).where(f"{value} IS NOT NULL"), series, value).drop("n_rows")
 
 
-def daily_means_of_every_series(
-    rows: DataFrame, series: Sequence[str], value: str, calendar: Calendar
-) -> DataFrame:
-    """`daily_means`, but a row that does not count leaves a null on the last day, so no series vanishes."""
-    counts = calendar.contains() & F.col(value).isNotNull()
-    day = F.when(counts, F.col("obs_date")).otherwise(F.expr(f"DATE '{calendar.end}'"))
-    return _mean_by_day(rows.withColumns({"obs_date": day, value: F.when(counts, F.col(value))}), series, value)
+def daily_means_of_every_series(rows: DataFrame, series: Sequence[str], value: str, calendar: Calendar) -> DataFrame:
+    """`daily_means` that keeps the series without any value."""
+    return day_totals(_with_placeholders(rows, value, calendar), series, value).drop("n_rows")
 
 
-def _mean_by_day(rows: DataFrame, series: Sequence[str], value: str) -> DataFrame:
-    return rows.groupBy(*series, "obs_date").agg(exact_if_constant(F.avg(value), value).alias(value))
+def _with_placeholders(rows: DataFrame, value: str, calendar: Calendar) -> DataFrame:
+    """A row that does not count becomes a null on the last day, where a filter would lose its series."""
+    counts = calendar.contains() & F.col(value).isNotNull()
+    day = F.when(counts, F.col("obs_date")).otherwise(F.expr(f"DATE '{calendar.end}'"))
+    return rows.withColumns({"obs_date": day, value: F.when(counts, F.col(value))})
 
 
 def align(rows: DataFrame, series: Sequence[str], value: str, calendar: Calendar) -> DataFrame:
@@ -135,12 +140,18 @@ def pack(days: DataFrame, series: Sequence[str], value: str, calendar: Calendar)
     return points.selectExpr(*series, "points.day AS days", f"points.{value} AS values")
 
 
-def pack_smoothed(rows: DataFrame, series: Sequence[str], value: str, calendar: Calendar) -> DataFrame:
-    """`pack` the trailing means of raw rows. Each value goes to the days it counts on; gaps stay unfilled."""
-    days = spread(daily_means_of_every_series(rows, series, value, calendar), *series)
+def pack_smoothed(days: DataFrame, series: Sequence[str], value: str, calendar: Calendar) -> DataFrame:
+    """`pack` the trailing means of series with one row for each date, leaving their gaps unfilled.
+
+    Each value is copied to the days on which it counts, so a sparse series is never unfolded.
+    """
     counts_on = ", ".join(f"obs_date + {later}" for later in range(SMOOTHING_DAYS))
-    copies = days.withColumn("obs_date", F.expr(f"explode(array({counts_on}))")).where(calendar.contains())
-    return pack(_mean_by_day(copies, series, value), series, value, calendar)
+    copies = (
+        _with_placeholders(spread(days, *series), value, calendar)
+        .withColumn("obs_date", F.expr(f"explode(array({counts_on}))"))
+        .where(calendar.contains())
+    )
+    return pack(day_totals(copies, series, value), series, value, calendar)
 
 
 def latest_averages(days: DataFrame, series: Sequence[str], value: str) -> DataFrame:
@@ -157,25 +168,20 @@ def latest_averages(days: DataFrame, series: Sequence[str], value: str) -> DataF
     )
 
 
-def quality_report(rows: DataFrame, series: Sequence[str], value: str, calendar: Calendar) -> DataFrame:
-    """Undated, stray, repeated and missing days for each series."""
-    days = rows.groupBy(*series, F.when(calendar.contains(), calendar.day_number()).alias("day")).agg(
-        F.expr("count(*) AS n"),
-        F.expr("count_if(obs_date IS NULL) AS undated"),
-        F.expr(f"count({value}) > 0 AS has_value"),
-    )
-    earlier = Window.partitionBy(*series).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+def quality_report(totals: DataFrame, series: Sequence[str], value: str, calendar: Calendar) -> DataFrame:
+    """Undated, stray, repeated and missing days for each series, from its `day_totals`."""
+    day = F.when(calendar.contains(), calendar.day_number())
     inner_gap = "max(valued_day - coalesce(previous_day, -1) - 1)"
     final_gap = f"{calendar.n_days - 1} - coalesce(max(valued_day), -1)"
     return (
-        days.withColumn("valued_day", F.expr("if(has_value, day, NULL)"))
-        .withColumn("previous_day", F.max("valued_day").over(earlier))
+        totals.withColumns({"day": day, "valued_day": F.when(F.col(value).isNotNull(), day)})
+        .withColumn("previous_day", F.max("valued_day").over(by_day(series).rowsBetween(Window.unboundedPreceding, -1)))
         .groupBy(*series)
         .agg(
-            F.expr("sum(n) AS n_rows"),
-            F.expr("sum(undated) AS n_undated"),
-            F.expr("sum(if(day IS NULL, n - undated, 0)) AS n_outside"),
-            F.expr("count_if(day IS NOT NULL AND n > 1) AS n_repeated_days"),
+            F.expr("sum(n_rows) AS n_rows"),
+            F.expr("sum(if(obs_date IS NULL, n_rows, 0)) AS n_undated"),
+            F.expr("sum(if(obs_date IS NOT NULL AND day IS NULL, n_rows, 0)) AS n_outside"),
+            F.expr("count_if(day IS NOT NULL AND n_rows > 1) AS n_repeated_days"),
             F.expr(f"{calendar.n_days} - count(valued_day) AS n_missing_days"),
             F.expr(f"bigint(greatest({inner_gap}, {final_gap})) AS longest_gap"),
             F.expr("count(valued_day) = 0 AS unfillable"),

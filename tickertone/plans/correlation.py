@@ -16,8 +16,12 @@ from tickertone.sources.tables import read_daily_sentiment, read_table
 STUDY_FEED = ["study", "feed"]
 
 
-def _sentiment_pairs(rows: DataFrame, calendar: Calendar) -> DataFrame:
-    packed = series.pack_smoothed(rows, SENTIMENT_SERIES, "sentiment", calendar)
+def _sentiment_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return series.day_totals(read_daily_sentiment(spark, folder), SENTIMENT_SERIES, "sentiment")
+
+
+def _sentiment_pairs(totals: DataFrame, calendar: Calendar) -> DataFrame:
+    packed = series.pack_smoothed(totals, SENTIMENT_SERIES, "sentiment", calendar)
     return correlation.correlate_within(packed, STUDY_FEED, "market", calendar, fill_gaps=True).drop("n_days")
 
 
@@ -43,19 +47,18 @@ def correlate_sentiment(
     Overwrites `correlations` for each study and feed, strongest pair first. `reports` lists the days that a
     series holds more than once, and the series that are shorter than the calendar or cannot be filled at all.
     """
-    rows = read_daily_sentiment(spark, input_dir)
+    totals = materialize(_sentiment_totals(spark, input_dir))
     out = output_folder(spark, output_dir)
 
     def rank_and_write() -> DataFrame:
-        ranked = correlation.ranked_by_strength(_sentiment_pairs(rows, calendar), STUDY_FEED)
+        ranked = correlation.ranked_by_strength(_sentiment_pairs(totals, calendar), STUDY_FEED)
         export = ranked.toDF(*STUDY_FEED, "A", "B", "Correlation", "place")
         write_partitioned(export, f"{out}/correlations", STUDY_FEED, order=["place"], hidden=["place"])
         return ranked
 
     def report() -> None:
-        days = rows.where("obs_date IS NOT NULL").groupBy(*SENTIMENT_SERIES, "obs_date").count()
-        write_report(days.where("count > 1"), out, "repeated_days")
-        quality = series.quality_report(rows, SENTIMENT_SERIES, "sentiment", calendar)
+        write_report(totals.where("obs_date IS NOT NULL AND n_rows > 1"), out, "repeated_days")
+        quality = series.quality_report(totals, SENTIMENT_SERIES, "sentiment", calendar)
         write_report(quality.where("n_missing_days > 0"), out, "incomplete_series")
 
     return run_together(spark, rank_and_write, report)[0]
@@ -73,7 +76,7 @@ def correlation_link_counts(
 
     Writes the strong pairs to `links`, where the network jobs can read them.
     """
-    pairs = materialize(_sentiment_pairs(read_daily_sentiment(spark, input_dir), calendar))
+    pairs = materialize(_sentiment_pairs(_sentiment_totals(spark, input_dir), calendar))
     links = correlation.strong_links(pairs, threshold).toDF(*STUDY_FEED, "A", "B", "Importance")
     write_partitioned(links, f"{output_folder(spark, output_dir)}/links", STUDY_FEED, keep_other_partitions=False)
     return correlation.link_summary(pairs, STUDY_FEED, threshold)
@@ -86,7 +89,7 @@ def smooth_sentiment_series(spark: SparkSession, input_dir: str, *, calendar: Ca
 
 def series_quality_report(spark: SparkSession, input_dir: str, *, calendar: Calendar = CALENDAR) -> DataFrame:
     """Report the missing, repeated and stray days of every sentiment series."""
-    return series.quality_report(read_daily_sentiment(spark, input_dir), SENTIMENT_SERIES, "sentiment", calendar)
+    return series.quality_report(_sentiment_totals(spark, input_dir), SENTIMENT_SERIES, "sentiment", calendar)
 
 
 def correlate_returns(spark: SparkSession, input_dir: str, *, calendar: Calendar = CALENDAR) -> DataFrame:

@@ -1,6 +1,7 @@
 """Jobs that collect and search articles the way a service with a limit for each request hands them out.
 
-`start` and `end` may each be a date, which stands for its midnight, or a timestamp.
+`start` and `end` may each be a date, which stands for its midnight, or a timestamp. `language` is a name
+like 'English' or a code like 'eng'.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from tickertone.functions.times import CALENDAR, Calendar
 from tickertone.operators import intervals, series
 from tickertone.operators.intervals import REQUEST_LIMIT, TimeRange
-from tickertone.operators.search import find_articles
+from tickertone.operators.search import LANGUAGES, find_articles
 from tickertone.plans.ingestion import as_article_export
 from tickertone.session import materialize, output_folder
 from tickertone.sources.schemas import ARTICLES, SEARCH_RESPONSES
@@ -22,7 +23,7 @@ from tickertone.sources.tables import read_table
 
 
 def _hits(spark: SparkSession, input_dir: str, language: str, span: TimeRange) -> DataFrame:
-    return intervals.search_hits(read_table(spark, input_dir, ARTICLES), language, span)
+    return intervals.search_hits(read_table(spark, input_dir, ARTICLES), LANGUAGES.get(language, language), span)
 
 
 def _append(harvest: DataFrame, output_dir: str | None) -> DataFrame:

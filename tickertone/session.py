@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -20,7 +20,6 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Equal stages of an iterative job then share one compiled class.
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
@@ -41,16 +40,40 @@ def use_utc(spark: SparkSession) -> None:
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, except those that the session has chosen itself."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager[None]:
+    """`scoped_settings`, except for those that the session has chosen itself."""
+    return scoped_settings(spark, {key: value for key, value in settings.items() if spark.conf.get(key, None) is None})
+
+
+def fixed_partitioning(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for a loop that joins to the same table in every step, and salts hot keys by itself.
+
+    Without adaptive execution a checkpoint remembers its partitioning, so that table is shuffled only once.
+    """
+    return scoped_settings(
+        spark,
+        {
+            "spark.sql.adaptive.enabled": "false",
+            "spark.sql.shuffle.partitions": str(shuffle_partitions(spark)),
+            # Equal steps then share one compiled class.
+            "spark.sql.codegen.useIdInClassName": "false",
+        },
+    )
 
 
 def shared_folder(spark: SparkSession) -> str:
