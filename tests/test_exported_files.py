@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import random
 from datetime import date
 from pathlib import Path
 
 import pytest
 
+from tests.odd_tables import body
 from tests.support import add_rows, assert_same_rows, csv_records, data_dir
 from tickertone import cli
 from tickertone.functions.text import MISSING_TOKENS
@@ -16,6 +18,7 @@ from tickertone.plans import correlation, forecast, ingestion, network, news, pr
 from tickertone.sources import folders
 from tickertone.sources.schemas import DAILY_RETURNS, DAILY_SENTIMENT, MICRO_POSTS
 from tickertone.sources.tables import read_table
+from tickertone.streaming.news import stream_ingest_articles
 
 NEWS_FILES = {
     "GDELT_Crude Oil_2019-03-01_2023-03-01.csv": (
@@ -167,6 +170,14 @@ def test_series_files_are_named_by_folder_and_file(spark, tmp_path):
     )
 
 
+def test_responses_land_as_json_lines(spark, tmp_path):
+    times = dict.fromkeys(["range_from", "range_to", "fetched_at"], "2021-03-01T00:00:00")
+    response = {"response_id": 1, "topic": "Gold", "strategy": "iterative", "body": body(2), **times}
+    folder = write_files(tmp_path, {"landed.json": json.dumps(response), "notes.txt": "not a response"})
+    for job in (ingestion.ingest_articles, stream_ingest_articles):
+        assert job(spark, folder).count() == 2
+
+
 def test_a_link_file_is_exported_for_a_viewer(spark, tmp_path):
     write_files(tmp_path, {"All.csv": "A,B,Importance\nGold,Tin,-0.5\nGold,,1\n"})
     out = tmp_path / "out"

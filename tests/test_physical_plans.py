@@ -40,7 +40,8 @@ def test_harvest_filters_in_the_scan_and_cuts_before_the_shuffle(spark):
         (forecast.market_day_panel, 2, 1),
         (forecast.feature_null_profile, 2, 1),
         (archive.title_label_coverage, 2, 1),
-        (estimates.approx_frequent_sites, 1, 1),
+        (estimates.approx_frequent_sites, 1, 2),
+        (estimates.approx_distinct_titles, 1, 2),
     ],
 )
 def test_jobs_that_need_neither_joins_nor_python(spark, job, n_scans, n_shuffles):

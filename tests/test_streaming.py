@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from itertools import count
 
@@ -97,6 +100,36 @@ def test_a_late_article_empties_the_day_that_its_title_leaves(spark, tmp_path):
     assert_same_rows(daily, [("Gold", date(2021, 3, 2), 1, 0.5)])
 
 
+def test_a_file_with_an_old_date_still_counts(spark, tmp_path):
+    folder, out = tmp_path / "in", str(tmp_path / "out")
+    news.stream_interval_counts(spark, add_rows(folder, ARTICLES, [sighting("2021-03-01 01:00:00")]), out)
+    add_rows(folder, ARTICLES, [sighting("2021-03-01 01:29:59")])
+    os.utime(folder / "articles.parquet" / "part-1.parquet", (0, 0))
+    assert news.stream_interval_counts(spark, str(folder), out).first().n_articles == 2
+
+
+def test_a_polling_stream_takes_files_that_arrive_while_it_runs(spark, tmp_path):
+    folder, out = add_rows(tmp_path / "in", ARTICLES, [sighting("2021-03-01 01:00:00")]), tmp_path / "out"
+
+    def wait_for(batch_id: int) -> None:
+        deadline = time.monotonic() + 120
+        while not (out / "counts" / f"batch={batch_id}" / "_SUCCESS").exists():
+            assert time.monotonic() < deadline
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(news.stream_interval_counts, spark, folder, str(out), pace=Pace(poll_seconds=1))
+        try:
+            wait_for(0)
+            files = tmp_path / "in" / "articles.parquet"
+            (files / "copy.parquet").hardlink_to(files / "part-0.parquet")
+            wait_for(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert running.result().first().n_articles == 2
+
+
 def test_unreadable_prices_are_quarantined_with_their_text(spark, tmp_path):
     folder = add_rows(tmp_path / "in", PRICE_QUOTES, [("Gold", "3/1/2021", "1e3", *[None] * 5, datetime(2021, 3, 2))])
     for name, job in (("stream", markets.stream_latest_prices), ("batch", prices_upsert)):

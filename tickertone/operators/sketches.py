@@ -17,6 +17,8 @@ HLL_PRECISION = 14
 QUANTILE_ACCURACY = 1000
 # With this many counters, the count of a frequent site is off by under 0.04% of all rows.
 TRACKED_SITES = 10_000
+# A group's sketches from all input tasks are merged in this many parts, not by a single task.
+MERGE_PARTS = 16
 
 
 def distinct_counts(dated: DataFrame) -> DataFrame:
@@ -26,7 +28,8 @@ def distinct_counts(dated: DataFrame) -> DataFrame:
         # Hashed first, because the sketch would skip empty text.
         return f"hll_sketch_agg(nvl2({column}, xxhash64({column}), NULL), {HLL_PRECISION}) AS {column}s"
 
-    months = dated.groupBy("topic", F.expr("trunc(seen_at, 'month') AS month")).agg(
+    parted = dated.select("topic", "seen_at", "title", "site").withColumn("part", F.spark_partition_id() % MERGE_PARTS)
+    months = parted.groupBy("topic", F.expr("trunc(seen_at, 'month') AS month"), "part").agg(
         F.expr("count(*) AS n_rows"), F.expr(sketch("title")), F.expr(sketch("site"))
     )
     return (
@@ -64,8 +67,9 @@ def frequent_sites(articles: DataFrame, min_share: float) -> DataFrame:
     tracked = max(TRACKED_SITES, 40 * most_possible)
     return (
         articles.where("lang IS NOT NULL AND site IS NOT NULL")
-        .groupBy("lang")
-        .agg(F.expr("count(*) AS n_rows"), F.expr(f"approx_top_k(site, {2 * most_possible}, {tracked}) AS top"))
+        .groupBy("lang", F.expr(f"pmod(hash(site), {MERGE_PARTS})"))
+        .agg(F.expr("count(*) AS n"), F.expr(f"approx_top_k(site, {2 * most_possible}, {tracked}) AS top"))
+        .withColumn("n_rows", F.sum("n").over(Window.partitionBy("lang")))
         .selectExpr("lang", "n_rows", "inline(top) AS (site, est_rows)")
         .where(f"est_rows >= {reported_share}D * n_rows")
         .select("lang", "site", "n_rows", "est_rows")

@@ -34,6 +34,7 @@ from tickertone.sources.schemas import (
     Table,
 )
 
+JSON_OPTIONS = {"pathGlobFilter": "*.json", "mode": "FAILFAST"}
 RAW_NEWS_COLUMNS = ["table_name", "file_name", "title", "raw_date", "link"]
 
 _log = logging.getLogger(__name__)
@@ -55,7 +56,7 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
         return spark.read.schema(table.schema).parquet(parquet_path(folder, table))
     folders.require(spark, folder)
     if table is SEARCH_RESPONSES:
-        return spark.read.schema(table.schema).json(folder, pathGlobFilter="*.json", mode="FAILFAST")
+        return spark.read.schema(table.schema).options(**JSON_OPTIONS).json(folder)
     if table is FILTER_KEYWORDS:
         return _read_keyword_files(spark, folder)
     return _read_exports(spark, folder, table)

@@ -1,4 +1,4 @@
-"""The streaming jobs. Each follows the Parquet files of its input tables and keeps an output table current.
+"""The streaming jobs. Each follows the files of its input tables and keeps an output table current.
 
 None of them uses a watermark, so a row counts however late it is, and neither the order nor the batching of
 files changes a result. A job that is started again with the same output folder goes on where it stopped.

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tickertone.session import default_settings, shuffle_partitions, use_utc
 from tickertone.sources import folders
-from tickertone.sources.schemas import Table
-from tickertone.sources.tables import parquet_path
+from tickertone.sources.schemas import SEARCH_RESPONSES, Table
+from tickertone.sources.tables import JSON_OPTIONS, parquet_path
 
 # Without a watermark state only grows, so it belongs on disk and not on the executors' heap.
 STATE_SETTINGS = {
@@ -22,6 +22,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# By default Spark skips a file that is dated a week before the newest one, as a late delivery can be.
+ANY_AGE = "36500d"
 
 
 @dataclass(frozen=True)
@@ -39,12 +41,15 @@ CATCH_UP = Pace()
 
 
 def read_stream(spark: SparkSession, folder: str, table: Table, pace: Pace) -> DataFrame:
-    """The rows of a Parquet table as they arrive, with its declared schema."""
+    """The rows of a Parquet table as they arrive. Search responses may also land as JSON files."""
     use_utc(spark)
+    reader = spark.readStream.options(maxFilesPerTrigger=pace.files_per_batch, maxFileAge=ANY_AGE).schema(table.schema)
+    if table is SEARCH_RESPONSES and not folders.exists(spark, parquet_path(folder, table)):
+        folders.require(spark, folder)
+        return reader.options(**JSON_OPTIONS).json(folder)
     folders.require(spark, parquet_path(folder, table))
     # Given as a pattern, the table may be a single file as well as a folder.
-    pattern = f"{folder}/{{{table.name}.parquet}}"
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", pace.files_per_batch).parquet(pattern)
+    return reader.parquet(f"{folder}/{{{table.name}.parquet}}")
 
 
 def first_sightings(rows: DataFrame) -> DataFrame:
