@@ -17,6 +17,7 @@ from pyspark.sql import SparkSession
 
 from tickertone.jobs import JOBS
 from tickertone.session import build_session
+from tickertone.sources.csv_files import quiet_header_warnings
 from tickertone.sources.sinks import write_table
 
 _POSITIONAL = ("spark", "input_dir", "output_dir")
@@ -92,6 +93,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = build_parser()
     parsed = parser.parse_args(arguments)
     with build_session() as spark:
+        quiet_header_warnings(spark)
         try:
             run(spark, parsed)
         except (FileNotFoundError, ValueError) as error:

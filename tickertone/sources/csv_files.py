@@ -94,6 +94,12 @@ class CsvFiles:
         return self._spark.read.options(recursiveFileLookup="true", pathGlobFilter="*.csv")
 
 
+def quiet_header_warnings(spark: SparkSession) -> None:
+    """Stop Spark's warning, for every file that `CsvFiles` reads, that its header differs from the schema."""
+    logging = spark._jvm.org.apache.logging.log4j.core.config.Configurator
+    logging.setLevel("org.apache.spark.sql.catalyst.csv.CSVHeaderChecker", "ERROR")
+
+
 def cell(name: str) -> Column:
     """The value under the header `name` in a record; null if its file has no such column."""
     return F.get("cells", F.array_position("header", name).cast("int") - 1)
