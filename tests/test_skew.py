@@ -35,8 +35,7 @@ def test_a_lookup_is_broadcast_only_up_to_its_measured_size(spark, skewed):
     lookup = Lookup.of(spark.range(100).selectExpr("id AS key", "repeat('x', 1000) AS value"))
     assert lookup.n_rows == 100 and lookup.n_bytes > 100_000
     for limit, is_broadcast in (("100000", False), ("200000", True)):
-        settings = {"spark.tickertone.broadcastBytes": limit, "spark.sql.autoBroadcastJoinThreshold": "-1"}
-        with default_settings(spark, settings):
+        with default_settings(spark, {"spark.tickertone.broadcastBytes": limit}):
             assert ("BroadcastHashJoin" in executed_plan(lookup.join_to(skewed, ["key"]))) == is_broadcast
 
 

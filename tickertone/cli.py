@@ -24,10 +24,12 @@ _POSITIONAL = ("spark", "input_dir", "output_dir")
 
 
 def date_or_timestamp(text: str) -> date:
+    """Read `2019-03-01` or `2019-03-01 10:15:00`."""
     return date.fromisoformat(text) if len(text) <= len("2019-03-01") else datetime.fromisoformat(text)
 
 
 def duration(text: str) -> timedelta:
+    """Read a length of time like `1D`, `12h` or `30min`."""
     return pd.Timedelta(text).to_pytimedelta()
 
 
@@ -68,6 +70,7 @@ def _arguments(target: Callable, parsed: argparse.Namespace) -> dict[str, Any]:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One command for each job, described by its docstring."""
     parser = argparse.ArgumentParser(prog="tickertone", description="Market-news analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for job in JOBS:
@@ -90,6 +93,7 @@ def run(spark: SparkSession, parsed: argparse.Namespace) -> None:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one job in a new session. A missing input or a bad setting ends it with status 1."""
     parser = build_parser()
     parsed = parser.parse_args(arguments)
     with build_session() as spark:

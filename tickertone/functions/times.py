@@ -37,6 +37,7 @@ class Calendar:
         return self.end - timedelta(days=n_days - 1)
 
     def contains(self, column: str = "obs_date") -> Column:
+        """Whether a date lies in the calendar; null for a null date."""
         return F.expr(f"{column} BETWEEN DATE '{self.start}' AND DATE '{self.end}'")
 
     def day_number(self, column: str = "obs_date") -> Column:

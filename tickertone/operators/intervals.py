@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tickertone.functions.times import SECONDS_PER_DAY, epoch_seconds
 from tickertone.operators.news import dated_articles
-from tickertone.operators.skew import join_lookup
+from tickertone.operators.skew import join_lookup, spread
 from tickertone.session import materialize
 
 # The service returns at most this many articles for a request, and takes no range under this many seconds.
@@ -94,7 +94,7 @@ def _final_intervals(hits: DataFrame, span: TimeRange, limit: int) -> DataFrame:
     cell's depth is simply the number of them that reach the limit.
     """
     finest = span.max_halvings
-    cells = materialize(hits.groupBy("topic", "cell").agg(F.expr("count(*) AS n_articles")))
+    cells = materialize(spread(hits.groupBy("topic", "cell").agg(F.expr("count(*) AS n_articles"))))
     enclosing = cells.selectExpr("*", f"explode(sequence(0, {finest})) AS level").withColumn(
         "position", F.expr(f"shiftright(cell, {finest} - level)")
     )

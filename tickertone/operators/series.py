@@ -29,6 +29,7 @@ _MAX_EXPONENT = 600
 
 
 def by_day(series: Sequence[str]) -> WindowSpec:
+    """The window over one series in date order."""
     return Window.partitionBy(*series).orderBy("obs_date")
 
 

@@ -47,6 +47,7 @@ def sentiment_quantiles(titles: DataFrame, lexicon: Lexicon) -> DataFrame:
     """The 5%, 50% and 95% quantiles of sentiment over the rows (topic, title), repeats included.
 
     Rows are scored where they are read, under a number of their own, so no title is ever shuffled.
+    `titles` must come straight from a scan, so that a repeated task numbers them the same way.
     """
     numbered = titles.withColumn("row_no", F.monotonically_increasing_id())
     quantiles = f"percentile_approx(sentiment, array(0.05, 0.5, 0.95), {QUANTILE_ACCURACY}) AS q"

@@ -68,12 +68,14 @@ class Lookup:
 
     @classmethod
     def of(cls, table: DataFrame) -> Lookup:
+        """Materialize and measure `table`."""
         row_bytes = f"octet_length(string(struct(*))) + {16 * len(table.columns)}"
         stored, size = materialize_and_measure(table, n_rows="count(*)", n_bytes=f"sum({row_bytes})")
         return cls(stored, size["n_rows"], size["n_bytes"] or 0)
 
     @property
     def is_small(self) -> bool:
+        """Whether the table may be broadcast."""
         limit = self.table.sparkSession.conf.get("spark.tickertone.broadcastBytes", str(BROADCAST_BYTES))
         return self.n_bytes <= int(limit)
 
@@ -87,8 +89,9 @@ class Lookup:
             return rows.join(F.broadcast(self.table), list(on), how)
         if rows.isStreaming:
             # The keys of a stream cannot be counted ahead; the size of a micro-batch bounds them instead.
-            return rows.join(self.table, list(on), how)
-        return SaltedRows(rows, on).join(self.table, how)
+            return rows.join(self.table.hint("merge"), list(on), how)
+        # The hint keeps Spark from broadcasting after all, on an estimate below the measured size.
+        return SaltedRows(rows, on).join(self.table, how, hint="merge")
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

@@ -103,5 +103,5 @@ def article_search(
 ) -> DataFrame:
     """Run every search that was ever sent over the whole archive, by phrase, language and time."""
     searches = read_table(spark, input_dir, SEARCH_RESPONSES).select("keywords", "lang_code").distinct()
-    articles = intervals.articles_within(read_table(spark, input_dir, ARTICLES), TimeRange.between(start, end))
-    return find_articles(articles, searches)
+    articles = read_table(spark, input_dir, ARTICLES, on_all_cores=True)
+    return find_articles(intervals.articles_within(articles, TimeRange.between(start, end)), searches)

@@ -28,7 +28,8 @@ ARCHIVE_COLUMNS = ["topic", *ARTICLES.headers]
 
 
 def parsed_responses(spark: SparkSession, input_dir: str) -> DataFrame:
-    return parse_responses(read_table(spark, input_dir, SEARCH_RESPONSES))
+    """The folder's search responses, with their status and articles."""
+    return parse_responses(read_table(spark, input_dir, SEARCH_RESPONSES, on_all_cores=True))
 
 
 def as_article_export(articles: DataFrame) -> DataFrame:
@@ -47,7 +48,8 @@ def ingest_articles(spark: SparkSession, input_dir: str, output_dir: str | None
     quarantine = AppendTable(spark, f"{out}/quarantine", QUARANTINE_SCHEMA)
     batch_id = ledger.next_batch_id()
 
-    pending = read_table(spark, input_dir, SEARCH_RESPONSES).join(ledger.read(), "response_id", "left_anti")
+    responses = read_table(spark, input_dir, SEARCH_RESPONSES, on_all_cores=True)
+    pending = responses.join(ledger.read(), "response_id", "left_anti")
     parsed = materialize(parse_responses(pending).withColumn("body", F.expr("if(status = 'rejected', body, NULL)")))
     export = as_article_export(response_articles(parsed))
     rejected = parsed.where("status = 'rejected'").select("response_id", "topic", "body")

@@ -1,3 +1,4 @@
+-- Attach to each article the change from its market's last close before it to the first close after.
 WITH news AS (
     SELECT topic, link, min(seen)::DATE AS news_date
     FROM topic_articles

@@ -1,3 +1,4 @@
+-- Run every search that was ever sent over the whole archive, by phrase, language and time.
 WITH phrases AS (
     SELECT keywords, lang_code,
            CASE lang_code WHEN 'eng' THEN 'English' WHEN 'fra' THEN 'French'

@@ -1,3 +1,4 @@
+-- Measure naive forecasts on the hold-out days, as the bar that trained models have to clear.
 WITH forecasts AS (
     SELECT study, market, lagged_return AS actual,
            unnest(['zero', 'lag_14', 'ema_20']) AS baseline, unnest([0, earlier, ema_20]) AS f

@@ -1,3 +1,4 @@
+-- Correlate the returns of every two markets of a study over their common trading days.
 WITH markets AS (
     SELECT DISTINCT study, market FROM daily_returns
 ), pairs AS (

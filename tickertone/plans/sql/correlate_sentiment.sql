@@ -1,3 +1,4 @@
+-- Rank the pairs of markets in each study and feed by the correlation of their smoothed daily sentiment.
 WITH pairs AS (
     SELECT study, feed, a.market AS market_a, b.market AS market_b,
            CASE WHEN max(a.filled) - min(a.filled) >= 1e-9

@@ -1,3 +1,4 @@
+-- Give each market its number of strong sentiment correlations and its closest partner.
 WITH ends AS (
     SELECT study, feed, unnest([market_a, market_b]) AS market, unnest([market_b, market_a]) AS other,
            correlation AS r, round(abs(correlation), 9) AS strength

@@ -1,3 +1,4 @@
+-- Write each market's target and feature row for every day to `matrix`, beside their `feature_names`.
 WITH tones AS (
     SELECT study, obs_date, list(sentiment ORDER BY feed, market) AS tones FROM sentiment_features GROUP BY ALL
 ), beside_peers AS (

@@ -1,3 +1,4 @@
+-- Count the missing values in every column of each study's model frame.
 WITH cells AS (
     SELECT study, market, 'return' AS column_kind, market || ' Daily Return' AS column_name, obs_date,
            lagged_return AS cell

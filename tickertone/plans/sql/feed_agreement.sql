@@ -1,3 +1,4 @@
+-- Measure how far two feeds agree on the daily sentiment of the same market.
 SELECT study, market, a.feed AS feed_a, b.feed AS feed_b, count(*) AS n_days,
        avg(abs(a.sentiment - b.sentiment)) AS mean_gap,
        CASE WHEN max(a.sentiment) - min(a.sentiment) >= 1e-9

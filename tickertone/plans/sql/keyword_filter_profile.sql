@@ -1,3 +1,4 @@
+-- Show how many distinct rows each feed and topic has before and after the keyword filter.
 SELECT feed, topic,
        (SELECT count(*) FROM filter_keywords WHERE file_name = topic || '.txt') AS n_keywords,
        n_before, coalesce(n_after, 0) AS n_after

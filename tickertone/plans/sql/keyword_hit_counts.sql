@@ -1,3 +1,4 @@
+-- Show which keyword lines let article titles through and which add nothing, for tuning the lists.
 WITH hits AS (
     SELECT file_name, line_no, count(*) OVER (PARTITION BY file_name, title) AS n_lines
     FROM (SELECT DISTINCT topic || '.txt' AS file_name, title FROM topic_articles)

@@ -1,3 +1,4 @@
+-- Build each topic's daily sentiment from an outside annotator's latest verdicts instead of a model.
 WITH verdicts AS (
     SELECT title, if(verdict = 'positive', score, 1 - score) AS sentiment
     FROM title_labels

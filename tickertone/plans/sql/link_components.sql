@@ -1,3 +1,4 @@
+-- Split the network into groups that have no link between them.
 WITH RECURSIVE edges AS (
     SELECT DISTINCT unnest([from_market, to_market]) AS one, unnest([to_market, from_market]) AS other
     FROM network_export

@@ -1,3 +1,4 @@
+-- Rank markets by their outgoing and by their incoming links.
 WITH counts AS (
     SELECT 'out' AS direction, market_a AS market, count(market_b) AS n_links, count(importance) AS n_weighted
     FROM market_links

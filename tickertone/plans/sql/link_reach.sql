@@ -1,3 +1,4 @@
+-- Find every market that each major market reaches along directed links, and in how many steps.
 WITH RECURSIVE reached(origin, market, hops) USING KEY (origin, market) AS (
     SELECT market, market, 0 FROM major_markets
     UNION ALL

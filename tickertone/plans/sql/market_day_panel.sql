@@ -1,3 +1,4 @@
+-- Lay each market's return and the sentiment of the four feeds side by side, one row for each day.
 WITH feeds AS (
     SELECT study, market, obs_date,
            max(sentiment) FILTER (feed = 'gdelt') AS gdelt_sentiment,

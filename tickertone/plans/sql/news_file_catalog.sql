@@ -1,3 +1,4 @@
+-- List the raw news files with feed, topic and size, and whether they can be prepared and are filtered.
 SELECT table_name, file_name, feed, topic, count(*) AS n_rows,
        CASE WHEN feed = table_feed THEN 'ok'
             WHEN feed IN ('gdelt', 'googlenews', 'reddit', 'twitter') THEN 'wrong_layout'

@@ -1,3 +1,4 @@
+-- Count the missing values in each column of the two prepared outputs.
 WITH cells AS (
     SELECT feed, topic, 'full' AS output_name, 'title' AS column_name, title AS cell FROM news_prepare
     UNION ALL SELECT feed, topic, 'full', 'news_date', news_date FROM news_prepare

@@ -1,3 +1,4 @@
+-- Score every distinct prepared title, and overwrite `by_title` for each feed and topic.
 SELECT feed, topic, title, sentiment, news_date, link
 FROM news_prepare JOIN title_sentiment USING (title)
 WHERE news_date IS NOT NULL AND link IS NOT NULL

@@ -1,3 +1,4 @@
+-- Go from raw news to the correlations between the topics of each study and feed.
 WITH days AS (
     SELECT feed, topic, obs_date, sentiment
     FROM news_sentiment_by_day JOIN calendar_days ON news_date = strftime(obs_date, '%Y-%m-%d')

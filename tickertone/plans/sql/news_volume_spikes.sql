@@ -1,3 +1,4 @@
+-- Find the days on which a topic gets far more news than in the weeks before.
 WITH days AS (
     SELECT topic, seen::DATE AS news_date, count(DISTINCT link) AS n_articles
     FROM topic_articles

@@ -1,3 +1,4 @@
+-- Report unreadable, incomplete, conflicting and impossible price rows for each market.
 WITH downloaded AS (
     SELECT market, count(*) AS n_rows, count(*) FILTER (NOT is_readable) AS n_rejected FROM typed_quotes GROUP BY ALL
 ), clean AS (

@@ -1,3 +1,4 @@
+-- Keep one current row for each market and day in the table `prices`, as revised downloads arrive.
 SELECT * EXCLUDE (quote_unit, is_readable)
 FROM typed_quotes
 WHERE is_readable AND trade_date IS NOT NULL

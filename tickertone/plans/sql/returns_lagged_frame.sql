@@ -1,3 +1,4 @@
+-- Put every return series on the calendar, delay it by the lag and fill its gaps backwards.
 SELECT study, market, obs_date,
        last_value(daily_return IGNORE NULLS) OVER (PARTITION BY study, market ORDER BY obs_date DESC) AS lagged_return
 FROM (FROM (SELECT DISTINCT study, market FROM daily_returns), (FROM calendar_days))

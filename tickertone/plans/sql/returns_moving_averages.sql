@@ -1,3 +1,4 @@
+-- Compute four simple and two exponential averages of each lagged return series, delayed once more.
 WITH history AS (
     SELECT today.study, today.market, today.obs_date, earlier.lagged_return AS x,
            today.obs_date - 14 - earlier.obs_date AS age

@@ -1,3 +1,4 @@
+-- Track how the correlation between a market's sentiment and its returns changes over time.
 SELECT study, feed, market, obs_date, count(*) OVER recent AS n_days,
        CASE WHEN n_days >= 10
              AND max(sentiment) OVER recent - min(sentiment) OVER recent >= 1e-9

@@ -1,3 +1,4 @@
+-- Find out whether sentiment leads or follows returns. At a positive lag, sentiment comes first.
 WITH shifted AS (
     SELECT study, feed, market, sentiment, shift::INTEGER AS lag_days, obs_date + shift::INTEGER AS obs_date
     FROM sentiment_days, range(-14, 15) AS shifts(shift)

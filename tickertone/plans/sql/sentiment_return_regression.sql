@@ -1,3 +1,4 @@
+-- Estimate what yesterday's sentiment adds to today's return beyond the move of the other markets.
 WITH beside_peers AS (
     SELECT study, own.market, obs_date, own.daily_return AS y, avg(peer.daily_return) AS m
     FROM return_days AS own JOIN return_days AS peer USING (study, obs_date)

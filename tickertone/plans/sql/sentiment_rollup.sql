@@ -1,3 +1,4 @@
+-- Summarise the sentiment of distinct titles by topic and month, topic and year, topic, and overall.
 SELECT CASE grouping(topic, news_year, news_month)
             WHEN 0 THEN 'month' WHEN 1 THEN 'year' WHEN 3 THEN 'topic' ELSE 'total' END AS grain,
        topic, news_year, news_month,

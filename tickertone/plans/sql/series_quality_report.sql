@@ -1,3 +1,4 @@
+-- Report the missing, repeated and stray days of every sentiment series.
 WITH counted AS (
     SELECT *, count(*) OVER (PARTITION BY study, feed, market, obs_date) AS copies,
            obs_date BETWEEN DATE '2019-03-01' AND DATE '2023-03-01' AS is_inside

@@ -1,3 +1,4 @@
+-- Compare each publisher's tone with that of others who wrote on the same topic on the same day.
 WITH items AS (
     SELECT DISTINCT topic, seen::DATE AS day, site, title, sentiment
     FROM topic_articles JOIN title_sentiment USING (title)

@@ -1,3 +1,4 @@
+-- Match judged titles with the articles, to find titles without a verdict and verdicts without use.
 SELECT title, coalesce(published, 0) AS n_articles, coalesce(judged, 0) AS n_labels,
        CASE WHEN judged IS NULL THEN 'unlabelled' WHEN published IS NULL THEN 'unused' ELSE 'both' END AS status
 FROM (SELECT title, count(*) AS published FROM articles GROUP BY title)

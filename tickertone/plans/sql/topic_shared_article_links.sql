@@ -1,3 +1,4 @@
+-- Build a network of topics from the articles that were found under more than one of them.
 WITH members AS (
     SELECT *, count(*) OVER (PARTITION BY topic) AS n_links
     FROM (SELECT DISTINCT topic, link FROM topic_articles WHERE link NOT IN (FROM missing_tokens))

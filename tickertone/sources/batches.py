@@ -26,6 +26,7 @@ class AppendTable:
         self.spark, self.path, self.schema = spark, path, schema
 
     def batch_ids(self, before: int | None = None) -> list[int]:
+        """The complete batches in order, optionally only those before a given one."""
         ids = sorted(int(name.split("=")[1]) for name in folders.finished_subfolders(self.spark, self.path))
         return [batch_id for batch_id in ids if before is None or batch_id < before]
 
@@ -33,9 +34,11 @@ class AppendTable:
         return max(self.batch_ids(), default=-1) + 1
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch in place of any earlier attempt at it."""
         rows.write.mode("overwrite").options(**LOCAL_FILE_OPTIONS).parquet(f"{self.path}/batch={batch_id}")
 
     def read(self) -> DataFrame:
+        """The rows of the batches that are complete by now."""
         return self.read_batches(self.batch_ids()).drop("batch")
 
     def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:

@@ -22,6 +22,7 @@ class Table:
 
     @property
     def types(self) -> dict[str, str]:
+        """The SQL type of each column, in order."""
         return dict(column.split() for column in self.schema.split(","))
 
     @property

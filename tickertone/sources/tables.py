@@ -49,11 +49,16 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.sql(f"SELECT CAST(NULL AS struct<{schema}>) AS row WHERE false").select("row.*")
 
 
-def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """The rows of `table` in `folder`, with its declared schema."""
+def read_table(spark: SparkSession, folder: str, table: Table, *, on_all_cores: bool = False) -> DataFrame:
+    """The rows of `table` in `folder`, with its declared schema.
+
+    Ahead of costly work on each row, `on_all_cores` shares out a Parquet table that has too few splits.
+    """
     use_utc(spark)
     if folders.exists(spark, parquet_path(folder, table)):
-        return spark.read.schema(table.schema).parquet(parquet_path(folder, table))
+        rows = spark.read.schema(table.schema).parquet(parquet_path(folder, table))
+        cores = spark.sparkContext.defaultParallelism
+        return rows.repartition(cores) if on_all_cores and 2 * rows.rdd.getNumPartitions() <= cores else rows
     folders.require(spark, folder)
     if table is SEARCH_RESPONSES:
         return spark.read.schema(table.schema).options(**JSON_OPTIONS).json(folder)

@@ -1,3 +1,4 @@
+-- Keep each market's last close and return in `latest` current as downloads and revisions arrive.
 WITH closes AS (
     SELECT market, trade_date, first(close_price ORDER BY loaded_at DESC, close_price DESC) AS close_price
     FROM typed_quotes

@@ -1,3 +1,4 @@
+-- Keep the latest moving averages of every return series in `averages` current.
 WITH days AS (
     SELECT study, market, obs_date, avg(daily_return) AS x,
            row_number() OVER (PARTITION BY study, market ORDER BY obs_date DESC) AS place,

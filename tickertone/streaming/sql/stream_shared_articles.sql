@@ -1,3 +1,4 @@
+-- Append to `shares` the forum posts that link to an article soon after it was seen.
 SELECT DISTINCT post_id, link, seen AS seen_at, make_timestamp(created_utc * 1000000) AS created_at,
        created_utc - epoch(seen)::BIGINT AS delay_seconds
 FROM forum_posts JOIN topic_articles ON url = link

@@ -1,3 +1,4 @@
+-- Group the appearances of a title into `waves` that end after a quiet spell.
 WITH moments AS (
     SELECT topic, title, seen, count(*) AS n,
            seen > lag(seen) OVER (PARTITION BY topic, title ORDER BY seen) + INTERVAL 6 HOURS AS follows_silence
