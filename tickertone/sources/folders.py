@@ -8,13 +8,20 @@ from pyspark.sql import functions as F
 _ESCAPED = "utf8~"
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects for `path`."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` with its scheme, so that it means the same to every machine and library."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
@@ -31,13 +38,13 @@ def is_finished(spark: SparkSession, path: str) -> bool:
 
 def finished_subfolders(spark: SparkSession, path: str) -> list[str]:
     """The names of the completely written folders directly inside `path`."""
-    file_system, markers = _locate(spark, f"{path}/*/_SUCCESS")
+    file_system, markers = locate(spark, f"{path}/*/_SUCCESS")
     return [marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or []]
 
 
 def takes_any_name(spark: SparkSession, path: str) -> bool:
     """False for a local path if Java was started without a UTF-8 locale: it then refuses names like 'Café'."""
-    is_local = _locate(spark, path)[0].getUri().getScheme() == "file"
+    is_local = locate(spark, path)[0].getUri().getScheme() == "file"
     return not is_local or spark._jvm.System.getProperty("sun.jnu.encoding") == "UTF-8"
 
 
