@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
 
 from tests.support import assert_same_rows
-from tickertone.session import output_folder, shared_folder
+from tickertone.session import default_settings, output_folder, shared_folder
 from tickertone.sources.batches import AppendTable, UpsertTable
 
 
-def test_upserts_and_deletes_survive_snapshots_and_repeats(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), "key int, value int", ["key"], snapshot_every=3)
+def test_upserts_and_deletes_survive_compaction_and_repeats(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), "key int, value int", ["key"], compact_after=2)
     draw, current = random.Random(2), {}
     for batch_id in range(8):
         before = dict(current)
@@ -26,7 +27,20 @@ def test_upserts_and_deletes_survive_snapshots_and_repeats(spark, tmp_path):
             table.write(spark.createDataFrame(changes, "key int, value int, is_deleted boolean"), batch_id)
         assert_same_rows(table.read(), current.items())
         assert_same_rows(table.read(before=batch_id), before.items())
-    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"batch=6", "batch=7"}
+    assert max(Counter(path.split("/")[-2] for path in table.read().inputFiles()).values()) == 2
+
+
+def test_a_change_to_one_key_reads_and_rewrites_only_its_part(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), "key bigint, value bigint", ["key"], compact_after=1)
+    with default_settings(spark, {"spark.tickertone.upsertParts": "50"}):
+        table.write(spark.range(100_000).selectExpr("id AS key", "0L AS value"), 0)
+    stored = table.read(matching=spark.sql("SELECT 7 AS key"))
+    assert_same_rows(stored, [(7, 0)])
+    assert spark.read.parquet(*stored.inputFiles()).count() < 2500
+
+    table.write(spark.sql("SELECT 7L AS key, 1L AS value"), 1)
+    assert 1500 < spark.read.parquet(str(tmp_path / "batch=1")).count() < 2500
+    assert_same_rows(table.read().selectExpr("count(*)", "sum(key * value)"), [(100_000, 7)])
 
 
 def test_a_half_written_batch_is_not_read(spark, tmp_path):

@@ -18,9 +18,8 @@ class SentimentStore:
 
     def __init__(self, spark: SparkSession, folder: str, classifier: Classifier) -> None:
         self._classifier = classifier
-        self.titles = UpsertTable(
-            spark, f"{folder}/titles", "topic string, title string, news_date date, sentiment double", STORY
-        )
+        schema = "topic string, title string, news_date date, sentiment double"
+        self.titles = UpsertTable(spark, f"{folder}/titles", schema, STORY, found_by=["title"])
         self.daily = UpsertTable(
             spark, f"{folder}/daily", "topic string, news_date date, n_titles bigint, sentiment double", DAY
         )

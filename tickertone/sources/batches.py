@@ -7,23 +7,26 @@ repeated without losing or doubling a row. A table has one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickertone.session import LOCAL_FILE_OPTIONS, materialize
+from tickertone.session import LOCAL_FILE_OPTIONS, materialize, materialize_and_measure, shuffle_partitions
 from tickertone.sources import folders
 from tickertone.sources.tables import empty_table
 
 Combine = Callable[[DataFrame], DataFrame]
 
+PARTS_PER_PARTITION = 4
+
 
 class AppendTable:
-    """A table whose rows are those of all its batches."""
+    """A table whose rows are those of all its batches. `split_by` names columns that become folders in a batch."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
-        self.spark, self.path, self.schema = spark, path, schema
+    def __init__(self, spark: SparkSession, path: str, schema: str, split_by: Sequence[str] = ()) -> None:
+        self.spark, self.path, self.schema, self.split_by = spark, path, schema, split_by
 
     def batch_ids(self, before: int | None = None) -> list[int]:
         """The complete batches in order, optionally only those before a given one."""
@@ -35,34 +38,44 @@ class AppendTable:
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch in place of any earlier attempt at it."""
-        rows.write.mode("overwrite").options(**LOCAL_FILE_OPTIONS).parquet(f"{self.path}/batch={batch_id}")
+        writer = rows.write.mode("overwrite").options(**LOCAL_FILE_OPTIONS).partitionBy(*self.split_by)
+        writer.parquet(f"{self.path}/batch={batch_id}")
 
     def read(self) -> DataFrame:
         """The rows of the batches that are complete by now."""
-        return self.read_batches(self.batch_ids()).drop("batch")
+        return self.read_folders([f"batch={batch_id}" for batch_id in self.batch_ids()]).drop("batch")
 
-    def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
-        """The rows of these batches, each with its number in the column `batch`."""
+    def read_folders(self, names: Sequence[str]) -> DataFrame:
+        """The rows in these folders of the table, each with the number of its batch in the column `batch`."""
         schema = f"{self.schema}, batch bigint"
-        if not batch_ids:
+        if not names:
             return empty_table(self.spark, schema)
-        paths = [f"{self.path}/batch={batch_id}" for batch_id in batch_ids]
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{name}" for name in names))
 
 
 class UpsertTable:
     """A table with one current row for each key, whose columns are never null.
 
-    A batch holds only the keys that changed, so writing costs what the change costs. Every
-    `snapshot_every`-th batch holds the whole table instead, which bounds the work of reading. The batches
-    before the latest such snapshot are no longer read and can be left to the storage's retention rules.
+    The rows are hashed into parts by the columns `found_by`, by default the key. A batch holds only the keys that
+    changed, and an index beside it lists the batches that make up each part. So looking rows up reads only their
+    parts, and a write touches no others. A part that has gathered `compact_after` batches is rewritten with its
+    next change, which bounds the work of reading it. Folders that the latest index does not list may be removed.
+
+    A new table takes its number of parts from `spark.tickertone.upsertParts`, or else from the shuffle partitions.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], snapshot_every: int = 32
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        found_by: Sequence[str] | None = None,
+        compact_after: int = 16,
     ) -> None:
-        self._changes = AppendTable(spark, path, f"{schema}, is_deleted boolean")
-        self.keys, self.snapshot_every = list(keys), snapshot_every
+        self._changes = AppendTable(spark, path, f"{schema}, is_deleted boolean, part int", split_by=["part"])
+        self.keys, self.found_by, self.compact_after = list(keys), list(found_by or keys), compact_after
 
     def next_batch_id(self) -> int:
         return self._changes.next_batch_id()
@@ -72,24 +85,34 @@ class UpsertTable:
         return not self._changes.batch_ids(before)
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those before a batch, optionally only for the key values in `matching`."""
-        batch_ids = self._live_batch_ids(before)
-        changes = self._changes.read_batches(batch_ids)
+        """The current rows, or those before a batch, optionally only for the `found_by` values in `matching`."""
+        index = self._index(before)
+        parts = range(len(index))
+        if matching is not None and any(index):
+            parts = matching.select(F.collect_set(self._part(index))).first()[0]
+        changes = self._stored(index, parts)
         if matching is not None:
             changes = changes.join(matching, matching.columns, "left_semi").select(*changes.columns)
-        if len(batch_ids) > 1:
+        if any(len(index[part]) > 1 for part in parts):
             changes = self._latest(changes)
-        return changes.where("NOT is_deleted").drop("is_deleted", "batch")
+        return changes.where("NOT is_deleted").drop("is_deleted", "part", "batch")
 
     def write(self, changes: DataFrame, batch_id: int) -> None:
         """Store new versions of rows. Where an optional column `is_deleted` is true, the key goes."""
         if "is_deleted" not in changes.columns:
             changes = changes.withColumn("is_deleted", F.lit(False))
-        if batch_id > 0 and batch_id % self.snapshot_every == 0:
-            earlier = self._changes.read_batches(self._live_batch_ids(batch_id))
-            history = earlier.unionByName(changes.withColumn("batch", F.lit(batch_id)))
-            changes = self._latest(history).where("NOT is_deleted").drop("batch")
-        self._changes.write(changes, batch_id)
+        index = self._index(batch_id)
+        placed = changes.withColumn("part", self._part(index))
+        changes, touched = materialize_and_measure(placed, parts="collect_set(part)")
+        if crowded := {part for part in touched["parts"] if len(index[part]) >= self.compact_after}:
+            history = self._stored(index, crowded).unionByName(changes.withColumn("batch", F.lit(batch_id)))
+            # This batch's own deletions stay, so that every part in the index has a folder.
+            changes = self._latest(history).where(f"NOT is_deleted OR batch = {batch_id}").drop("batch")
+        for part in touched["parts"]:
+            index[part] = [batch_id] if part in crowded else [*index[part], batch_id]
+        # The index goes first: it counts only once its batch is complete.
+        folders.write_text(self._changes.spark, self._index_path(batch_id), json.dumps(index))
+        self._changes.write(changes.hint("rebalance", "part"), batch_id)
 
     def merge(self, rows: DataFrame, combine: Combine, batch_id: int, scope: Sequence[str] | None = None) -> None:
         """Combine new rows with the stored ones that they touch, and store the difference.
@@ -116,10 +139,23 @@ class UpsertTable:
             rows = rows.where(~is_history)
         self.merge(rows, combine, self.next_batch_id())
 
-    def _live_batch_ids(self, before: int | None) -> list[int]:
-        batch_ids = self._changes.batch_ids(before)
-        snapshot = max((batch_id for batch_id in batch_ids if batch_id % self.snapshot_every == 0), default=0)
-        return [batch_id for batch_id in batch_ids if batch_id >= snapshot]
+    def _index(self, before: int | None) -> list[list[int]]:
+        """For each part, the batches that hold its rows."""
+        spark = self._changes.spark
+        if batch_ids := self._changes.batch_ids(before):
+            return json.loads(folders.read_text(spark, self._index_path(batch_ids[-1])))
+        n_parts = spark.conf.get("spark.tickertone.upsertParts", str(PARTS_PER_PARTITION * shuffle_partitions(spark)))
+        return [[] for _ in range(int(n_parts))]
+
+    def _index_path(self, batch_id: int) -> str:
+        return f"{self._changes.path}/_index/{batch_id}.json"
+
+    def _part(self, index: list[list[int]]) -> Column:
+        # As text, so that equal numbers of different widths land in the same part.
+        return F.pmod(F.hash(*(F.col(name).cast("string") for name in self.found_by)), F.lit(len(index)))
+
+    def _stored(self, index: list[list[int]], parts: Iterable[int]) -> DataFrame:
+        return self._changes.read_folders([f"batch={batch}/part={part}" for part in parts for batch in index[part]])
 
     def _latest(self, changes: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("batch"))

@@ -1,7 +1,9 @@
-"""Read-only questions about paths, on any file system that Spark can reach, and the names of folders."""
+"""Paths and small files on any file system that Spark can reach, and the names of folders."""
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +44,26 @@ def finished_subfolders(spark: SparkSession, path: str) -> list[str]:
     return [marker.getPath().getParent().getName() for marker in file_system.globStatus(markers) or []]
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path fits a glob pattern."""
+    file_system, location = locate(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of one small file."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write one small file."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
+
+
 def takes_any_name(spark: SparkSession, path: str) -> bool:
     """False for a local path if Java was started without a UTF-8 locale: it then refuses names like 'Café'."""
     is_local = locate(spark, path)[0].getUri().getScheme() == "file"

@@ -58,7 +58,7 @@ def stream_return_averages(
     any day, so the series that a micro-batch touches are averaged again from their days.
     """
     out = output_folder(spark, output_dir)
-    days = UpsertTable(spark, f"{out}/days", DAILY_RETURNS.schema, [*RETURN_SERIES, "obs_date"])
+    days = UpsertTable(spark, f"{out}/days", DAILY_RETURNS.schema, [*RETURN_SERIES, "obs_date"], RETURN_SERIES)
     averages = UpsertTable(spark, f"{out}/averages", AVERAGES_SCHEMA, RETURN_SERIES)
 
     def write_batch(changed_days: DataFrame, batch_id: int) -> None:
