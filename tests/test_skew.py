@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, executed_plan
 from tickertone.operators.archive import shared_links
-from tickertone.operators.skew import TILE, Lookup, into_tiles, join_lookup, with_place
+from tickertone.operators.skew import (
+    TILE,
+    Lookup,
+    into_tiles,
+    join_lookup,
+    with_every_salt,
+    with_fixed_salt,
+    with_place,
+)
 from tickertone.session import default_settings
 
 UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -39,6 +47,14 @@ def test_a_lookup_is_broadcast_only_up_to_its_measured_size(spark, skewed):
             assert ("BroadcastHashJoin" in executed_plan(lookup.join_to(skewed, ["key"]))) == is_broadcast
 
 
+def test_fixed_salts_spread_a_hot_key_and_change_no_row(spark, no_broadcasts, skewed):
+    lookup = spark.createDataFrame([(0, "a"), (401, "c")], "key long, value string")
+    joined = with_fixed_salt(skewed, "id").join(with_every_salt(lookup), ["key", "salt"]).drop("salt")
+    assert_same_rows(joined, skewed.join(lookup, "key"))
+    with default_settings(spark, UNCOALESCED):
+        assert joined.select("key", F.spark_partition_id()).distinct().where("key = 0").count() > 1
+
+
 def test_no_tile_holds_the_whole_hot_group(skewed):
     sizes = into_tiles(skewed, ["key"], "id", block_size=50).groupBy("key", *TILE).count()
     assert sizes.agg(F.max("count")).first()[0] < 150

@@ -11,6 +11,7 @@ from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import add_rows, assert_same_rows, expected_rows, load_rows
@@ -100,6 +101,14 @@ def test_a_late_article_empties_the_day_that_its_title_leaves(spark, tmp_path):
     assert_same_rows(daily, [("Gold", date(2021, 3, 2), 1, 0.5)])
 
 
+def test_the_posts_of_a_viral_link_are_matched_by_several_tasks(spark, tmp_path):
+    add_rows(tmp_path / "in", ARTICLES, [sighting("2021-03-01 00:00:00") | {"link": "viral"}])
+    posts = [{"post_id": number, "url": "viral", "created_utc": 1614556800 + number} for number in range(200)]
+    shares = news.stream_shared_articles(spark, add_rows(tmp_path / "in", FORUM_POSTS, posts), str(tmp_path / "out"))
+    assert_same_rows(shares.select("post_id", "delay_seconds"), [(number, number) for number in range(200)])
+    assert max(row["count"] for row in shares.groupBy(F.input_file_name()).count().collect()) < 150
+
+
 def test_a_file_with_an_old_date_still_counts(spark, tmp_path):
     folder, out = tmp_path / "in", str(tmp_path / "out")
     news.stream_interval_counts(spark, add_rows(folder, ARTICLES, [sighting("2021-03-01 01:00:00")]), out)

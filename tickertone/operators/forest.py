@@ -1,55 +1,80 @@
-"""Maximum spanning forests of correlation networks, by filtering (Lattanzi et al. 2011).
+"""Maximum spanning forests of correlation networks.
 
-A pair that closes a cycle of stronger pairs within any subset cannot be in the forest. So a study's pairs,
-quadratic in its markets, are split into shards that each keep only their own forest, until one shard is left.
+A pair that closes a cycle of stronger pairs within any subset cannot be in the forest (Lattanzi et al. 2011), so
+each batch of pairs is cut to its own forest where it is computed. Borůvka's method joins what is left: every tree
+takes its strongest link to another, which at least halves the trees. No task ever holds a whole study.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.functions.stats import strength
-from tickertone.operators.skew import Lookup, spread
-from tickertone.session import materialize
-
-PAIRS_PER_SHARD = 500_000
+from tickertone.operators.skew import Lookup
+from tickertone.session import materialize_and_measure, materialize_as_table
 
-_SHARD = ["study", "shard"]
+_PAIR = ["study", "market_a", "market_b", "correlation"]
 
 
-def spanning_forest(pairs: DataFrame, pairs_per_shard: int = PAIRS_PER_SHARD) -> DataFrame:
+def spanning_forest(pairs: DataFrame) -> DataFrame:
     """The (study, market_a, market_b, correlation) that no chain of stronger pairs makes redundant."""
-    pairs = pairs.select("study", "market_a", "market_b", "correlation", strength().alias("strength"))
+    weighed = pairs.select(*_PAIR, strength().alias("strength"))
+    links = weighed.mapInPandas(_forests_of_batches, weighed.schema).selectExpr(
+        "study", "struct(-strength, market_a, market_b, correlation) AS link", "market_a AS one", "market_b AS other"
+    )
+    chosen = []
+    while True:
+        links, found = materialize_and_measure(links, materialize_as_table, n_links="count(*)")
+        if not found["n_links"]:
+            forest = reduce(DataFrame.union, chosen, links.select("study", "link"))
+            return forest.select("study", "link.*").select(*_PAIR).distinct()
+        ends = links.selectExpr("study", "link", "stack(2, one, other, other, one) AS (tree, parent)")
+        strongest = ends.groupBy("study", "tree").agg(F.expr("min(struct(link, parent)) AS best"))
+        picks = Lookup.of(strongest.select("study", "tree", "best.parent", "best.link"))
+        chosen.append(picks.table.select("study", "link"))
+        roots = _roots(picks.select("study", "tree", "parent"))
+        for end in ("one", "other"):
+            merged = roots.named("study", end, "root").join_to(links, ["study", end])
+            links = merged.drop(end).withColumnRenamed("root", end)
+        links = links.where("one != other")
+
+
+def _roots(parents: Lookup) -> Lookup:
+    """Jump along (study, tree, parent) until all trees that these picks connect have the same parent.
+
+    Such a group has exactly two trees that picked each other, and the lesser of them becomes its root.
+    """
     while True:
-        pairs = materialize(pairs)
-        # A shard keeps fewer pairs than there are markets, so at this size each pass drops most pairs.
-        n_markets = "approx_count_distinct(market_a) + approx_count_distinct(market_b)"
-        n_shards = f"ceil(count(*) / greatest({pairs_per_shard}, 2 * ({n_markets}))) AS n_shards"
-        large = Lookup.of(pairs.groupBy("study").agg(F.expr(n_shards)).where("n_shards > 1"))
-        sharded = large.join_to(pairs, ["study"], "left").selectExpr(
-            *pairs.columns, "pmod(xxhash64(market_a, market_b), coalesce(n_shards, 1)) AS shard"
-        )
-        pairs = spread(sharded, *_SHARD).groupBy(*_SHARD).applyInPandas(_forest_of_shard, pairs.schema)
-        if large.n_rows == 0:
-            return pairs.drop("strength")
-
-
-def _forest_of_shard(pairs: pd.DataFrame) -> pd.DataFrame:
-    ordered = pairs.sort_values(["strength", "market_a", "market_b"], ascending=[False, True, True])
-    ends, markets = pd.factorize(np.concatenate([ordered["market_a"], ordered["market_b"]]))
-    parent = list(range(len(markets)))
+        jumped = parents.named("study", "parent", "next").join_to(parents.table, ["study", "parent"])
+        moved = Lookup.of(jumped.withColumn("next", F.expr("if(next = tree, least(tree, parent), next)")))
+        parents = moved.select("study", "tree", "next").named("study", "tree", "parent")
+        if moved.table.where("next != parent").isEmpty():
+            return parents
+
+
+def _forests_of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pairs in batches:
+        ordered = pairs.sort_values(["strength", "market_a", "market_b"], ascending=[False, True, True])
+        names, _ = pd.factorize(np.concatenate([ordered["market_a"], ordered["market_b"]]))
+        ends, _ = pd.factorize(np.tile(pd.factorize(ordered["study"])[0], 2) * len(names) + names)
+        yield ordered.loc[list(_joins_two_trees(ends.reshape(2, -1).T.tolist()))]
+
+
+def _joins_two_trees(links: list[list[int]]) -> Iterator[bool]:
+    parent = list(range(2 * len(links)))
 
     def root(node: int) -> int:
         while parent[node] != node:
             parent[node] = node = parent[parent[node]]
         return node
 
-    joins_two_trees = []
-    for a, b in ends.reshape(2, -1).T.tolist():
+    for a, b in links:
         root_a, root_b = root(a), root(b)
         parent[root_a] = root_b
-        joins_two_trees.append(root_a != root_b)
-    return ordered[joins_two_trees].drop(columns="shard")
+        yield root_a != root_b

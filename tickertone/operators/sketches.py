@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickertone.operators.lexicon import Lexicon
 from tickertone.operators.sentiment import Classifier, score_titles, with_sentiment
+from tickertone.operators.skew import join_lookup
 from tickertone.session import materialize
 
 # 2**14 registers give distinct counts a standard error of 0.8%.
@@ -46,13 +47,11 @@ def distinct_counts(dated: DataFrame) -> DataFrame:
 def sentiment_quantiles(titles: DataFrame, lexicon: Lexicon) -> DataFrame:
     """The 5%, 50% and 95% quantiles of sentiment over the rows (topic, title), repeats included.
 
-    Rows are scored where they are read, under a number of their own, so no title is ever shuffled.
-    `titles` must come straight from a scan, so that a repeated task numbers them the same way.
+    Rows are scored where they are read, so only each task's sketches are shuffled.
     """
-    numbered = titles.withColumn("row_no", F.monotonically_increasing_id())
     quantiles = f"percentile_approx(sentiment, array(0.05, 0.5, 0.95), {QUANTILE_ACCURACY}) AS q"
     return (
-        lexicon.score(numbered, key=["topic", "row_no"])
+        lexicon.score_each(titles, ["topic"])
         .groupBy("topic")
         .agg(F.expr("count(*) AS n_rows"), F.expr(quantiles))
         .selectExpr("topic", "n_rows", "q[0] AS p05", "q[1] AS p50", "q[2] AS p95")
@@ -80,13 +79,15 @@ def frequent_sites(articles: DataFrame, min_share: float) -> DataFrame:
 def sampled_sentiment(titles: DataFrame, classifier: Classifier, sample_size: int, seed: int) -> DataFrame:
     """Mean sentiment over a uniform sample of each topic's distinct titles. Only the sample is classified.
 
-    The sample is the titles with the least hashes, which every task can narrow down before the shuffle.
+    The sample is the titles with the least hashes. Only those below a bound meet in a task; it lies so far beyond
+    the sample's expected last hash that it cuts one sample in 10**20 short.
     """
-    population = titles.distinct()
-    by_hash = Window.partitionBy("topic").orderBy(F.xxhash64("topic", "title", F.lit(seed)), "title")
+    population = titles.distinct().withColumn("draw", F.xxhash64("topic", "title", F.lit(seed)))
     sizes = population.groupBy("topic").agg(F.expr("count(title) AS n_titles"))
-    drawn = population.withColumn("draw", F.row_number().over(by_hash)).where(f"draw <= {sample_size}")
-    sample = materialize(drawn.join(sizes, "topic"))
+    n_expected = sample_size + 10 * math.sqrt(sample_size) + 50
+    near = join_lookup(population, sizes, ["topic"]).where(f"(draw / pow(2, 64) + 0.5) * n_titles <= {n_expected}")
+    place = F.row_number().over(Window.partitionBy("topic").orderBy("draw", "title"))
+    sample = materialize(near.withColumn("place", place).where(f"place <= {sample_size}"))
     return (
         with_sentiment(sample, score_titles(sample, classifier))
         .groupBy("topic", "n_titles")

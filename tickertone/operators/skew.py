@@ -22,6 +22,9 @@ ROWS_PER_KEY = 1_000_000
 # Only this many keys are salted. Any other key has under 0.01% of the rows and is joined as it is.
 MAX_HOT_KEYS = 10_000
 
+# The keys of a stream cannot be counted ahead, so each of them is split into this many parts.
+STREAM_SALTS = 8
+
 _PROBES_PER_SALT = 100
 
 TILE = ["block_a", "block_b"]
@@ -58,6 +61,16 @@ class SaltedRows:
         return rows.join(other.hint(hint) if hint else other, on, how).drop("salt")
 
 
+def with_fixed_salt(rows: DataFrame, *columns: str) -> DataFrame:
+    """Give each row one of the `STREAM_SALTS`, by the hash of these columns."""
+    return rows.withColumn("salt", F.pmod(F.hash(*columns), F.lit(STREAM_SALTS)))
+
+
+def with_every_salt(rows: DataFrame) -> DataFrame:
+    """The other side of a join `with_fixed_salt`: each row once for every salt."""
+    return rows.withColumn("salt", F.explode(F.lit(list(range(STREAM_SALTS)))))
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A materialized table of known size with few rows for each key, to be joined to a larger one."""
@@ -83,13 +96,17 @@ class Lookup:
         """The same table under other column names."""
         return replace(self, table=self.table.toDF(*columns))
 
+    def select(self, *columns: str) -> Lookup:
+        """Only these columns of the table."""
+        return replace(self, table=self.table.select(*columns))
+
     def join_to(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """Inner or left join: by broadcast if the table is small, else by a shuffle that salts hot keys."""
         if self.is_small:
             return rows.join(F.broadcast(self.table), list(on), how)
         if rows.isStreaming:
-            # The keys of a stream cannot be counted ahead; the size of a micro-batch bounds them instead.
-            return rows.join(self.table.hint("merge"), list(on), how)
+            salted = with_fixed_salt(rows, *rows.columns)
+            return salted.join(with_every_salt(self.table).hint("merge"), [*on, "salt"], how).drop("salt")
         # The hint keeps Spark from broadcasting after all, on an estimate below the measured size.
         return SaltedRows(rows, on).join(self.table, how, hint="merge")
 
@@ -162,9 +179,10 @@ def tile_pairs(sides: DataFrame) -> DataFrame:
 def with_place(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Number the rows of each group from 1, as `place`, without sending a group through one task.
 
-    The rows are sorted into ranges and numbered within them. Only the sizes of the ranges meet in a window.
+    The rows are sorted into ranges and numbered within them. Only the sizes of the ranges meet in a window. The
+    last stage of `rows` runs twice, once to find the ranges, which is cheaper than storing a large table twice.
     """
-    ranges = materialize(rows).repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
+    ranges = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
     numbered = materialize(
         ranges.selectExpr("*", "spark_partition_id() AS range_no", "monotonically_increasing_id() AS row_no")
     )

@@ -15,6 +15,7 @@ from tickertone.operators.intervals import REQUEST_LIMIT, SHORTEST_INTERVAL
 from tickertone.operators.news import STORY, canonical_news, dated_articles, merge_waves
 from tickertone.operators.responses import parse_responses, response_items
 from tickertone.operators.sentiment import Classifier
+from tickertone.operators.skew import with_every_salt, with_fixed_salt
 from tickertone.plans.ingestion import QUARANTINE_SCHEMA
 from tickertone.plans.sentiment import load_classifier
 from tickertone.plans.sentiment_store import SentimentStore
@@ -115,7 +116,7 @@ def stream_story_waves(
     """
     out = output_folder(spark, output_dir)
     schema = "topic string, title string, first_seen timestamp, last_seen timestamp, n_articles bigint"
-    waves = UpsertTable(spark, f"{out}/waves", schema, [*STORY, "first_seen"])
+    waves = UpsertTable(spark, f"{out}/waves", schema, [*STORY, "first_seen"], found_by=STORY)
     spans = (
         dated_articles(read_stream(spark, input_dir, ARTICLES, pace))
         .where(null_if_missing("title").isNotNull())
@@ -137,7 +138,8 @@ def stream_shared_articles(
     """Append to `shares` the forum posts that link to an article soon after it was seen.
 
     Either side may arrive first. The join key holds a slot of time beside the link, so a link that keeps
-    coming back is compared only with the posts near each sighting.
+    coming back is compared only with the posts near each sighting. A salt shares the posts of a viral link
+    among several tasks, each of which gets a copy of its sightings.
     """
     out = output_folder(spark, output_dir)
     schema = "post_id bigint, link string, seen_at timestamp, created_at timestamp, delay_seconds bigint"
@@ -158,6 +160,7 @@ def stream_shared_articles(
         "*", f"explode(array({slot('created_at')} - 1, {slot('created_at')})) AS slot"
     )
     delay = "unix_seconds(created_at) - unix_seconds(seen_at) AS delay_seconds"
-    matches = sightings.join(posts, ["link", "slot"]).selectExpr("post_id", "link", "seen_at", "created_at", delay)
+    joined = with_every_salt(sightings).join(with_fixed_salt(posts, "post_id"), ["link", "slot", "salt"])
+    matches = joined.selectExpr("post_id", "link", "seen_at", "created_at", delay)
     run_stream(matches.where(f"delay_seconds BETWEEN 0 AND {seconds}"), shares.write, out, pace, mode="append")
     return shares.read()
