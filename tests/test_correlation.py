@@ -19,6 +19,7 @@ from tickertone.operators.features import FrameSettings
 from tickertone.operators.forest import spanning_forest
 from tickertone.operators.series import RETURN_SERIES
 from tickertone.plans import correlation, forecast
+from tickertone.session import default_settings
 from tickertone.sources.schemas import DAILY_RETURNS
 from tickertone.sources.tables import read_table
 
@@ -36,6 +37,18 @@ def test_moving_averages_equal_those_of_pandas(spark, tmp_path):
     assert_same_rows(averages.drop(*RETURN_SERIES), expected.itertuples(name=None))
 
 
+def test_exponential_averages_hold_over_a_century(spark, tmp_path):
+    calendar, draw = Calendar(date(1920, 1, 1), date(2020, 1, 1)), random.Random(5)
+    days = [calendar.start + timedelta(number) for number in range(calendar.n_days)]
+    values = {day: draw.gauss(0, 1) for day in days[:24_010:5]}
+    folder = add_rows(tmp_path, DAILY_RETURNS, [("s", "m", *point) for point in values.items()])
+
+    filled = pd.Series(values).reindex(days).bfill()
+    expected = pd.concat([filled.ewm(centre).mean() for centre in (20, 50)], axis=1)
+    averages = forecast.returns_moving_averages(spark, folder, frame=FrameSettings(calendar, lag=0))
+    assert_same_rows(averages.select("obs_date", "ema_20", "ema_50"), expected.itertuples(name=None))
+
+
 def test_pearson_uses_only_common_days_even_where_they_barely_vary():
     nan = np.nan
     rows = np.array(
@@ -90,10 +103,11 @@ def test_spanning_forest_of_returns(spark):
     assert_same_rows(correlation.correlation_spanning_forest(spark, data_dir("sf0.1")), expected)
 
 
-def test_spanning_forest_of_a_study_that_needs_several_shards(spark):
+def test_spanning_forest_of_a_study_that_no_task_holds(spark, no_broadcasts):
     draw = random.Random(6)
     markets = sorted(["é", "😀", "\uffff", "Z", *map(str, range(50))])
     pairs = [("large", a, b, draw.choice([0.5, -0.5, 0.25, 0.5 + 1e-12])) for a, b in combinations(markets, 2)]
     pairs += [("split", "a", "b", 0.1), ("split", "c", "d", -0.9)]
     frame = spark.createDataFrame(pairs, "study string, market_a string, market_b string, correlation double")
-    assert_same_rows(spanning_forest(frame, pairs_per_shard=10), forest_by_definition(pairs))
+    with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+        assert_same_rows(spanning_forest(frame.repartition(4)), forest_by_definition(pairs))

@@ -14,6 +14,7 @@ from tests import brute_force
 from tests.support import add_rows, data_dir, expected_rows, load_rows, rows_of
 from tickertone import definitions
 from tickertone.functions.times import CALENDAR
+from tickertone.operators.similarity import LEAST_SIGNS, band_layout
 from tickertone.plans import estimates
 from tickertone.sources.schemas import ARTICLES, DAILY_RETURNS
 
@@ -84,13 +85,16 @@ def assert_finds_correlated_pairs(spark, folder: str, bucket_size: int) -> None:
 
     found = rows_of(estimates.approx_correlated_markets(spark, folder, bucket_size=bucket_size))
     assert len({row[:4] for row in found}) == len(found) >= max(0.9 * len(qualifying), 1)
+    across = [sum(pair[0] != pair[2] for pair in pairs) for pairs in (found, qualifying)]
+    assert across[0] >= 0.9 * across[1]
+    assert min(band_layout(len(names), 0.7, bucket_size)) >= LEAST_SIGNS
     for *pair, correlation in found:
         assert correlation == pytest.approx(qualifying[tuple(pair)], abs=1e-12)
 
 
-@pytest.mark.parametrize("bucket_size", [4, 256])
-def test_correlated_markets_in_the_sample(spark, bucket_size):
-    assert_finds_correlated_pairs(spark, data_dir("sf0.1"), bucket_size)
+@pytest.mark.parametrize(("scale", "bucket_size"), [("sf0.01", 256), ("sf0.1", 256), ("sf0.1", 4)])
+def test_correlated_markets_in_the_sample(spark, scale, bucket_size):
+    assert_finds_correlated_pairs(spark, data_dir(scale), bucket_size)
 
 
 def test_correlated_markets_near_the_threshold_in_either_sign(spark, tmp_path):

@@ -10,7 +10,7 @@ import math
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickertone.functions.stats import exact_if_constant
@@ -25,7 +25,8 @@ SMA_DAYS = (10, 20, 30, 50)
 # Centres of mass c, not spans: a value k days old has the weight (c / (c + 1)) ** k.
 EMA_CENTRES = (20, 50)
 
-_MAX_EXPONENT = 600
+# A value this old weighs less than 1e-50 of a new one, and weights that grow for twice as long still fit a double.
+EMA_MEMORY_DAYS = 6000
 
 
 def by_day(series: Sequence[str]) -> WindowSpec:
@@ -112,26 +113,40 @@ def with_moving_averages(
     """Add `sma_n` and `ema_c` of an aligned series as they stood `lag` days earlier.
 
     A simple average is null unless all its days have a value; it is put together from short block sums that
-    all the lengths share. An exponential average is the ratio of two running sums with growing weights.
+    all the lengths share.
     """
-    if calendar.n_days / 2 * math.log1p(1 / min(EMA_CENTRES)) > _MAX_EXPONENT:
-        raise ValueError(f"exponential weights overflow on a calendar of {calendar.n_days} days")
     in_order = by_day(series)
     block = math.gcd(*SMA_DAYS)
     in_block, so_far = in_order.rowsBetween(1 - block, 0), in_order.rowsBetween(Window.unboundedPreceding, 0)
 
     current = {"block_sum": F.when(F.count(value).over(in_block) == block, F.sum(value).over(in_block))}
+    means = {f"ema_{centre}": _exponential_mean(series, value, centre, calendar) for centre in EMA_CENTRES}
     averages = {}
     for days in SMA_DAYS:
         block_sums = [F.lag("block_sum", lag + back).over(in_order) for back in range(0, days, block)]
         averages[f"sma_{days}"] = sum(block_sums[1:], block_sums[0]) / days
     for centre in EMA_CENTRES:
-        from_middle = f"datediff(obs_date, DATE '{calendar.start}') - {calendar.n_days // 2}"
-        weight = f"if({value} IS NULL, NULL, pow(1 + 1 / {centre}, {from_middle}))"
-        weighted, weights = (F.expr(f"sum({term})").over(so_far) for term in (f"{value} * {weight}", weight))
-        current[f"ema_{centre}"] = exact_if_constant(weighted / weights, value, so_far)
+        current[f"ema_{centre}"] = exact_if_constant(F.last(f"ema_{centre}", True).over(so_far), value, so_far)
         averages[f"ema_{centre}"] = F.lag(f"ema_{centre}", lag).over(in_order)
-    return aligned.withColumns(current).withColumns(averages).select(*aligned.columns, *averages)
+    return aligned.withColumns(means).withColumns(current).withColumns(averages).select(*aligned.columns, *averages)
+
+
+def _exponential_mean(series: Sequence[str], value: str, centre: int, calendar: Calendar) -> Column:
+    """The average on each day that has a value, as the ratio of two running sums with growing weights.
+
+    The sums start afresh in blocks of twice `EMA_MEMORY_DAYS`, before the weights overflow. There are two grids
+    of such blocks, half a block apart, and a day uses the one in which it has the longer past.
+    """
+    day, memory = calendar.day_number(), EMA_MEMORY_DAYS
+    means = []
+    for shift in range(0, min(calendar.n_days, 2 * memory), memory):
+        block = [F.floor((day + shift) / (2 * memory))] if calendar.n_days > memory else []
+        so_far = Window.partitionBy(*series, *block).orderBy("obs_date").rowsBetween(Window.unboundedPreceding, 0)
+        from_middle = (day + shift) % (2 * memory) - memory
+        weight = F.when(F.col(value).isNotNull(), F.pow(F.lit(1 + 1 / centre), from_middle))
+        mean = F.sum(F.col(value) * weight).over(so_far) / F.sum(weight).over(so_far)
+        means.append(F.when(F.col(value).isNotNull() & ((from_middle >= 0) | (day < memory)), mean))
+    return F.coalesce(*means)
 
 
 def pack(days: DataFrame, series: Sequence[str], value: str, calendar: Calendar) -> DataFrame:

@@ -24,15 +24,15 @@ from tickertone.session import materialize
 
 SIGNATURE_BITS = 1024
 BUCKET_SIZE = 256
+# Even among few series, a band of this many signs lets only one unrelated pair in 128 meet.
+LEAST_SIGNS = 8
 # The share of the pairs exactly at the threshold that meet in no band. Stronger pairs are missed less often.
-MISS_RATE = 0.01
+MISS_RATE = 0.005
 
 
 def band_layout(n_series: int, threshold: float, bucket_size: int) -> tuple[int, int]:
     """The signs in a band that keep buckets near `bucket_size`, and the bands needed to meet `MISS_RATE`."""
-    if n_series <= bucket_size:
-        return 1, 1
-    n_signs = 1 + math.ceil(math.log2(n_series / bucket_size))
+    n_signs = max(LEAST_SIGNS, 1 + (n_series // bucket_size).bit_length())
     meeting = (1 - math.acos(threshold) / math.pi) ** n_signs
     return n_signs, math.ceil(math.log(MISS_RATE) / math.log1p(-meeting))
 

@@ -60,7 +60,7 @@ def approx_correlated_markets(
 ) -> DataFrame:
     """Find strongly correlated return series across all studies, without comparing every pair.
 
-    Every pair returned reaches `threshold`, in either sign. About one in a hundred that barely do is missed.
+    Every pair returned reaches `threshold`, in either sign. About one in two hundred that barely do is missed.
     """
     days = series.daily_means(read_table(spark, input_dir, DAILY_RETURNS), RETURN_SERIES, "daily_return", calendar)
     packed = series.pack(days, RETURN_SERIES, "daily_return", calendar)
