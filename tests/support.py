@@ -31,6 +31,8 @@ _ARROW_TYPES = {
 
 
 def data_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -46,6 +48,13 @@ def add_rows(folder: Path, table: Table, rows: Iterable[Mapping | tuple] | pa.Ta
     return str(folder)
 
 
+def write_files(folder: Path, files: dict[str, str]) -> str:
+    for name, text in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
 def load_rows(folder: str | Path, table: Table) -> pa.Table:
     return pq.read_table(Path(folder) / f"{table.name}.parquet")
 

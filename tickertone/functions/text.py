@@ -12,6 +12,11 @@ MISSING_TOKENS = (
 )
 
 
+def is_missing(text: Column) -> Column:
+    """Whether the text is empty or a missing-value token."""
+    return text.isin("", *MISSING_TOKENS)
+
+
 def null_if_missing(column: str) -> Column:
     """The column's text, or null where it is empty or a missing-value token."""
     tokens = ", ".join(f"'{token}'" for token in ("", *MISSING_TOKENS))

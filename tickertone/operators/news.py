@@ -12,6 +12,7 @@ from tickertone.functions.times import read_epoch, read_timestamp
 from tickertone.sources.schemas import ARTICLES, FEED_TABLES, FORUM_POSTS, MICRO_POSTS
 
 DATASET = ["feed", "topic"]
+NEWS_COLUMNS = [*DATASET, "title", "news_date", "link"]
 STORY = ["topic", "title"]
 
 
@@ -26,8 +27,12 @@ def file_status() -> Column:
 
 def file_catalog(raw_news: DataFrame) -> DataFrame:
     """One row for each raw file: its table, feed, topic, size and whether it can be prepared."""
-    files = raw_news.groupBy("table_name", "file_name").agg(F.expr("count(*) AS n_rows"))
-    named = files.select("table_name", "file_name", file_feed(), file_topic(), "n_rows")
+    return describe_files(raw_news.groupBy("table_name", "file_name").agg(F.expr("count(*) AS n_rows")))
+
+
+def describe_files(sizes: DataFrame) -> DataFrame:
+    """The `file_catalog` of rows of (table_name, file_name, n_rows)."""
+    named = sizes.select("table_name", "file_name", file_feed(), file_topic(), "n_rows")
     return named.withColumn("status", file_status())
 
 
@@ -37,6 +42,17 @@ def canonical_news(raw_news: DataFrame) -> DataFrame:
     Articles and forum posts carry a time, which becomes its UTC day; the other feeds' dates stay as they are
     written. Articles and short posts without a title are dropped.
     """
+    return _in_one_layout(raw_news).where("is_usable").select(*NEWS_COLUMNS)
+
+
+def canonical_news_and_skipped_files(raw_news: DataFrame) -> DataFrame:
+    """`canonical_news`, and for each row of an unusable file one that has nothing but that `skipped_file`."""
+    values = (f"if(is_usable, {name}, NULL) AS {name}" for name in NEWS_COLUMNS)
+    skipped_file = "if(is_usable, NULL, struct(table_name, file_name)) AS skipped_file"
+    return _in_one_layout(raw_news).selectExpr(*values, skipped_file)
+
+
+def _in_one_layout(raw_news: DataFrame) -> DataFrame:
     table = F.col("table_name")
     news_date = (
         F.when(table == ARTICLES.name, read_timestamp("raw_date").cast("date").cast("string"))
@@ -46,15 +62,15 @@ def canonical_news(raw_news: DataFrame) -> DataFrame:
     return (
         raw_news.select(
             "table_name",
+            "file_name",
             file_feed(),
             file_topic(),
             null_if_missing("title").alias("title"),
             news_date.alias("news_date"),
             null_if_missing("link").alias("link"),
         )
-        .where(file_status() == "ok")
-        .where(f"title IS NOT NULL OR table_name NOT IN ('{ARTICLES.name}', '{MICRO_POSTS.name}')")
-        .drop("table_name")
+        .withColumn("is_usable", file_status() == "ok")
+        .where(f"title IS NOT NULL OR NOT is_usable OR table_name NOT IN ('{ARTICLES.name}', '{MICRO_POSTS.name}')")
     )
 
 

@@ -9,9 +9,10 @@ from tickertone.operators import correlation, series, signals
 from tickertone.operators.forest import spanning_forest
 from tickertone.operators.series import RETURN_SERIES, SENTIMENT_SERIES
 from tickertone.session import materialize, output_folder, run_together
-from tickertone.sources.schemas import DAILY_RETURNS
+from tickertone.sources.left_out import reports_left_out
+from tickertone.sources.schemas import DAILY_RETURNS, DAILY_SENTIMENT
 from tickertone.sources.sinks import write_partitioned, write_report
-from tickertone.sources.tables import read_daily_sentiment, read_table
+from tickertone.sources.tables import Folders, datasets_in, read_daily_sentiment, read_returns_and_sentiment, read_table
 
 STUDY_FEED = ["study", "feed"]
 
@@ -30,15 +31,16 @@ def _sentiment_days(spark: SparkSession, folder: str, calendar: Calendar) -> Dat
 
 
 def _sentiment_and_returns(
-    spark: SparkSession, input_dir: str, sentiment_dir: str | None, calendar: Calendar
+    spark: SparkSession, input_dir: str, sentiment_dir: Folders, study: str | None, calendar: Calendar
 ) -> tuple[DataFrame, DataFrame]:
-    returns = read_table(spark, input_dir, DAILY_RETURNS)
+    returns, sentiment = read_returns_and_sentiment(spark, input_dir, sentiment_dir, study)
     return (
-        _sentiment_days(spark, sentiment_dir or input_dir, calendar),
+        series.daily_means(sentiment, SENTIMENT_SERIES, "sentiment", calendar),
         series.daily_means(returns, RETURN_SERIES, "daily_return", calendar),
     )
 
 
+@reports_left_out
 def correlate_sentiment(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, calendar: Calendar = CALENDAR
 ) -> DataFrame:
@@ -50,10 +52,13 @@ def correlate_sentiment(
     totals = materialize(_sentiment_totals(spark, input_dir))
     out = output_folder(spark, output_dir)
 
+    def groups() -> DataFrame:
+        return datasets_in(spark, input_dir, DAILY_SENTIMENT, [*STUDY_FEED, "kind"]).where("kind = 'daily'")
+
     def rank_and_write() -> DataFrame:
         ranked = correlation.ranked_by_strength(_sentiment_pairs(totals, calendar), STUDY_FEED)
         export = ranked.toDF(*STUDY_FEED, "A", "B", "Correlation", "place")
-        write_partitioned(export, f"{out}/correlations", STUDY_FEED, order=["place"], hidden=["place"])
+        write_partitioned(export, f"{out}/correlations", STUDY_FEED, replaces=groups, order=["place"], hidden=["place"])
         return ranked
 
     def report() -> None:
@@ -64,6 +69,7 @@ def correlate_sentiment(
     return run_together(spark, rank_and_write, report)[0]
 
 
+@reports_left_out
 def correlation_link_counts(
     spark: SparkSession,
     input_dir: str,
@@ -117,25 +123,27 @@ def sentiment_return_lead_lag(
     spark: SparkSession,
     input_dir: str,
     *,
-    sentiment_dir: str | None = None,
+    sentiment_dir: Folders = None,
+    study: str | None = None,
     max_lag: int = 14,
     calendar: Calendar = CALENDAR,
 ) -> DataFrame:
     """Find out whether sentiment leads or follows returns. At a positive lag, sentiment comes first."""
-    return signals.lead_lag(*_sentiment_and_returns(spark, input_dir, sentiment_dir, calendar), max_lag)
+    return signals.lead_lag(*_sentiment_and_returns(spark, input_dir, sentiment_dir, study, calendar), max_lag)
 
 
 def rolling_sentiment_return_correlation(
     spark: SparkSession,
     input_dir: str,
     *,
-    sentiment_dir: str | None = None,
+    sentiment_dir: Folders = None,
+    study: str | None = None,
     days: int = 90,
     min_days: int = 10,
     calendar: Calendar = CALENDAR,
 ) -> DataFrame:
     """Track how the correlation between a market's sentiment and its returns changes over time."""
-    sentiment, returns = _sentiment_and_returns(spark, input_dir, sentiment_dir, calendar)
+    sentiment, returns = _sentiment_and_returns(spark, input_dir, sentiment_dir, study, calendar)
     return signals.rolling_correlation(sentiment, returns, days, min_days)
 
 
@@ -143,10 +151,11 @@ def sentiment_return_regression(
     spark: SparkSession,
     input_dir: str,
     *,
-    sentiment_dir: str | None = None,
+    sentiment_dir: Folders = None,
+    study: str | None = None,
     min_days: int = 30,
     calendar: Calendar = CALENDAR,
 ) -> DataFrame:
     """Estimate what yesterday's sentiment adds to today's return beyond the move of the other markets."""
-    sentiment, returns = _sentiment_and_returns(spark, input_dir, sentiment_dir, calendar)
+    sentiment, returns = _sentiment_and_returns(spark, input_dir, sentiment_dir, study, calendar)
     return signals.regress_on_sentiment(sentiment, returns, min_days)

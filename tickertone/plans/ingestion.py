@@ -19,6 +19,7 @@ from tickertone.operators.responses import (
 )
 from tickertone.session import materialize, output_folder, run_together
 from tickertone.sources.batches import AppendTable
+from tickertone.sources.left_out import reports_left_out
 from tickertone.sources.schemas import ARTICLES, SEARCH_RESPONSES
 from tickertone.sources.sinks import read_partitioned, write_partitioned, write_table
 from tickertone.sources.tables import read_table
@@ -37,6 +38,7 @@ def as_article_export(articles: DataFrame) -> DataFrame:
     return articles.withColumnsRenamed(dict(ARTICLES.headers)).withColumn("feed", F.lit("gdelt"))
 
 
+@reports_left_out
 def ingest_articles(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append the articles of new search responses to per-topic CSV files, repairing broken JSON.
 
@@ -71,6 +73,7 @@ def response_parse_status(spark: SparkSession, input_dir: str) -> DataFrame:
     return parsed_responses(spark, input_dir).select("response_id", "status", "n_articles")
 
 
+@reports_left_out
 def ingest_resume_plan(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write `open_requests`: those that only ever failed, and halves of full ones that were never sent."""
     requests = open_requests(parsed_responses(spark, input_dir))
@@ -91,6 +94,7 @@ def ingest_backfill_plan(
     return backfill_requests(ingest_coverage_gaps(spark, input_dir, start=start, end=end))
 
 
+@reports_left_out
 def merge_article_batches(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the articles of search responses to the table `archive`, without doubling a row.
 

@@ -11,6 +11,7 @@ from tickertone.operators.centrality import page_rank
 from tickertone.operators.links import HAS_BOTH_ENDS, MAJOR_MARKETS
 from tickertone.operators.reach import hops_from
 from tickertone.session import output_folder, run_together
+from tickertone.sources.left_out import reports_left_out
 from tickertone.sources.schemas import MARKET_LINKS
 from tickertone.sources.sinks import read_partitioned, write_csv
 from tickertone.sources.tables import read_table
@@ -21,6 +22,7 @@ def link_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     return links.degree_ranking(read_table(spark, input_dir, MARKET_LINKS))
 
 
+@reports_left_out
 def network_export(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, majors: Sequence[str] = MAJOR_MARKETS
 ) -> DataFrame:

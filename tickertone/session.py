@@ -27,6 +27,9 @@ SESSION_SETTINGS = {
 # For `file:` paths only: write no hidden checksum file beside each data file, which takes as long to create.
 LOCAL_FILE_OPTIONS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
+# Opening a file costs more than filling it with few rows, so small outputs must not shrink to one task.
+MANY_FILES_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for these jobs. Without `master`, the one given to spark-submit applies."""
@@ -121,8 +124,11 @@ def materialize_and_measure(
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run independent Spark actions side by side, so that the tail of one does not idle the cluster."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    """Run independent Spark actions side by side, so that the tail of one does not idle the cluster.
+
+    The threads share the session's settings, so those that writers need are made here, once for all of them.
+    """
+    with default_settings(spark, MANY_FILES_SETTINGS), ThreadPoolExecutor(len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 

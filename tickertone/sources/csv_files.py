@@ -22,7 +22,6 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss",
 }
-MAX_COLUMNS = 1000
 
 _UNQUOTED_COMMA = ',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
 
@@ -39,6 +38,12 @@ def partition_value(key: str) -> Column:
     return F.when(F.col("path").rlike(pattern), folders.original_name(value))
 
 
+def list_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
+    """The `path` and `file_name` of the files under a folder. None of them is opened."""
+    files = spark.read.format("binaryFile").options(recursiveFileLookup="true", pathGlobFilter=pattern).load(path)
+    return files.select("path", F.substring_index("path", "/", -1).alias("file_name"))
+
+
 def _unescape(text: Column | str) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
@@ -82,13 +87,10 @@ class CsvFiles:
         )
         return join_lookup(cells, self.files, ["url"])
 
-    def header_names(self) -> list[str]:
-        """The names in any of the headers, in the order in which they first occur."""
+    def header_names(self, limit: int) -> list[str]:
+        """The first `limit` names in any of the headers, in the order in which they occur."""
         names = self.files.selectExpr("posexplode(header)").groupBy("col").agg(F.min("pos").alias("first"))
-        found = names.orderBy("first", "col").take(MAX_COLUMNS + 1)
-        if len(found) > MAX_COLUMNS:
-            raise ValueError(f"the files in {self._path} have over {MAX_COLUMNS} different columns")
-        return [row.col for row in found]
+        return [row.col for row in names.orderBy("first", "col").take(limit)]
 
     def _reader(self) -> DataFrameReader:
         return self._spark.read.options(recursiveFileLookup="true", pathGlobFilter="*.csv")
@@ -100,7 +102,7 @@ def quiet_header_warnings(spark: SparkSession) -> None:
     logging.setLevel("org.apache.spark.sql.catalyst.csv.CSVHeaderChecker", "ERROR")
 
 
-def cell(name: str) -> Column:
+def cell(name: Column | str) -> Column:
     """The value under the header `name` in a record; null if its file has no such column."""
     return F.get("cells", F.array_position("header", name).cast("int") - 1)
 

@@ -77,6 +77,12 @@ MICRO_POSTS = Table(
     headers={"post_id": "id", "tweet": "tweet", "posted": "date", "link": "link", "likes": "likes"},
     essential=("tweet", "posted", "link"),
 )
+PREPARED_NEWS = Table(
+    "prepared_news",
+    "file_name string, title string, news_date string, link string",
+    headers={"title": "Title", "news_date": "Date", "link": "Link"},
+    essential=("title",),
+)
 FILTER_KEYWORDS = Table("filter_keywords", "file_name string, line_no bigint, keyword string")
 TITLE_LABELS = Table(
     "title_labels",
@@ -106,6 +112,14 @@ PRICE_QUOTES = Table(
     essential=("trade_date", "close_price"),
     keeps_other_columns=True,
 )
+CLEANED_PRICES = Table(
+    "cleaned_prices",
+    "market string, trade_date date, close_price double, open_price double, high_price double, "
+    "low_price double, quote_unit string, loaded_at timestamp",
+    headers={column: header for column, header in PRICE_QUOTES.headers.items() if column != "vol"},
+    essential=PRICE_QUOTES.essential,
+    keeps_other_columns=True,
+)
 DAILY_RETURNS = Table(
     "daily_returns",
     "study string, market string, obs_date date, daily_return double",

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickertone.session import LOCAL_FILE_OPTIONS, default_settings, shuffle_partitions
+from tickertone.session import (
+    LOCAL_FILE_OPTIONS,
+    MANY_FILES_SETTINGS,
+    default_settings,
+    materialize,
+    shuffle_partitions,
+)
 from tickertone.sources import folders
-from tickertone.sources.csv_files import CSV_OPTIONS
+from tickertone.sources.csv_files import CSV_OPTIONS, list_files, partition_value
 
 # Spark's CSV reader turns both an absent and a quoted empty value into null, unless it is told that null
 # is spelled differently. No writer ever uses this spelling.
@@ -41,6 +47,7 @@ def write_partitioned(
     file_format: str = "csv",
     mode: str = "overwrite",
     keep_other_partitions: bool = True,
+    replaces: Callable[[], DataFrame] | None = None,
     order: Sequence[str] = (),
     hidden: Sequence[str] = (),
 ) -> None:
@@ -48,8 +55,14 @@ def write_partitioned(
 
     With `order`, the files of a folder are sorted when taken by name. `rows` is then scanned twice to find
     the ranges, so it should be materialized. The `hidden` columns only serve that order and are not written.
+
+    `replaces` lists the values of `by` that the run's input holds. Where such a folder gets no rows, it is
+    overwritten with an empty file, so that no result of an earlier run passes for one of this.
     """
     spark = rows.sparkSession
+    if replaces is not None and folders.exists(spark, path):
+        emptied = replaces().select(*by).subtract(rows.select(*by))
+        _write_empty(rows.drop(*by, *hidden).limit(0), path, emptied, file_format)
     if not folders.takes_any_name(spark, path):
         rows = rows.withColumns({key: folders.ascii_name(key) for key in by})
     if order:
@@ -61,11 +74,24 @@ def write_partitioned(
     writer.option("partitionOverwriteMode", "dynamic" if keep_other_partitions else "static")
     if file_format == "csv":
         writer.options(**CSV_OPTIONS)
-    # Opening a file costs more than filling it with few rows, so small outputs must not shrink to one task.
-    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+    with default_settings(spark, MANY_FILES_SETTINGS):
         writer.save(path)
 
 
+def stored_partitions(spark: SparkSession, path: str, by: Sequence[str]) -> DataFrame:
+    """The values of `by` and the `folder` of everything that `write_partitioned` wrote, empty ones included."""
+    names = (partition_value(key).alias(key) for key in by)
+    return list_files(spark, path).select(*names, F.regexp_replace("path", "/[^/]*$", "").alias("folder")).distinct()
+
+
+def _write_empty(nothing: DataFrame, path: str, partitions: DataFrame, file_format: str) -> None:
+    """Spark replaces only partitions that it has rows for, so each of the others takes a write of its own."""
+    stale = stored_partitions(nothing.sparkSession, path, partitions.columns).join(partitions, partitions.columns)
+    writer = nothing.write.format(file_format).mode("overwrite").options(**CSV_OPTIONS, **LOCAL_FILE_OPTIONS)
+    for partition in materialize(stale).toLocalIterator():
+        writer.save(partition.folder)
+
+
 def read_partitioned(
     spark: SparkSession, path: str, schema: StructType, by: Sequence[str], file_format: str = "csv"
 ) -> DataFrame:

@@ -5,27 +5,31 @@ A table `name` is read from `folder/name.parquet` if that exists. Otherwise the
     news                {feed}_{topic}[_...].csv
     keywords            {topic}.txt
     prices              {market}[_...].csv
-    returns             {study}/{any}_{any}_{market}.csv
-    sentiment           {study}/Sentiment_{feed}_{market}[_...][_all].csv
+    prepared news       {feed}_{topic}[_...]_full.csv
+    returns             [{study}/]{any}_{any}_{market}.csv
+    sentiment           [{study}/]Sentiment_{feed}_{market}[_...][_all].csv
     search responses    *.json, one response on each line
 
 The CSV folders that the jobs write (`feed=.../topic=...`, `market=...`) are understood as well, so the
-output of one job is an input for the next.
+output of one job is an input for the next. A study is named by its path below the input folder, and files
+that lie directly in an input folder all belong to the study `default`.
 """
 
 from __future__ import annotations
 
-import logging
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertone.functions.text import file_feed, file_field
+from tickertone.functions.text import file_feed, file_field, file_topic, is_missing
 from tickertone.session import use_utc
 from tickertone.sources import folders
-from tickertone.sources.csv_files import CsvFiles, cell, file_name_of, has_columns, partition_value
+from tickertone.sources.csv_files import CsvFiles, cell, file_name_of, has_columns, list_files, partition_value
+from tickertone.sources.left_out import note_left_out
 from tickertone.sources.schemas import (
+    DAILY_RETURNS,
     DAILY_SENTIMENT,
     FEED_TABLES,
     FILTER_KEYWORDS,
@@ -36,8 +40,13 @@ from tickertone.sources.schemas import (
 
 JSON_OPTIONS = {"pathGlobFilter": "*.json", "mode": "FAILFAST"}
 RAW_NEWS_COLUMNS = ["table_name", "file_name", "title", "raw_date", "link"]
+DEFAULT_STUDY = "default"
 
-_log = logging.getLogger(__name__)
+# Of a file's further columns, this many become columns of the table. Any others travel in one JSON map.
+NAMED_COLUMNS = 200
+
+# One folder, several, or none to stand for the job's input folder.
+Folders = str | Sequence[str] | None
 
 
 def parquet_path(folder: str, table: Table) -> str:
@@ -67,6 +76,15 @@ def read_table(spark: SparkSession, folder: str, table: Table, *, on_all_cores:
     return _read_exports(spark, folder, table)
 
 
+def datasets_in(spark: SparkSession, folder: str, table: Table, columns: Sequence[str]) -> DataFrame:
+    """The values of columns that a file's name or place tells, for all of an input's files, even empty ones."""
+    if folders.exists(spark, parquet_path(folder, table)):
+        return read_table(spark, folder, table).select(*columns)
+    named = _file_columns(spark, folder, table)
+    files = CsvFiles(spark, folder).files.where(has_columns(table.essential_headers))
+    return files.select(*(named[column].alias(column) for column in columns))
+
+
 def read_keywords(spark: SparkSession, input_dir: str, keyword_dir: str | None = None) -> DataFrame:
     """The keyword lines in `keyword_dir`; without one, those of the input's own keyword table, if any."""
     if keyword_dir is None and not folders.exists(spark, parquet_path(input_dir, FILTER_KEYWORDS)):
@@ -74,9 +92,33 @@ def read_keywords(spark: SparkSession, input_dir: str, keyword_dir: str | None =
     return read_table(spark, keyword_dir or input_dir, FILTER_KEYWORDS)
 
 
-def read_daily_sentiment(spark: SparkSession, folder: str) -> DataFrame:
-    """The delivered daily averages, without the per-title files that lie beside them."""
-    return read_table(spark, folder, DAILY_SENTIMENT).where("kind = 'daily'").drop("kind")
+def read_daily_sentiment(spark: SparkSession, source: str | Sequence[str], study: str | None = None) -> DataFrame:
+    """The daily averages in one or several folders, without the per-title files that lie beside them."""
+    parts = (read_table(spark, folder, DAILY_SENTIMENT) for folder in ([source] if isinstance(source, str) else source))
+    return _in_study(reduce(DataFrame.union, parts).where("kind = 'daily'").drop("kind"), study)
+
+
+def read_returns(spark: SparkSession, folder: str, study: str | None = None) -> DataFrame:
+    """The daily returns in a folder."""
+    return _in_study(read_table(spark, folder, DAILY_RETURNS), study)
+
+
+def read_returns_and_sentiment(
+    spark: SparkSession, input_dir: str, sentiment_dir: Folders = None, study: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Both kinds of series, for a job that matches them by study. Sentiment that finds no returns is noted."""
+    returns = read_returns(spark, input_dir, study)
+    sentiment = read_daily_sentiment(spark, sentiment_dir or input_dir, study)
+    series = sentiment.groupBy("study", "feed", "market").count()
+    unmatched = series.join(returns.select("study").distinct(), "study", "left_anti")
+    problem = "concat('no returns in its study ', study)"
+    note_left_out(unmatched.selectExpr("concat('sentiment ', feed, ' ', market)", problem, "count"))
+    return returns, sentiment
+
+
+def _in_study(rows: DataFrame, study: str | None) -> DataFrame:
+    """With a `study`, all series belong to that one, wherever they lie."""
+    return rows if study is None else rows.withColumn("study", F.lit(study))
 
 
 def read_raw_news(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,10 +127,30 @@ def read_raw_news(spark: SparkSession, folder: str) -> DataFrame:
     `table_name` is the table whose layout the file has. It is null for a CSV file that is not laid out as
     the feed in its name demands.
     """
-    present = [table for table in FEED_TABLES.values() if folders.exists(spark, parquet_path(folder, table))]
+    present = _news_tables(spark, folder)
     if not present:
         return _read_news_exports(spark, folder)
-    return reduce(DataFrame.union, (as_raw_news(read_table(spark, folder, table), table) for table in present))
+    exports = list_files(spark, folder, "*.csv")
+    if exports.inputFiles():
+        note_left_out(exports.selectExpr("path", "'not read as news, since the folder has Parquet tables'", "NULL"))
+    return reduce(DataFrame.union, (as_raw_news(read_table(spark, folder, table), table) for table in present.values()))
+
+
+def news_datasets(spark: SparkSession, folder: str) -> DataFrame:
+    """The (feed, topic) of every raw news file that has the layout of its feed, even of an empty one."""
+    if present := _news_tables(spark, folder):
+        parts = (read_table(spark, folder, table).where(file_feed() == feed) for feed, table in present.items())
+        return reduce(DataFrame.union, (part.select(file_feed(), file_topic()) for part in parts))
+    files = CsvFiles(spark, folder).files.withColumn("file_name", _news_file_name())
+    return files.where(reduce(Column.__or__, map(_has_layout, FEED_TABLES))).select(file_feed(), file_topic())
+
+
+def _news_tables(spark: SparkSession, folder: str) -> dict[str, Table]:
+    return {feed: table for feed, table in FEED_TABLES.items() if folders.exists(spark, parquet_path(folder, table))}
+
+
+def _has_layout(feed: str) -> Column:
+    return (file_feed() == feed) & has_columns(FEED_TABLES[feed].essential_headers)
 
 
 def as_raw_news(rows: DataFrame, table: Table) -> DataFrame:
@@ -101,10 +163,7 @@ def _read_news_exports(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     folders.require(spark, folder)
     layouts = [
-        F.when(
-            (file_feed() == feed) & has_columns(table.essential_headers),
-            F.array(F.lit(table.name), *map(cell, table.essential_headers)),
-        )
+        F.when(_has_layout(feed), F.array(F.lit(table.name), *map(cell, table.essential_headers)))
         for feed, table in FEED_TABLES.items()
     ]
     return (
@@ -126,26 +185,45 @@ def _read_keyword_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def _read_exports(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     exports, fits = CsvFiles(spark, folder), has_columns(table.essential_headers)
-    n_fitting, n_other, example = exports.files.select(
-        F.count_if(fits), F.count_if(~fits), F.min(F.when(~fits, F.col("file_name")))
-    ).first()
+    n_fitting, n_other = exports.files.select(F.count_if(fits), F.count_if(~fits)).first()
     if not n_fitting:
         raise ValueError(f"no CSV file in {folder} has the columns {table.essential_headers}")
     if n_other:
-        _log.warning("%d files in %s, such as %s, hold no %s and are left out", n_other, folder, example, table.name)
+        note_left_out(exports.files.where(~fits).selectExpr("path", f"'lacks a column of {table.name}'", "NULL"))
 
     records = exports.records().where(fits)
     for feed, feed_table in FEED_TABLES.items():
         if table is feed_table:
             records = records.withColumn("file_name", _news_file_name()).where(file_feed() == feed)
-    values = _file_columns(table) | {
+    _note_unreadable_cells(records, table)
+    values = _file_columns(spark, folder, table) | {
         column: _typed(cell(header), table.types[column]) for column, header in table.headers.items()
     }
     columns = [values[column].alias(column) for column in table.types]
-    if table.keeps_other_columns:
-        known = {name.lower() for name in (*table.headers.values(), *table.types)}
-        columns += [cell(name).alias(name) for name in exports.header_names() if name and name.lower() not in known]
-    return records.select(*columns)
+    return records.select(*columns, *(_other_columns(exports, table) if table.keeps_other_columns else ()))
+
+
+def _other_columns(exports: CsvFiles, table: Table) -> list[Column]:
+    known = {"", *(name.lower() for name in (*table.headers.values(), *table.types))}
+    found = exports.header_names(NAMED_COLUMNS + 1)
+    named = [name for name in found[:NAMED_COLUMNS] if name.lower() not in known]
+    columns = [cell(name).alias(name) for name in named]
+    if len(found) > NAMED_COLUMNS:
+        rest = F.array_except("header", F.lit([*table.headers.values(), *named]))
+        columns.append(F.to_json(F.map_from_arrays(rest, F.transform(rest, cell))).alias("other_columns"))
+    return columns
+
+
+def _note_unreadable_cells(records: DataFrame, table: Table) -> None:
+    """Count, for each file and typed column, the cells that hold something and still become null."""
+    typed = {header: table.types[column] for column, header in table.headers.items() if table.types[column] != "string"}
+    problems = [
+        F.when(~is_missing(cell(header)) & _typed(cell(header), kind).isNull(), f"unreadable {header}")
+        for header, kind in typed.items()
+    ]
+    if problems:
+        found = records.select("path", F.explode(F.array_compact(F.array(*problems))).alias("problem"))
+        note_left_out(found.groupBy("path", "problem").count())
 
 
 def _typed(text: Column, data_type: str) -> Column:
@@ -162,13 +240,21 @@ def _news_file_name() -> Column:
     return F.coalesce(from_folders, "file_name")
 
 
-def _file_columns(table: Table) -> dict[str, Column]:
+def _study_of_file(spark: SparkSession, folder: str) -> Column:
+    """The folders between the input folder and the file, apart from those that hold the value of a column."""
+    root = folders.qualified(spark, folder).split(":", 1)[1].strip("/")
+    below_root = F.substr(F.regexp_replace("path", "^[^:]*:/+", ""), F.lit(len(root) + 1))
+    between = F.regexp_replace(below_root, r"/[^/]*=[^/]*|/[^/]*\z", "")
+    return F.coalesce(F.nullif(F.substr(between, F.lit(2)), F.lit("")), F.lit(DEFAULT_STUDY))
+
+
+def _file_columns(spark: SparkSession, folder: str, table: Table) -> dict[str, Column]:
     """The columns that an exported file does not hold, because its name, place or age tells them."""
     market = file_field(1 if table is PRICE_QUOTES else 3)
     per_title = F.col("file_name").contains("_all") | has_columns(["Title"])
     return {
         "file_name": F.col("file_name"),
-        "study": F.regexp_extract("path", r"/([^/=]+)(/[^/]*=[^/]*)*/[^/]*$", 1),
+        "study": _study_of_file(spark, folder),
         "feed": F.coalesce(partition_value("feed"), F.lower(file_field(2))),
         "market": F.coalesce(partition_value("market"), partition_value("topic"), market),
         "kind": F.when(per_title, "all").otherwise("daily"),
