@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import re
-from datetime import date, timedelta
+from datetime import timedelta
 
 import pytest
 
-from tests.support import add_rows, data_dir, executed_plan
+from tests.support import data_dir, executed_plan
 from tickertone.functions.times import CALENDAR
-from tickertone.operators import features, intervals
+from tickertone.operators import features, intervals, keywords, models
+from tickertone.operators.features import FRAME
 from tickertone.operators.intervals import TimeRange
 from tickertone.operators.lexicon import Lexicon
 from tickertone.operators.news import dated_articles, first_days
 from tickertone.plans import archive, correlation, estimates, forecast, ingestion
-from tickertone.sources.schemas import ARTICLES, DAILY_RETURNS, WORD_WEIGHTS
-from tickertone.sources.tables import read_table
+from tickertone.session import materialize
+from tickertone.sources.schemas import ARTICLES, FILTER_KEYWORDS, WORD_WEIGHTS
+from tickertone.sources.tables import read_returns_and_sentiment, read_table
 
 
 def steps(rows) -> list[str]:
@@ -61,8 +63,22 @@ def test_a_filter_on_the_parse_status_does_not_repeat_the_repair(spark):
     assert steps(statuses.where("status != 'clean'")).count("ArrowEvalPython") == 1
 
 
-def test_a_study_too_wide_for_a_feature_row_is_refused(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(features, "MAX_SERIES_PER_STUDY", 2)
-    folder = add_rows(tmp_path, DAILY_RETURNS, [("wide", market, date(2020, 1, 1), 0.1) for market in "abc"])
-    with pytest.raises(ValueError, match="study wide"):
-        forecast.forecast_returns(spark, folder)
+def test_training_shuffles_no_feature_rows(spark):
+    returns, sentiment = read_returns_and_sentiment(spark, data_dir("sf0.001"))
+    targets = materialize(features.packed_targets(returns, FRAME))
+    packed = materialize(features.packed_series(returns, sentiment, FRAME))
+    assert targets.count() == returns.where("market != 'Electricity'").select("study", "market").distinct().count()
+    plan = executed_plan(models.train_models(targets, packed, FRAME, forecast.BOOSTING))
+    shuffled = " ".join(re.findall(r"\) Exchange\nInput.*", plan))
+    assert "values#" in shuffled and "obs_date" not in shuffled and "features" not in shuffled
+
+
+def test_quantiles_shuffle_only_their_sketches(spark):
+    assert steps(estimates.approx_sentiment_quantiles(spark, data_dir("sf0.001"))).count("Exchange") == 1
+
+
+def test_plain_keywords_stay_in_the_jvm_and_follow_each_other(spark):
+    titles = spark.createDataFrame([("T", "Gold")], "topic string, title string")
+    for line, needs_python in ((r"\bgold(en)?\b|oils?", False), ("(go)+ld", True)):
+        plan = steps(keywords.mark_matches(titles, spark.createDataFrame([("T.txt", 1, line)], FILTER_KEYWORDS.schema)))
+        assert "Sort" in plan and ("ArrowEvalPython" in plan) == needs_python
