@@ -10,15 +10,15 @@ from pathlib import Path
 import pytest
 
 from tests.odd_tables import body
-from tests.support import add_rows, assert_same_rows, csv_records, data_dir
+from tests.support import add_rows, assert_same_rows, csv_records, data_dir, write_files
 from tickertone import cli
 from tickertone.functions.text import MISSING_TOKENS
 from tickertone.jobs import JOBS
 from tickertone.plans import correlation, forecast, ingestion, network, news, prices, sentiment
-from tickertone.sources import folders
-from tickertone.sources.schemas import DAILY_RETURNS, DAILY_SENTIMENT, MICRO_POSTS
+from tickertone.sources import folders, tables
+from tickertone.sources.schemas import ARTICLES, DAILY_RETURNS, DAILY_SENTIMENT, FILTER_KEYWORDS, MICRO_POSTS
 from tickertone.sources.tables import read_table
-from tickertone.streaming.news import stream_ingest_articles
+from tickertone.streaming.news import stream_ingest_articles, stream_news_filter
 
 NEWS_FILES = {
     "GDELT_Crude Oil_2019-03-01_2023-03-01.csv": (
@@ -36,13 +36,6 @@ NEWS_FILES = {
 }
 
 
-def write_files(folder: Path, files: dict[str, str]) -> str:
-    for name, text in files.items():
-        (folder / name).parent.mkdir(parents=True, exist_ok=True)
-        (folder / name).write_bytes(text.encode())
-    return str(folder)
-
-
 def command(spark, *arguments) -> None:
     cli.run(spark, cli.build_parser().parse_args([str(argument) for argument in arguments]))
 
@@ -105,6 +98,17 @@ def test_keyword_lines_do_not_disturb_each_other(spark, tmp_path):
     assert_same_rows(kept, [(title,) for title, matches in titles.items() if matches])
 
 
+def test_lines_that_java_cannot_take_are_matched_as_python_would(spark, tmp_path):
+    cases = {r"(\w|\s)+gold": "ab " * 2000 + "GOLD", "(?P<m>gold)": "Gold", "golds{,1}": "golds", "[a&&b]": "&"}
+    titles = [(f"T{number}", text) for number, title in enumerate(cases.values()) for text in (title, "tin")]
+    add_rows(tmp_path, FILTER_KEYWORDS, [(f"T{number}.txt", 1, line) for number, line in enumerate(cases)])
+    add_rows(tmp_path, ARTICLES, [{"file_name": f"gdelt_{topic}.csv", "title": title} for topic, title in titles])
+    folder = add_rows(tmp_path, MICRO_POSTS, [(1, f"twitter_{topic}.csv", title) for topic, title in titles])
+    assert_same_rows(news.news_prepare(spark, folder).select("topic", "title"), titles[::2] * 2)
+    assert_same_rows(stream_news_filter(spark, folder).select("topic", "title"), titles[::2])
+    assert_same_rows(news.keyword_hit_counts(spark, folder).select("keyword", "n_only"), [(line, 1) for line in cases])
+
+
 def test_any_text_survives_csv(spark, tmp_path):
     draw = random.Random(1)
     pieces = [*'",\\\n\r\t #a\'é😀\0\x1a\x85\u2028\ufeff', "\r\n", '""', '\\"', "NA"]
@@ -146,7 +150,76 @@ def test_price_files_become_returns_that_the_forecast_reads(spark, tmp_path):
 
     prices.returns_from_prices(spark, folder, str(out))
     frame = forecast.returns_lagged_frame(spark, str(out / "returns"))
-    assert_same_rows(frame.where("obs_date = '2021-03-16'"), [("returns", "S&P500", date(2021, 3, 16), 0.1)])
+    assert_same_rows(frame.where("obs_date = '2021-03-16'"), [("default", "S&P500", date(2021, 3, 16), 0.1)])
+
+
+def test_cleaned_prices_give_the_same_returns(spark, tmp_path):
+    download = 'Date,Price\n3/1/2021,"20,000,000"\n3/2/2021,0.0001\nnever,1\n'
+    folder, out = write_files(tmp_path / "in", {"Gold.csv": download}), tmp_path / "out"
+    prices.prices_prepare(spark, folder, str(out))
+    expected = prices.returns_from_prices(spark, folder)
+    assert expected.count() == 2
+    for cleaned in (out, out / "prices"):
+        assert_same_rows(prices.returns_from_prices(spark, str(cleaned)), expected)
+
+
+def test_price_files_may_have_any_number_of_further_columns(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "NAMED_COLUMNS", 3)
+    folder = write_files(tmp_path, {f"M{n}.csv": f"Date,Price,Note {n}\n3/1/2021,1,text {n}\n" for n in range(3)})
+    assert_same_rows(
+        prices.prices_prepare(spark, folder).select("market", "Note 0", "other_columns"),
+        [("M0", "text 0", "{}"), ("M1", None, '{"Note 1":"text 1"}'), ("M2", None, '{"Note 2":"text 2"}')],
+    )
+
+
+def test_prepared_pairs_reach_the_models_through_daily_sentiment(spark, tmp_path):
+    days, out = range(1, 9), tmp_path / "out"
+    moods = "".join(f"Gold {'rises' if day % 2 else 'falls'} {day},2021-03-0{day},link\n" for day in days)
+    files = {
+        "news/GDELT_Gold_2021_full.csv": f"Title,Date,Link\n{moods}NA,2021-03-09,link\n",
+        "news/GDELT_Gold_2021_titles.csv": "Title\nGold rises 1\n",
+        "news/reddit_Gold_full.csv": "Title,Date,Link\nGold rises,2021-03-01,link\n",
+        "news/twitter_Gold.csv": "date,tweet,link\n2021-03-02,not prepared,w\n",
+        "weights/words.csv": "word,weight\nrises,1\n",
+        "prices/Gold.csv": "Date,Price\n" + "".join(f"3/{day}/2021,{100 + day % 2}\n" for day in days),
+    }
+    folder = write_files(tmp_path / "in", files)
+    daily = sentiment.news_sentiment_by_day(spark, f"{folder}/news", str(out), classifier=f"{folder}/weights")
+    assert daily.count() == 9
+    assert {Path(record["input"]).name for record in csv_records(out / "reports" / "left_out")} == {"twitter_Gold.csv"}
+    prices.returns_from_prices(spark, f"{folder}/prices", str(out))
+
+    options = "-o", out, "--sentiment-dir", out / "by_day"
+    command(spark, "forecast_returns_with_sentiment", "-i", out / "returns", *options, "--n-trees", 2)
+    assert spark.read.parquet(str(out / "models_sentiment")).first().feature_names[-2:] == ["gdelt Gold", "reddit Gold"]
+    lags = correlation.sentiment_return_lead_lag(spark, str(out / "returns"), sentiment_dir=str(out / "by_day"))
+    assert_same_rows(lags.where("feed = 'gdelt' AND lag_days = 0").select("n_days", "correlation"), [(7, 1.0)])
+
+
+def test_one_sentiment_folder_for_each_feed_and_a_report_of_what_is_left_out(spark, tmp_path):
+    tones, out = "Date,Sentiment\n2021-03-01,0.25\n", tmp_path / "out"
+    files = {
+        "daily_returns_Gold.csv": "Date,Daily Return\n2021-03-01,0.5\n2021-03-02,5%\n2021-03-03,NA\n2021-03-04,up\n",
+        "GDELT/Sentiment/Sentiment_GDELT_Gold.csv": tones,
+        "Reddit/Sentiment/Sentiment_Reddit_Gold.csv": tones,
+        "Reddit/Sentiment/metals/Sentiment_Reddit_Tin.csv": tones,
+        "Reddit/Sentiment/notes.csv": "Remark\nnone\n",
+    }
+    data = write_files(tmp_path / "My Data", files)
+    options = "-i", data, "-o", out, "--sentiment-dir", f"{data}/GDELT/Sentiment", f"{data}/Reddit/Sentiment/"
+    command(spark, "forecast_returns_with_sentiment", *options, "--n-trees", 2)
+    assert spark.read.parquet(str(out / "models_sentiment")).first().feature_names[-2:] == ["gdelt Gold", "reddit Gold"]
+    report = csv_records(out / "reports" / "left_out")
+    assert {(Path(record["input"]).name, record["problem"], record["n_values"]) for record in report} >= {
+        ("sentiment reddit Tin", "no returns in its study metals", "1"),
+        ("notes.csv", "lacks a column of daily_sentiment", ""),
+        ("daily_returns_Gold.csv", "unreadable Daily Return", "2"),
+    }
+
+    command(spark, "market_day_panel", *options, "--study", "all")
+    panel = spark.read.parquet(str(out / "market_day_panel")).select("study", "market")
+    assert_same_rows(panel, [("all", "Gold"), ("all", "Tin")])
+    assert len(csv_records(out / "reports" / "left_out")) == len(report) - 1
 
 
 def test_series_files_are_named_by_folder_and_file(spark, tmp_path):
@@ -188,10 +261,10 @@ def test_a_link_file_is_exported_for_a_viewer(spark, tmp_path):
 
 
 def test_each_stage_reads_the_output_of_the_one_before(spark, tmp_path):
-    tables = data_dir("sf0.01")
-    ingested = ingestion.ingest_articles(spark, tables, str(tmp_path / "ingested"))
+    sample = data_dir("sf0.01")
+    ingested = ingestion.ingest_articles(spark, sample, str(tmp_path / "ingested"))
     command(spark, "news_prepare", "-i", tmp_path / "ingested/articles", "-o", tmp_path / "prepared")
-    command(spark, "news_sentiment_by_day", "-i", tmp_path / "prepared", "-o", tmp_path, "--classifier", tables)
+    command(spark, "news_sentiment_by_day", "-i", tmp_path / "prepared", "-o", tmp_path, "--classifier", sample)
     command(spark, "correlation_link_counts", "-i", tmp_path / "by_day", "-o", tmp_path, "--threshold", "0")
     command(spark, "link_counts", "-i", tmp_path / "links", "-o", tmp_path)
 

@@ -9,6 +9,7 @@ from fractions import Fraction
 import pytest
 
 from tests.support import add_rows, assert_same_rows, csv_records
+from tickertone import cli
 from tickertone.operators import intervals
 from tickertone.operators.intervals import TimeRange
 from tickertone.plans import harvest
@@ -55,6 +56,20 @@ def test_each_step_stands_for_its_whole_day_once(spark, tmp_path, hours):
     assert_same_rows(collected.select("seen_at"), [(time,) for time in times if time.date() in days])
 
 
+@pytest.mark.parametrize(("step", "is_taken"), [("B", lambda day: day.weekday() < 5), ("MS", lambda day: day.day == 1)])
+def test_calendar_steps(spark, tmp_path, step, is_taken):
+    times = [START + timedelta(days=number) for number in range(40)]
+    collected = harvest.harvest_daily(spark, write_articles(tmp_path, times), step=cli.duration_or_calendar_step(step))
+    assert_same_rows(collected.select("seen_at"), [(time,) for time in times if is_taken(time)])
+
+
+def test_an_export_can_hold_all_eight_columns(spark, tmp_path):
+    article = ("gdelt_Gold.csv", None, "mobile", "Gold rises", str(START), "image", "site", "English", "Peru")
+    folder = add_rows(tmp_path / "in", ARTICLES, [article, (*article[:-1], "Togo")])
+    harvest.harvest_adaptive(spark, folder, str(tmp_path / "out"), all_columns=True)
+    assert csv_records(tmp_path / "out" / "articles") == [dict(zip(ARTICLES.headers.values(), ("", *article[2:])))]
+
+
 def test_harvests_are_appended_by_topic(spark, tmp_path):
     folder, out = write_articles(tmp_path / "in", [START, START + timedelta(days=9)]), tmp_path / "out"
     harvest.harvest_adaptive(spark, folder, str(out), end=date(2021, 3, 5))

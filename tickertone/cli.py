@@ -18,6 +18,7 @@ from pyspark.sql import SparkSession
 from tickertone.jobs import JOBS
 from tickertone.session import build_session
 from tickertone.sources.csv_files import quiet_header_warnings
+from tickertone.sources.left_out import reporting_left_out
 from tickertone.sources.sinks import write_table
 
 _POSITIONAL = ("spark", "input_dir", "output_dir")
@@ -33,7 +34,19 @@ def duration(text: str) -> timedelta:
     return pd.Timedelta(text).to_pytimedelta()
 
 
-_READERS = {int: int, float: float, date: date_or_timestamp, timedelta: duration}
+def duration_or_calendar_step(text: str) -> timedelta | str:
+    """Read a length of time, or check and keep the name of a calendar step like `B` or `MS`."""
+    step = pd.tseries.frequencies.to_offset(text)
+    return pd.Timedelta(step).to_pytimedelta() if isinstance(step, pd.offsets.Tick) else text
+
+
+_READERS = {
+    int: int,
+    float: float,
+    date: date_or_timestamp,
+    timedelta: duration,
+    timedelta | str: duration_or_calendar_step,
+}
 
 
 def _options(target: Callable) -> list[tuple[str, Any, Any]]:
@@ -53,12 +66,13 @@ def _add_options(parser: argparse.ArgumentParser, target: Callable) -> None:
         elif default is inspect.Parameter.empty:
             parser.add_argument(flag, required=True)
         else:
+            choices = kind, *get_args(kind)
             parser.add_argument(
                 flag,
-                type=next((_READERS[choice] for choice in (kind, *get_args(kind)) if choice in _READERS), str),
-                nargs="+" if get_origin(kind) is Sequence else None,
+                type=next((_READERS[choice] for choice in choices if choice in _READERS), str),
+                nargs="+" if Sequence in map(get_origin, choices) else None,
                 default=default,
-                help=None if default is None else "default: %(default)s",
+                help=None if default in (None, ()) else "default: %(default)s",
             )
 
 
@@ -89,7 +103,8 @@ def run(spark: SparkSession, parsed: argparse.Namespace) -> None:
     if "output_dir" in inspect.signature(job).parameters:
         job(spark, parsed.input, parsed.output, **options)
     else:
-        write_table(job(spark, parsed.input, **options), f"{parsed.output}/{job.__name__}")
+        with reporting_left_out(spark, parsed.output):
+            write_table(job(spark, parsed.input, **options), f"{parsed.output}/{job.__name__}")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -5,13 +5,15 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertone.functions.times import SECONDS_PER_DAY, epoch_seconds
 from tickertone.operators.news import dated_articles
-from tickertone.operators.skew import join_lookup, spread
+from tickertone.operators.skew import join_lookup
 from tickertone.session import materialize
+from tickertone.sources.schemas import ARTICLES
 
 # The service returns at most this many articles for a request, and takes no range under this many seconds.
 REQUEST_LIMIT = 250
@@ -67,17 +69,35 @@ def _earliest(hits: DataFrame, interval: str, limit: int) -> DataFrame:
     return hits.withColumn("place", F.row_number().over(order)).where(f"place <= {limit}")
 
 
-def harvest_by_day(hits: DataFrame, span: TimeRange, step: timedelta, limit: int = REQUEST_LIMIT) -> DataFrame:
-    """The first `limit` hits of every day on which one of the steps from `span.start` falls."""
+def with_all_columns(harvest: DataFrame, articles: DataFrame, language: str, span: TimeRange) -> DataFrame:
+    """The `search_hits` in `harvest` with their articles' other columns; of differing copies, the least."""
+    others = [column for column in ARTICLES.headers if column not in HIT]
+    copies = articles_within(articles.where(F.col("lang") == language), span).groupBy(F.struct(*HIT).alias("hit"))
+    described = copies.agg(F.min(F.struct(*others)).alias("others"))
+    joined = harvest.select(F.struct(*HIT).alias("hit")).join(described, "hit")
+    return joined.select("hit.*", "others.*").select("topic", *ARTICLES.headers)
+
+
+def harvest_by_day(hits: DataFrame, span: TimeRange, step: timedelta | str, limit: int = REQUEST_LIMIT) -> DataFrame:
+    """The first `limit` hits of every day on which one of the steps from `span.start` falls.
+
+    A step is a fixed length, or a calendar frequency as pandas names it: 'B' for business days, 'MS' for the
+    first of each month.
+    """
+    stepped_on = hits.withColumn("news_date", F.to_date("seen_at")).where(_is_stepped_on(span, step))
+    return _earliest(stepped_on, "news_date", limit).select("topic", "news_date", "place", *HIT[1:])
+
+
+def _is_stepped_on(span: TimeRange, step: timedelta | str) -> Column:
+    if isinstance(step, str):
+        steps = pd.date_range(*pd.to_datetime([span.start, span.end], unit="s"), freq=step)
+        return F.col("news_date").isin(sorted(set(steps.date)))
     seconds = int(step.total_seconds())
     if seconds < 1:
         raise ValueError(f"the step must last at least a second, not {step}")
     midnight = f"bigint(unix_date(news_date)) * {SECONDS_PER_DAY}"
     next_step = f"greatest({midnight} + pmod({span.start} - {midnight}, {seconds}), {span.start})"
-    stepped_on = hits.withColumn("news_date", F.to_date("seen_at")).where(
-        f"{next_step} <= least({midnight} + {SECONDS_PER_DAY - 1}, {span.end})"
-    )
-    return _earliest(stepped_on, "news_date", limit).select("topic", "news_date", "place", *HIT[1:])
+    return F.expr(f"{next_step} <= least({midnight} + {SECONDS_PER_DAY - 1}, {span.end})")
 
 
 def _with_cell(hits: DataFrame, span: TimeRange) -> DataFrame:
@@ -87,28 +107,27 @@ def _with_cell(hits: DataFrame, span: TimeRange) -> DataFrame:
     return hits.withColumn("cell", F.expr(f"int(least({position}, {n_cells - 1}))"))
 
 
-def _final_intervals(hits: DataFrame, span: TimeRange, limit: int) -> DataFrame:
-    """For each occupied cell of a topic: `n_articles`, and `depth` and `interval_no` of its final interval.
+def _with_final_interval(rows: DataFrame, n_articles: str, span: TimeRange, limit: int) -> DataFrame:
+    """Add the `depth` and `interval_no` of each row's final interval. `rows` must be materialized.
 
     Halving needs no recursion. The intervals around a cell hold fewer hits the shorter they get, so the
-    cell's depth is simply the number of them that reach the limit.
+    cell's depth is simply the number of them that reach the limit. A topic below the limit is never halved,
+    and takes no part in that count.
     """
-    finest = span.max_halvings
-    cells = materialize(spread(hits.groupBy("topic", "cell").agg(F.expr("count(*) AS n_articles"))))
-    enclosing = cells.selectExpr("*", f"explode(sequence(0, {finest})) AS level").withColumn(
-        "position", F.expr(f"shiftright(cell, {finest} - level)")
+    finest, total = span.max_halvings, F.expr(f"sum({n_articles}) AS total")
+    busy = rows.groupBy("topic").agg(total).where(f"total >= {limit}").select("topic")
+    cells = join_lookup(rows, busy, ["topic"]).groupBy("topic", "cell").agg(total)
+    enclosing = (
+        cells.selectExpr("*", f"explode(sequence(0, {finest})) AS level")
+        .where(f"level < {finest}")
+        .withColumn("position", F.expr(f"shiftright(cell, {finest} - level)"))
     )
     interval = ["topic", "level", "position"]
-    halved = (
-        enclosing.where(f"level < {finest}")
-        .groupBy(*interval)
-        .agg(F.expr("sum(n_articles) AS n_halved"))
-        .where(f"n_halved >= {limit}")
-    )
+    halved = enclosing.groupBy(*interval).agg(F.expr(f"sum(total) >= {limit} AS is_halved")).where("is_halved")
+    depths = join_lookup(enclosing, halved, interval).groupBy("topic", "cell").agg(F.expr("int(count(*)) AS depth"))
     return (
-        join_lookup(enclosing, halved, interval, "left")
-        .groupBy("topic", "cell", "n_articles")
-        .agg(F.expr("int(count(n_halved)) AS depth"))
+        rows.join(depths, ["topic", "cell"], "left")
+        .fillna({"depth": 0})
         .withColumn("interval_no", F.expr(f"shiftright(cell, {finest} - depth)"))
     )
 
@@ -119,8 +138,9 @@ def halving_intervals(hits: DataFrame, span: TimeRange, limit: int = REQUEST_LIM
     def bound(position: str) -> str:
         return f"timestamp_seconds({span.start} + shiftright(({position}) * {span.length}L, depth))"
 
+    cells = _with_cell(hits, span).groupBy("topic", "cell").agg(F.expr("count(*) AS n_articles"))
     return (
-        _final_intervals(_with_cell(hits, span), span, limit)
+        _with_final_interval(materialize(cells), "n_articles", span, limit)
         .groupBy("topic", "depth", "interval_no")
         .agg(
             F.expr(f"{bound('interval_no')} AS interval_from"),
@@ -138,5 +158,4 @@ def harvest_by_halving(hits: DataFrame, span: TimeRange, limit: int = REQUEST_LI
     leaves at most `limit` rows for each key of the join.
     """
     kept = materialize(_earliest(_with_cell(hits, span), "cell", limit).drop("place"))
-    intervals = _final_intervals(kept, span, limit)
-    return kept.join(intervals, ["topic", "cell"]).select(*HIT, "depth", "interval_no")
+    return _with_final_interval(kept, "1", span, limit).select(*HIT, "depth", "interval_no")

@@ -1,7 +1,7 @@
 """Jobs that collect and search articles the way a service with a limit for each request hands them out.
 
 `start` and `end` may each be a date, which stands for its midnight, or a timestamp. `language` is a name
-like 'English' or a code like 'eng'.
+like 'English' or a code like 'eng'. A harvest exports link, title and time, or with `all_columns` all eight.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from tickertone.operators.intervals import REQUEST_LIMIT, TimeRange
 from tickertone.operators.search import LANGUAGES, find_articles
 from tickertone.plans.ingestion import as_article_export
 from tickertone.session import materialize, output_folder
+from tickertone.sources.left_out import reports_left_out
 from tickertone.sources.schemas import ARTICLES, SEARCH_RESPONSES
 from tickertone.sources.sinks import write_partitioned
 from tickertone.sources.tables import read_table
@@ -26,14 +27,19 @@ def _hits(spark: SparkSession, input_dir: str, language: str, span: TimeRange) -
     return intervals.search_hits(read_table(spark, input_dir, ARTICLES), LANGUAGES.get(language, language), span)
 
 
-def _append(harvest: DataFrame, output_dir: str | None) -> DataFrame:
-    harvest = materialize(harvest)
-    path = f"{output_folder(harvest.sparkSession, output_dir)}/articles"
-    export = as_article_export(harvest.select("topic", "link", "title", "seen_at"))
-    write_partitioned(export, path, ["feed", "topic"], mode="append")
+def _append(
+    harvest: DataFrame, input_dir: str, output_dir: str | None, language: str, span: TimeRange, all_columns: bool
+) -> DataFrame:
+    harvest, spark = materialize(harvest), harvest.sparkSession
+    export = harvest.select("topic", "link", "title", "seen_at")
+    if all_columns:
+        export = intervals.with_all_columns(harvest, read_table(spark, input_dir, ARTICLES), language, span)
+    path = f"{output_folder(spark, output_dir)}/articles"
+    write_partitioned(as_article_export(export), path, ["feed", "topic"], mode="append")
     return harvest
 
 
+@reports_left_out
 def harvest_adaptive(
     spark: SparkSession,
     input_dir: str,
@@ -42,6 +48,7 @@ def harvest_adaptive(
     language: str = "English",
     start: date = CALENDAR.start,
     end: date = CALENDAR.end,
+    all_columns: bool = False,
 ) -> DataFrame:
     """Collect each topic's articles by halving the range until every interval fits into one request.
 
@@ -49,9 +56,11 @@ def harvest_adaptive(
     to per-topic CSV files in `articles`.
     """
     span = TimeRange.between(start, end)
-    return _append(intervals.harvest_by_halving(_hits(spark, input_dir, language, span), span), output_dir)
+    harvest = intervals.harvest_by_halving(_hits(spark, input_dir, language, span), span)
+    return _append(harvest, input_dir, output_dir, language, span, all_columns)
 
 
+@reports_left_out
 def harvest_daily(
     spark: SparkSession,
     input_dir: str,
@@ -60,16 +69,17 @@ def harvest_daily(
     language: str = "English",
     start: date = CALENDAR.start,
     end: date = CALENDAR.end,
-    step: timedelta = timedelta(days=1),
+    step: timedelta | str = timedelta(days=1),
+    all_columns: bool = False,
 ) -> DataFrame:
     """Collect each topic's earliest articles of a day, one request's worth, for every day that a step hits.
 
-    Each step stands for its whole day, and no day is taken twice. The articles are appended to per-topic CSV
-    files in `articles`.
+    A step is a length like `12h`, or a calendar step like `B` (business days) or `MS` (month starts). Each stands
+    for its whole day, and no day is taken twice. The articles are appended to per-topic CSV files in `articles`.
     """
     span = TimeRange.between(start, end)
-    hits = _hits(spark, input_dir, language, span.whole_days())
-    return _append(intervals.harvest_by_day(hits, span, step), output_dir)
+    harvest = intervals.harvest_by_day(_hits(spark, input_dir, language, span.whole_days()), span, step)
+    return _append(harvest, input_dir, output_dir, language, span.whole_days(), all_columns)
 
 
 def adaptive_intervals(
