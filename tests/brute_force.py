@@ -2,18 +2,32 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable
 from datetime import datetime, timedelta
+from functools import cache
 from statistics import fmean
 
 import regex
 
 from tests.support import load_rows, rows_of
-from tickertone.functions.json_repair import recover
 from tickertone.sources.schemas import ARTICLES, SEARCH_RESPONSES, WORD_WEIGHTS
 
+JSON_OBJECT = regex.compile(
+    r"""(?(DEFINE)
+        (?<s>[ \t\r\n]*)
+        (?<text>"(?:[^"\\\x00-\x1f]|\\\\)*")
+        (?<number>-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)
+        (?<value>(?&s)(?:(?&text)|(?&number)|true|false|null|(?&object)|(?&array))(?&s))
+        (?<member>(?&s)(?&text)(?&s):(?&value))
+        (?<array>\[(?:(?&value)(?:,(?&value))*|(?&s))\])
+        (?<object>\{(?:(?&member)(?:,(?&member))*|(?&s))\})
+    )(?&s)(?&object)(?&s)""",
+    regex.VERBOSE,
+)
+
 
 def topic_of(file_name: str) -> str:
     return [*file_name.removesuffix(".csv").split("_"), ""][1]
@@ -27,10 +41,47 @@ def readable_time(text: str | None, form: str = "%Y-%m-%d %H:%M:%S") -> datetime
     return time if time.strftime(form) == text else None
 
 
+@cache
+def _continued(outline: str, character: str) -> str | None:
+    """The outline of a text after one more character, or None if the grammar allows no such character there.
+
+    An outline has no content in its strings and no repeated members, so that it stays short.
+    """
+    if not JSON_OBJECT.fullmatch(outline + character, partial=True):
+        return None
+    if outline.count('"') % 2 and character != '"':
+        return outline
+    return regex.sub(r',\s*(""\s*:\s*""|\{\s*""\s*:\s*""\s*\})\Z', "", outline + character)
+
+
+def _object_in(text: str) -> dict | None:
+    try:
+        found = json.loads(text, parse_int=str, parse_float=str, parse_constant=int)
+    except (ValueError, RecursionError):
+        return None
+    return found if isinstance(found, dict) else None
+
+
+@cache
+def read_body(body: str) -> tuple[str, dict | None]:
+    if (found := _object_in(body)) is not None:
+        return "clean", found
+    body = body.replace("\\", "\\\\").replace("\n", "")
+    if (found := _object_in(body)) is not None:
+        return "cleaned", found
+    kept, outline = [], ""
+    for character in body:
+        if (longer := _continued(outline, character)) is not None:
+            kept.append(character)
+            outline = longer
+    found = _object_in("".join(kept))
+    return "rejected" if found is None else "repaired", found
+
+
 def responses(folder: str) -> list[dict]:
     rows = load_rows(folder, SEARCH_RESPONSES).to_pylist()
     for row in rows:
-        row["status"], found = recover(row["body"] or "")
+        row["status"], found = read_body(row["body"] or "")
         row["articles"] = row["n_articles"] = None
         if found is not None:
             row["articles"] = found["articles"] if isinstance(found.get("articles"), list) else []

@@ -5,11 +5,18 @@ import pytest
 from tests import odd_tables
 from tickertone.session import build_session, default_settings
 
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "4",
+    "spark.driver.memory": "3g",
+    "spark.buffer.pageSize": "1m",
+    # On tables this small, Java's optimizing compiler costs more than it saves.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "3g", "spark.buffer.pageSize": "1m"}
-    with build_session("local[4]", settings) as session:
+    with build_session("local[4]", SETTINGS) as session:
         session.sparkContext.setLogLevel("ERROR")
         yield session
 

@@ -7,7 +7,6 @@ from collections import defaultdict
 from datetime import datetime, timedelta
 
 import pytest
-import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -22,18 +21,6 @@ from tickertone.plans import ingestion
 from tickertone.sources.batches import AppendTable
 from tickertone.sources.schemas import ARTICLES, SEARCH_RESPONSES
 
-JSON_OBJECT = regex.compile(
-    r"""(?(DEFINE)
-        (?<s>[ \t\r\n]*)
-        (?<text>"(?:[^"\\\x00-\x1f]|\\\\)*")
-        (?<number>-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)
-        (?<value>(?&s)(?:(?&text)|(?&number)|true|false|null|(?&object)|(?&array))(?&s))
-        (?<member>(?&s)(?&text)(?&s):(?&value))
-        (?<array>\[(?:(?&value)(?:,(?&value))*|(?&s))\])
-        (?<object>\{(?:(?&member)(?:,(?&member))*|(?&s))\})
-    )(?&s)(?&object)(?&s)""",
-    regex.VERBOSE,
-)
 SECOND = timedelta(seconds=1)
 
 
@@ -59,7 +46,7 @@ def test_repair_keeps_exactly_the_characters_that_can_continue_an_object(inserti
     text = text.replace("\\", "\\\\")
     kept = ""
     for character in text:
-        if JSON_OBJECT.fullmatch(kept + character, partial=True):
+        if brute_force.JSON_OBJECT.fullmatch(kept + character, partial=True):
             kept += character
     assert parsed_or_none(drop_misplaced_characters(text)) == parsed_or_none(kept)
 
