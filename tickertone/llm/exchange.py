@@ -52,22 +52,35 @@ def unpack(cells: pa.Array | pa.ChunkedArray, dtype: type = np.int64) -> np.ndar
     return np.frombuffer(b"".join(cells.to_pylist()), dtype)
 
 
+def pack_counts(counts: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """`pack` for numbers that are never negative and mostly small. A cell's first byte is the width of the rest."""
+    narrow = counts.astype(np.min_scalar_type(counts.max(initial=0)))
+    return pc.binary_join_element_wise(bytes([narrow.itemsize]), pack(narrow, bounds), b"")
+
+
+def unpack_counts(cells: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The counts of all cells, as wide as the widest. They must be widened before they are added up."""
+    counts = (np.frombuffer(cell, f"<u{cell[0]}", offset=1) for cell in cells.to_pylist())
+    return np.concatenate([np.empty(0, np.uint8), *counts])
+
+
 def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows))
 
 
-def to_shards(keys: np.ndarray, n_shards: int, **columns: np.ndarray) -> pa.RecordBatch:
-    """One row for each `shard` that any of the sorted `keys` falls into, with its part of the columns."""
+def by_shard(keys: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shards that the sorted `keys` fall into, and the bounds of each one's keys."""
     shards = ((keys >> 32) * np.uint64(n_shards) >> 32).astype(np.int32)
     bounds = run_bounds(shards)
-    cells = {name: pack(values, bounds) for name, values in columns.items()}
-    return pa.record_batch({"shard": shards[bounds[:-1]], **cells})
+    return shards[bounds[:-1]], bounds
 
 
 def ask(block: pa.RecordBatch, keys: np.ndarray, n_shards: int, key_bytes: int, **values: np.ndarray) -> pa.RecordBatch:
     """A block's questions: (shard, fingerprints, values..., block). Only the low `key_bytes` of a key are sent."""
-    rows = to_shards(keys, n_shards, fingerprints=keys.view(np.uint8).reshape(-1, 8)[:, :key_bytes], **values)
-    return rows.append_column("block", pa.repeat(block["block"][0], rows.num_rows))
+    shards, bounds = by_shard(keys, n_shards)
+    columns = {"fingerprints": keys.view(np.uint8).reshape(-1, 8)[:, :key_bytes], **values}
+    cells = {name: pack(column, bounds) for name, column in columns.items()}
+    return pa.record_batch({"shard": shards, **cells, "block": pa.repeat(block["block"][0], len(shards))})
 
 
 def asked(questions: pa.Table, key_bytes: int) -> tuple[np.ndarray, np.ndarray]:

@@ -6,7 +6,7 @@ are known by 32-bit hashes, so there is no vocabulary to build or broadcast. No
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.llm import exchange
-from tickertone.llm.exchange import pack, unpack
+from tickertone.llm.exchange import pack, pack_counts, unpack, unpack_counts
 from tickertone.llm.scratch import Scratch
 from tickertone.llm.words import bounds_of, in_chunks, pair_hashes, ranges, run_bounds, scramble, split_words
 
@@ -73,7 +73,7 @@ class LanguageModel:
         def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk in in_chunks(batches):
                 stream, predicted = _token_stream(*_coded(chunk["text"]), order)
-                statistics = np.zeros((len(_STATISTICS), len(predicted)), np.int64)
+                statistics = np.zeros((len(_STATISTICS), len(predicted)), np.uint8)
                 statistics[0] = 1
                 yield _summed(stream[predicted[:, None] + np.arange(1 - order, 1)], statistics, n_shards)
 
@@ -141,22 +141,28 @@ def _keys_by_order(stream: np.ndarray, order: int) -> np.ndarray:
     return np.stack(keys)
 
 
-def _summed(grams: np.ndarray, statistics: np.ndarray, n_shards: int) -> pa.RecordBatch:
+def _summed(grams: np.ndarray, statistics: Iterable[np.ndarray], n_shards: int) -> pa.RecordBatch:
     """The distinct n-grams with their statistics added up, in one row for each shard."""
     keys = _keys(grams)
     order = np.argsort(keys)
-    starts = run_bounds(keys[order])[:-1]
-    sums = {name: np.add.reduceat(values[order], starts) for name, values in zip(_STATISTICS, statistics)}
-    return exchange.to_shards(keys[order[starts]], n_shards, words=grams[order[starts]], **sums)
+    runs = run_bounds(keys.take(order))
+    firsts = order.take(runs[:-1])
+    shards, bounds = exchange.by_shard(keys.take(firsts), n_shards)
+
+    def sums(values: np.ndarray) -> np.ndarray:
+        return np.diff(bounds_of(values.take(order)).take(runs)) if values.any() else values[: len(firsts)]
+
+    cells = {name: pack_counts(sums(values), bounds) for name, values in zip(_STATISTICS, statistics)}
+    return pa.record_batch({"shard": shards, "words": pack(grams.take(firsts, axis=0), bounds), **cells})
 
 
 def _merge(parts: DataFrame, n: int, n_shards: int) -> DataFrame:
     """Add up each shard's n-grams, and note how many of them have a count of 1 to 4."""
 
     def merge(shard: pa.Table) -> pa.Table:
-        statistics = (unpack(shard[name]) for name in _STATISTICS)
+        statistics = (unpack_counts(shard[name]) for name in _STATISTICS)
         merged = _summed(unpack(shard["words"], np.uint32).reshape(-1, n), statistics, n_shards)
-        counts = unpack(merged["count"])
+        counts = unpack_counts(merged["count"]).astype(np.int64)
         summary = {
             "n": pa.array([n], pa.int32()),
             "count_sum": [counts.sum()],
@@ -175,13 +181,12 @@ def _shorten(counts: DataFrame, n: int, n_shards: int) -> DataFrame:
 
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in exchange.each_row(batches):
-            grams, count = unpack(shard["words"], np.uint32).reshape(-1, n), unpack(shard["count"])
-            statistics = np.zeros((len(_STATISTICS), 2 * len(grams)), np.int64)
-            statistics[0, : len(grams)] = 1
-            statistics[1:, len(grams) :] = count, count == 1, count == 2, count > 2
+            grams, count = unpack(shard["words"], np.uint32).reshape(-1, n), unpack_counts(shard["count"])
             # Start marks alone are a context, but are never counted.
-            counted = np.tile(count > 0, 2)
-            yield _summed(np.concatenate([grams[:, 1:], grams[:, :-1]])[counted], statistics[:, counted], n_shards)
+            grams, count = grams.compress(count > 0, axis=0), count[count > 0]
+            as_end = np.repeat([True, False], len(grams))
+            as_start = (np.pad(values, (len(grams), 0)) for values in (count, count == 1, count == 2, count > 2))
+            yield _summed(np.concatenate([grams[:, 1:], grams[:, :-1]]), [as_end, *as_start], n_shards)
 
     return counts.select("words", "count").mapInArrow(shorten, _GRAMS)
 
@@ -223,17 +228,18 @@ def _look_up(shard: pa.Table, questions: pa.Table) -> pa.Table:
     entries = entry_of[codes[len(known) :]]
     found = entries >= 0
     entries, found_bounds = entries[found], bounds_of(found)[bounds]
-    statistics = {name: pack(unpack(shard[name])[entries], found_bounds) for name in _STATISTICS}
+    statistics = {name: pack_counts(unpack_counts(shard[name])[entries], found_bounds) for name in _STATISTICS}
     return exchange.reply(questions, found=pack(found, bounds), **statistics)
 
 
 def _score_block(block: pa.Table, replies: pa.Table, smoothing: Smoothing, order: int) -> pa.Table:
     stream, predicted = _read_block(block, order)
     _, key_of = np.unique(_keys_by_order(stream, order), return_inverse=True)
-    found = exchange.replied(replies, "found", np.bool_)
+    replies = replies.sort_by("shard")
+    found = unpack(replies["found"], np.bool_)
     # Entry 0 holds the zeros of an unknown n-gram.
     entries = (np.cumsum(found) * found)[key_of].reshape(order, -1)
-    statistics = np.stack([np.concatenate([[0], exchange.replied(replies, name)]) for name in _STATISTICS])
+    statistics = np.array([np.insert(unpack_counts(replies[name]), 0, 0) for name in _STATISTICS], np.int64)
 
     probabilities = smoothing.uniform
     for n in range(1, order + 1):
