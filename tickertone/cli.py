@@ -83,11 +83,11 @@ def _arguments(target: Callable, parsed: argparse.Namespace) -> dict[str, Any]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Sequence[Callable] = JOBS) -> argparse.ArgumentParser:
     """One command for each job, described by its docstring."""
     parser = argparse.ArgumentParser(prog="tickertone", description="Market-news analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in JOBS:
+    for job in jobs:
         text = inspect.getdoc(job)
         command = commands.add_parser(job.__name__, help=text.splitlines()[0], description=text)
         command.add_argument("-i", "--input", required=True, help="folder of Parquet tables or exported files")
@@ -107,9 +107,9 @@ def run(spark: SparkSession, parsed: argparse.Namespace) -> None:
             write_table(job(spark, parsed.input, **options), f"{parsed.output}/{job.__name__}")
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Sequence[Callable] = JOBS) -> None:
     """Run one job in a new session. A missing input or a bad setting ends it with status 1."""
-    parser = build_parser()
+    parser = build_parser(jobs)
     parsed = parser.parse_args(arguments)
     with build_session() as spark:
         quiet_header_warnings(spark)
