@@ -120,10 +120,12 @@ class VectorIndex:
             return _scan_tile(query_rows, entries, quantizer, k, margin)
 
         best = empty_table(queries.sparkSession, "query_id bigint, rank int, vec_id bigint, score double")
+        # No list is empty, so `k + 1` of them always hold `k` candidates.
+        n_probes = min(max(self.n_probes, k + 1), len(quantizer.centroids))
         with Scratch(queries.sparkSession) as scratch:
-            encoded = quantizer.encode(_usable(queries), self.n_probes).withColumnRenamed("vec_id", "query_id")
+            encoded = quantizer.encode(_usable(queries), n_probes).withColumnRenamed("vec_id", "query_id")
             asked, n_probed = scratch.store(encoded), 0
-            while n_probed < self.n_probes:
+            while n_probed < n_probes:
                 n_next = max(1, WAVE_GROWTH * n_probed)
                 radii = best.where(F.col("rank") == k).selectExpr("query_id", "score AS radius")
                 bounded = asked.join(radii, "query_id", "left").fillna({"radius": math.inf})
@@ -150,7 +152,7 @@ def _nearest_in_turns(points: np.ndarray, others: np.ndarray, n: int) -> np.ndar
 
 
 def _centroids(sample: np.ndarray, n_lists: int) -> np.ndarray:
-    """Lloyd's k-means from the first distinct points of a shuffled sample."""
+    """Lloyd's k-means from the first distinct points of a shuffled sample. No list comes out empty."""
     if n_lists < 2:
         return np.zeros((1, sample.shape[1]))
     centroids = np.unique(sample[:n_lists], axis=0)
@@ -159,7 +161,7 @@ def _centroids(sample: np.ndarray, n_lists: int) -> np.ndarray:
         sums, sizes = np.zeros_like(centroids), np.bincount(lists, minlength=len(centroids))
         np.add.at(sums, lists, sample)
         centroids = sums[sizes > 0] / sizes[sizes > 0, None]
-    return centroids
+    return centroids[np.unique(_nearest_in_turns(sample, centroids, 1))]
 
 
 def _probes_for_recall(sample: np.ndarray, centroids: np.ndarray, k: int, recall: float) -> int:
