@@ -30,14 +30,18 @@ WITH RECURSIVE texts AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x20\x09-\x0D]+') AS words
     FROM documents
-), sets AS (
-    SELECT doc_id, list_distinct([
-        array_to_string(words[start:start + 4], ' ')
-        FOR start IN generate_series(1, greatest(len(words) - 4, least(len(words), 1)))]) AS shingles
-    FROM texts
+), words AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS position FROM texts
+), shingles AS (
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER ahead AS shingle
+    FROM words
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY position ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    QUALIFY count(*) OVER ahead = 5 OR position = 1
 ), held AS (
-    SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
-), links AS (
+    SELECT doc_id, shingle, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles
+), sets AS (
+    SELECT doc_id, count(shingle) AS size FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), links AS MATERIALIZED (
     SELECT one.doc_id, other.doc_id AS partner
     FROM held AS one JOIN held AS other USING (shingle)
     GROUP BY one.doc_id, other.doc_id, one.size, other.size
@@ -47,7 +51,7 @@ WITH RECURSIVE texts AS (
     UNION
     SELECT partner, origin FROM reached JOIN links USING (doc_id)
 )
-SELECT doc_id, any_value(len(shingles)) AS n_shingles, min(origin) AS component_id, doc_id = min(origin) AS kept
+SELECT doc_id, any_value(size) AS n_shingles, min(origin) AS component_id, doc_id = min(origin) AS kept
 FROM sets JOIN reached USING (doc_id)
 GROUP BY doc_id
 """

@@ -110,3 +110,17 @@ def packed_sequences(spark: SparkSession, input_dir: str) -> DataFrame:
     return pieces.selectExpr(
         "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "0L AS offset"
     )
+
+
+JOBS = (
+    nearest_neighbours,
+    document_quality,
+    training_order,
+    source_mix,
+    repeated_passages,
+    url_verdicts,
+    near_duplicate_groups,
+    highest_inner_products,
+    balanced_shards,
+    packed_sequences,
+)
