@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickertone.functions.times import SECONDS_PER_DAY, epoch_seconds
 from tickertone.operators.news import dated_articles
-from tickertone.operators.skew import join_lookup
+from tickertone.operators.skew import join_lookup, spread
 from tickertone.session import materialize
 from tickertone.sources.schemas import ARTICLES
 
@@ -116,7 +116,7 @@ def _with_final_interval(rows: DataFrame, n_articles: str, span: TimeRange, limi
     """
     finest, total = span.max_halvings, F.expr(f"sum({n_articles}) AS total")
     busy = rows.groupBy("topic").agg(total).where(f"total >= {limit}").select("topic")
-    cells = join_lookup(rows, busy, ["topic"]).groupBy("topic", "cell").agg(total)
+    cells = spread(join_lookup(rows, busy, ["topic"]), "topic", "cell").groupBy("topic", "cell").agg(total)
     enclosing = (
         cells.selectExpr("*", f"explode(sequence(0, {finest})) AS level")
         .where(f"level < {finest}")
