@@ -19,7 +19,7 @@ from tickertone.llm.scratch import Scratch
 from tickertone.llm.words import bounds_of, run_bounds
 from tickertone.session import shuffle_partitions
 
-SHARD_KEYS = 1_000_000
+SHARD_KEYS = 750_000
 
 
 def shards_for(n_keys: int) -> int:

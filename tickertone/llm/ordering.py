@@ -70,4 +70,5 @@ def permuted(index: Column, size: Column, key: Column) -> Column:
     def feistel(indexes: pd.Series, sizes: pd.Series, keys: pd.Series) -> pd.Series:
         return pd.Series(permute(indexes.to_numpy(), sizes.to_numpy(), keys.to_numpy()))
 
-    return feistel(index, size, key)
+    # Otherwise a filter or join on the result would call it again, and keep a second Python worker for each task.
+    return feistel.asNondeterministic()(index, size, key)

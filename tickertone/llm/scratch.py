@@ -13,7 +13,7 @@ from tickertone.sources import folders
 _WRITE_SETTINGS = {
     # Once a table is written, nothing needs the shuffles that led to it.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 # One cell may hold megabytes, so the writer looks at the size of its buffers from the first row on.
