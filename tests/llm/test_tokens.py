@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import zlib
 from collections import Counter
 from itertools import groupby
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, odd_rows, prose, token_ids
 from tests.support import assert_same_rows, data_dir
-from tickertone.llm import queries
+from tickertone import cli
+from tickertone.llm import queries, tokens
 from tickertone.llm.corpus import read_table
 from tickertone.llm.ordering import lay_out, permute
 from tickertone.llm.packing import pack_sequences
@@ -49,9 +51,14 @@ def test_rows_are_laid_end_to_end_however_they_are_partitioned(spark, no_broadca
 
 
 @pytest.mark.parametrize("by_word", [True, False])
-def test_ids_equal_those_of_whole_texts(spark, many_blocks, by_word):
+def test_ids_equal_those_of_whole_texts(spark, many_blocks, monkeypatch, by_word):
+    monkeypatch.setattr(tokens, "CACHED_WORDS", 1000)
     byte_level = Vocabulary(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", end_id=50256)
-    vocabulary, rows = Vocabulary.word_bpe() if by_word else byte_level, odd_rows()
+    # Made-up text in which characters combine, expand or turn into white space when they are normalized.
+    pieces = [*"aeJİßΣ1'.  \n😀", "'s", "<|endoftext|>"]
+    pieces += "\u0301\u030c\u0323\u0344\u0958\u1100\u1161\u11a8\u2000\u212b\x85\xa0"
+    draw, vocabulary = random.Random(1), Vocabulary.word_bpe() if by_word else byte_level
+    rows = odd_rows() + [(number, "".join(draw.choices(pieces, k=30))) for number in range(2000)]
     result = tokenize(documents(spark, rows), vocabulary, vocabulary.id_bytes()).collect()
     assert [np.frombuffer(row.ids, "<u2").tolist() for row in result] == [token_ids(row[1], vocabulary) for row in rows]
 
@@ -110,6 +117,15 @@ def test_shards_give_back_every_document_and_resume_anywhere(spark, tmp_path):
     assert np.array_equal(list(read_sequences(str(tmp_path / "again"))), records)
 
 
+def test_the_command_line_writes_the_sample_as_shards(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    cli.run(spark, cli.build_parser(queries.JOBS).parse_args(["training_order", "-i", folder, "-o", str(tmp_path)]))
+    rows = read_table(spark, folder, "documents").collect()
+    expected = Counter(token for row in rows for token in token_ids(row.text))
+    expected[2] += -expected.total() % 2048
+    assert Counter(np.concatenate(list(read_sequences(str(tmp_path))))) == expected
+
+
 def test_no_documents(spark, tmp_path):
     nothing = documents(spark, [])
     assert pack_sequences(nothing, Vocabulary.word_bpe()).collect() == []

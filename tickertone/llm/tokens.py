@@ -3,22 +3,24 @@
 from __future__ import annotations
 
 import os
-from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StructField, StructType
 from tokenizers import Tokenizer
 
-from tickertone.llm.words import in_chunks, split_words
+from tickertone.llm.exchange import pack
+from tickertone.llm.words import bounds_of, in_chunks, split_words
 
-CACHED_WORDS = 750_000
+# About 35 bytes each, in every Python worker.
+CACHED_WORDS = 1_500_000
 
-_TEXTS_PER_CALL = 256
+_WORDS_PER_CALL = 512
 
 
 @dataclass(frozen=True)
@@ -44,35 +46,47 @@ class Vocabulary:
 
 
 class _Encoder:
-    """The tokenizer of one task, with the ids of the words that it has seen lately."""
+    """A tokenizer, with the ids of the words that it has seen."""
 
     def __init__(self, definition: str, vocabulary: Vocabulary, id_bytes: int) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word, self._type_code = vocabulary.by_word, {2: "H", 4: "I"}[id_bytes]
-        self._end = array(self._type_code, [vocabulary.end_id]).tobytes()
-        self._known: dict[str, bytes] = {}
+        self._by_word, self._dtype = vocabulary.by_word, f"<u{id_bytes}"
+        self._end = np.array(vocabulary.end_id, self._dtype).tobytes()
+        self._known = pa.table({"word": pa.array([], pa.string()), "ids": pa.array([], pa.binary())})
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        ids = self._word_by_word(texts) if self._by_word else pa.array(self._ids(_decoded(texts)), pa.binary())
+        ids = self._word_by_word(texts) if self._by_word else self._whole(texts)
         return pc.binary_join_element_wise(ids, self._end, b"")
 
+    def _whole(self, texts: pa.Array) -> pa.Array:
+        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in _decoded(texts))
+        return pa.array([np.array(encoding.ids, self._dtype).tobytes() for encoding in encodings], pa.binary())
+
     def _word_by_word(self, texts: pa.Array) -> pa.Array:
-        words = split_words(texts)
-        if len(self._known) > CACHED_WORDS:
-            self._known.clear()
-        spellings = _decoded(words.vocabulary)
-        new = [word for word in spellings if word not in self._known]
-        self._known.update(zip(new, self._ids(new)))
-        ids = pa.array([self._known[word] for word in spellings], pa.binary()).take(words.codes)
-        return pc.binary_join(pa.LargeListArray.from_arrays(words.bounds, ids), b"")
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        calls = (texts[start : start + _TEXTS_PER_CALL] for start in range(0, len(texts), _TEXTS_PER_CALL))
-        encode = self._tokenizer.encode_batch_fast
-        encodings = (encoding for call in calls for encoding in encode(call, add_special_tokens=False))
-        return [array(self._type_code, encoding.ids).tobytes() for encoding in encodings]
+        vocabulary, codes, bounds = split_words(texts)
+        places = pc.index_in(self._known["word"], vocabulary)
+        known_places, is_new = places.drop_null().to_numpy(), np.ones(len(vocabulary), bool)
+        is_new[known_places] = False
+        new = vocabulary.filter(is_new).cast(pa.string())
+        calls = (self._ids_of_words(new.slice(at, _WORDS_PER_CALL)) for at in range(0, len(new), _WORDS_PER_CALL))
+        learned = pa.table({"word": new, "ids": pa.chunked_array(calls, pa.binary()).combine_chunks()})
+        ids = pa.concat_tables([self._known.filter(places.is_valid()), learned])["ids"].combine_chunks()
+        row_of = np.empty(len(vocabulary), np.int32)
+        row_of[np.concatenate([known_places, np.flatnonzero(is_new)])] = np.arange(len(vocabulary))
+        # When the cache is full, the words seen first stay: the frequent ones are among them.
+        kept = self._known if len(self._known) < CACHED_WORDS else self._known.slice(0, CACHED_WORDS // 2)
+        self._known = pa.concat_tables([kept, learned])
+        return pc.binary_join(pa.LargeListArray.from_arrays(bounds, ids.take(row_of[codes])), b"")
+
+    def _ids_of_words(self, words: pa.Array) -> pa.Array:
+        """Encode the words as one text, which is faster than one by one, and cut the ids where each word starts."""
+        spellings = _decoded(words)
+        encoding = self._tokenizer.encode(" ".join(spellings), add_special_tokens=False)
+        word_starts = bounds_of(np.fromiter(map(len, spellings), int) + 1)
+        cuts = np.searchsorted([start for start, _ in encoding.offsets], word_starts)
+        return pack(np.array(encoding.ids, self._dtype), cuts)
 
 
 def _decoded(texts: pa.Array) -> list[str]:
@@ -85,14 +99,16 @@ def tokenize(docs: DataFrame, vocabulary: Vocabulary, id_bytes: int = 4) -> Data
 
     A null or empty text gives the end id alone. Other columns pass through; one called `ids` is replaced.
     """
-    definition = Path(vocabulary.path).read_text(encoding="utf-8")
+    # A worker keeps a broadcast value from task to task, so an encoder left in it keeps the words that it has learned.
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(vocabulary.path).read_text("utf-8")})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs one task on each core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encoder = _Encoder(definition, vocabulary, id_bytes)
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = _Encoder(shared.value["definition"], vocabulary, id_bytes)
         for chunk in in_chunks(batches):
-            yield chunk.append_column("ids", encoder.encode(chunk["text"])).drop_columns("text")
+            yield chunk.append_column("ids", shared.value["encoder"].encode(chunk["text"])).drop_columns("text")
 
     others = docs.drop("ids", "text").schema
     return docs.drop("ids").mapInArrow(encode, StructType([*others, StructField("ids", BinaryType())]))
