@@ -14,26 +14,33 @@ from tickertone.session import materialize, materialize_and_measure, materialize
 VOTING_SWEEPS = 4
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, n_parts: int | None = None) -> DataFrame:
     """(market, component, n_markets), where a component is named after its least market.
 
     Randomised contraction (Bögeholz, Brand and Todor 2020): every node merges into the member of its
     neighbourhood with the least hash. The graph shrinks by a constant factor each time, so even a long chain
     takes only a logarithmic number of passes.
+
+    A graph that is small beside the data that the session is tuned for can be stored in `n_parts` files, rather
+    than in one for each shuffle partition.
     """
-    edges = materialize(_neighbourhoods(links))
+
+    def in_parts(rows: DataFrame) -> DataFrame:
+        return rows.repartition(n_parts) if n_parts else rows
+
+    edges = materialize(in_parts(_neighbourhoods(links)))
     groups = edges.where("market = neighbour").toDF("market", "label")
     for passes in count():
         # The hashes last for two passes: the first finds the least node around a hub, the second joins it.
         salt = passes // 2
         own, other = (f"struct(xxhash64({end}, {salt}) AS draw, {end} AS name)" for end in edges.columns)
-        moves = Lookup.of(edges.groupBy("market").agg(F.expr(f"min(least({own}, {other})).name AS label")))
+        moves = Lookup.of(in_parts(edges.groupBy("market").agg(F.expr(f"min(least({own}, {other})).name AS label"))))
         groups = _follow(groups, moves)
-        contracted = _rename_ends(edges, moves).where("market != neighbour").distinct()
+        contracted = in_parts(_rename_ends(edges, moves).where("market != neighbour").distinct())
         edges, found = materialize_and_measure(contracted, materialize_as_table, n_edges="count(*)")
         if found["n_edges"] == 0:
             break
-    return _named_by_least_member(groups, "component")
+    return _named_by_least_member(groups, "component", n_parts)
 
 
 def communities(links: DataFrame) -> DataFrame:
@@ -112,7 +119,8 @@ def _follow(groups: DataFrame, moves: Lookup) -> DataFrame:
     return moved if moves.is_small else materialize(moved)
 
 
-def _named_by_least_member(groups: DataFrame, name: str) -> DataFrame:
+def _named_by_least_member(groups: DataFrame, name: str, n_parts: int | None = None) -> DataFrame:
     groups = materialize(groups)
     summary = groups.groupBy("label").agg(F.expr(f"min(market) AS {name}"), F.expr("count(*) AS n_markets"))
+    summary = summary.repartition(n_parts) if n_parts else summary
     return join_lookup(groups, summary, ["label"]).select("market", name, "n_markets")
