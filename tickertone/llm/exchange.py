@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.llm.scratch import Scratch
-from tickertone.llm.words import bounds_of, run_bounds
+from tickertone.llm.words import bounds_of, release_memory, run_bounds
 from tickertone.session import shuffle_partitions
 
 SHARD_KEYS = 750_000
@@ -65,7 +65,8 @@ def unpack_counts(cells: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows))
+    yield from (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows))
+    release_memory()
 
 
 def by_shard(keys: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray]:

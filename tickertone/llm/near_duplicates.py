@@ -22,6 +22,7 @@ from tickertone.sources.tables import empty_table
 # How many members of a bucket the others are compared with in one turn. Turns go on until every bucket is settled.
 FIRST_PIVOTS, MOST_PIVOTS = 4, 256
 
+_MEMBERS_PER_FILE = 100_000
 _BLOCK_SHINGLES = 500_000
 _MEMBERS = "bucket bigint, doc_id bigint, size bigint, reach bigint"
 
@@ -48,8 +49,9 @@ def group_near_duplicates(
         originals = scratch.store(_originals(sketched))
         distinct = sketched.join(originals.where("doc_id = original AND size > 0"), "doc_id", "left_semi")
         members = scratch.store(_shared_buckets(distinct, percent))
-        candidates = join_lookup(texts, members.select("doc_id").distinct(), ["doc_id"])
-        linker = _Linker(scratch, scratch.store(_shingle(candidates, shingle_words)), percent)
+        n_files = members.count() // _MEMBERS_PER_FILE + 1
+        candidates = join_lookup(texts, members.select("doc_id").distinct().repartition(n_files), ["doc_id"])
+        linker = _Linker(scratch, scratch.store(_shingle(candidates, shingle_words)), percent, n_files)
 
         unsettled = linker.compare_with_pivots(members.withColumn("label", F.col("doc_id")), 1)
         if not unsettled.isEmpty():
@@ -108,10 +110,13 @@ def _shared_buckets(sketched: DataFrame, percent: int) -> DataFrame:
 
 
 class _Linker:
-    """The groups found so far, as `labels` (doc_id, label) for the documents that have a link."""
+    """The groups found so far, as `labels` (doc_id, label) for the documents that have a link.
 
-    def __init__(self, scratch: Scratch, sets: DataFrame, percent: int) -> None:
-        self._scratch, self._sets, self._percent = scratch, sets, percent
+    Its tables hold only ids of candidates, so they get `n_files` files and not one for each shuffle partition.
+    """
+
+    def __init__(self, scratch: Scratch, sets: DataFrame, percent: int, n_files: int) -> None:
+        self._scratch, self._sets, self._percent, self._n_files = scratch, sets, percent, n_files
         self.labels = empty_table(sets.sparkSession, "doc_id bigint, label bigint")
 
     def compare_with_pivots(self, members: DataFrame, n_pivots: int) -> DataFrame:
@@ -119,22 +124,25 @@ class _Linker:
         place = F.row_number().over(Window.partitionBy("bucket").orderBy("size", "doc_id"))
         smallest = members.withColumn("place", place).where(F.col("place") <= n_pivots).groupBy("bucket")
         pivots = smallest.agg(F.expr("collect_list(struct(doc_id, size, reach, label)) AS pivots"))
-        facing = self._scratch.store(SaltedRows(members, ["bucket"]).join(pivots))
+        facing = self._store(SaltedRows(members, ["bucket"]).join(pivots))
         pairs = (
             facing.selectExpr("*", "explode(pivots) AS other")
             .where("other.size < size OR (other.size = size AND other.doc_id < doc_id)")
             .where("other.label != label AND other.size <= reach AND size <= other.reach")
             .selectExpr("doc_id", "other.doc_id AS pivot_id")
         )
-        self._add_links(self._confirm(self._scratch.store(pairs.distinct())))
+        self._add_links(self._confirm(self._store(pairs.distinct())))
         return self._unsettled(facing.where("NOT array_contains(pivots.doc_id, doc_id)").drop("pivots", "label"))
 
     def by_rare_shingles(self, members: DataFrame) -> DataFrame:
         """Put the documents of `members` into new buckets, in which any two that are linked meet."""
-        documents = self._scratch.store(members.select("doc_id", "size", "label").distinct())
+        documents = self._store(members.select("doc_id", "size", "label").distinct())
         n_shards = exchange.shards_for(documents.select(F.sum("size")).first()[0])
-        labelled = self._sets.join(documents, "doc_id")
-        return self._unsettled(self._scratch.store(_prefix_buckets(self._scratch, labelled, n_shards, self._percent)))
+        labelled = join_lookup(self._sets, documents, ["doc_id"])
+        return self._unsettled(self._store(_prefix_buckets(self._scratch, labelled, n_shards, self._percent)))
+
+    def _store(self, rows: DataFrame) -> DataFrame:
+        return self._scratch.store(rows.repartition(self._n_files))
 
     def _confirm(self, pairs: DataFrame) -> DataFrame:
         with_pivot = SaltedRows(pairs, ["pivot_id"]).join(self._sets.toDF("pivot_id", "pivot_shingles"), hint="merge")
@@ -142,12 +150,12 @@ class _Linker:
         common = "size(array_intersect(shingles, pivot_shingles))"
         sizes = "(bigint(size(shingles)) + size(pivot_shingles))"
         linked = both.where(f"{100 + self._percent}L * {common} >= {self._percent} * {sizes}")
-        return self._scratch.store(linked.select("doc_id", "pivot_id"))
+        return self._store(linked.select("doc_id", "pivot_id"))
 
     def _add_links(self, links: DataFrame) -> None:
         if not links.isEmpty():
-            components = connected_components(self.labels.union(links).toDF("market_a", "market_b"))
-            self.labels = self._scratch.store(components.selectExpr("market AS doc_id", "component AS label"))
+            components = connected_components(self.labels.union(links).toDF("market_a", "market_b"), self._n_files)
+            self.labels = self._store(components.selectExpr("market AS doc_id", "component AS label"))
 
     def _unsettled(self, members: DataFrame) -> DataFrame:
         """The members, with their labels, that might still link with another group in their bucket."""
@@ -155,8 +163,8 @@ class _Linker:
         buckets = labelled.groupBy("bucket").agg(
             F.expr("min(size) AS least_size"), F.expr("min(label) < max(label) AS is_mixed")
         )
-        mixed = join_lookup(labelled, buckets.where("is_mixed").drop("is_mixed"), ["bucket"])
-        return self._scratch.store(mixed.where("least_size <= reach").drop("least_size"))
+        mixed = join_lookup(labelled, buckets.where("is_mixed").drop("is_mixed").repartition(self._n_files), ["bucket"])
+        return self._store(mixed.where("least_size <= reach").drop("least_size"))
 
 
 def _prefix_buckets(scratch: Scratch, sets: DataFrame, n_shards: int, percent: int) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -46,6 +48,14 @@ def in_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             chunk = starts * (total // CHUNK_BYTES + 1) // total
             for start, end in pairwise(run_bounds(chunk)):
                 yield batch.slice(start, end - start)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system. A Python worker outlives its task, and would sit on it while idle."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
