@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -21,6 +22,8 @@ SHORTEST_INTERVAL = 1800
 
 HIT = ["topic", "seen_at", "link", "title"]
 
+SCHEDULE_NAMES = {"B": "business_days", "MS": "month_starts"}
+
 
 @dataclass(frozen=True)
 class TimeRange:
@@ -88,6 +91,22 @@ def harvest_by_day(hits: DataFrame, span: TimeRange, step: timedelta | str, limi
     return _earliest(stepped_on, "news_date", limit).select("topic", "news_date", "place", *HIT[1:])
 
 
+def schedules_of_day(span: TimeRange, steps: Sequence[timedelta | str]) -> Column:
+    """The names of those of the `steps` that fall on `news_date`."""
+
+    def name(step: timedelta | str) -> str:
+        return SCHEDULE_NAMES.get(step, step) if isinstance(step, str) else f"every_{int(step.total_seconds())}s"
+
+    return F.array_compact(F.array(*(F.when(_is_stepped_on(span, step), name(step)) for step in dict.fromkeys(steps))))
+
+
+def first_of_each_day(found: DataFrame, search: Sequence[str], limit: int = REQUEST_LIMIT) -> DataFrame:
+    """The earliest whole articles of each search and `news_date`, with their `place`; cut before the shuffle too."""
+    order = map(F.asc_nulls_last, ("seen_at", "link", "title", "mobile_link", "image", "site", "country"))
+    place = F.row_number().over(Window.partitionBy(*search, "news_date").orderBy(*order))
+    return found.withColumn("place", place).where(f"place <= {limit}")
+
+
 def _is_stepped_on(span: TimeRange, step: timedelta | str) -> Column:
     if isinstance(step, str):
         steps = pd.date_range(*pd.to_datetime([span.start, span.end], unit="s"), freq=step)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,20 +38,22 @@ def search_phrases(searches: DataFrame) -> DataFrame:
     )
 
 
-def find_articles(articles: DataFrame, searches: DataFrame) -> DataFrame:
-    """The distinct (seen_at, link, title) whose title holds one of a search's phrases, word for word.
+def find_articles(
+    articles: DataFrame, searches: DataFrame, columns: Sequence[str] = ("seen_at", "link", "title")
+) -> DataFrame:
+    """The distinct `columns` of the articles whose title holds one of a search's phrases, word for word.
 
     A title meets only the phrases that start with one of its words or word pairs, so the work follows the
     number of matches and not the number of searches.
     """
     anchored = (
         articles.where("title IS NOT NULL")
-        .select("lang", "seen_at", "link", "title", words("title", with_digits=True).alias("words"))
+        .withColumn("words", words("title", with_digits=True))
         .withColumn("anchor", F.explode(F.array_distinct(with_word_pairs("words"))))
     )
     return (
         join_lookup(anchored, search_phrases(searches), ["lang", "anchor"])
         .where("contains(concat_ws(' ', '', words, ''), phrase)")
-        .select("keywords", "lang_code", "seen_at", "link", "title")
+        .select("keywords", "lang_code", *columns)
         .distinct()
     )

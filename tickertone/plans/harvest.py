@@ -6,6 +6,7 @@ like 'English' or a code like 'eng'. A harvest exports link, title and time, or
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from tickertone.functions.times import CALENDAR, Calendar
 from tickertone.operators import intervals, series
 from tickertone.operators.intervals import REQUEST_LIMIT, TimeRange
 from tickertone.operators.search import LANGUAGES, find_articles
+from tickertone.operators.skew import join_lookup
 from tickertone.plans.ingestion import as_article_export
 from tickertone.session import materialize, output_folder
 from tickertone.sources.left_out import reports_left_out
@@ -115,3 +117,41 @@ def article_search(
     searches = read_table(spark, input_dir, SEARCH_RESPONSES).select("keywords", "lang_code").distinct()
     articles = read_table(spark, input_dir, ARTICLES, on_all_cores=True)
     return find_articles(intervals.articles_within(articles, TimeRange.between(start, end)), searches)
+
+
+@reports_left_out
+def searches_to_exports(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    search_dir: str | None = None,
+    start: date = CALENDAR.start,
+    end: date = CALENDAR.end,
+    steps: Sequence[timedelta | str] = ("B", "MS"),
+) -> DataFrame:
+    """Run every saved search on a schedule, and export what one request for each scheduled day would bring.
+
+    The searches are the (topic, keywords, lang_code) of the responses in `search_dir`, or else in the input. Each of
+    the `steps` is a schedule as in `harvest_daily`. A search is matched and ranked once, however many topics and
+    schedules share it. All eight columns are appended to `exports`, by schedule, feed, topic and range, where
+    `news_prepare` can read them.
+    """
+    span, search = TimeRange.between(start, end), ["keywords", "lang_code"]
+    responses = read_table(spark, search_dir or input_dir, SEARCH_RESPONSES)
+    saved = materialize(responses.select("topic", *search).distinct())
+    articles = intervals.articles_within(read_table(spark, input_dir, ARTICLES, on_all_cores=True), span.whole_days())
+    schedules = intervals.schedules_of_day(span, steps)
+    due = articles.withColumn("news_date", F.to_date("seen_at")).where(F.size(schedules) > 0)
+    found = find_articles(due, saved.select(*search).distinct(), ["news_date", *ARTICLES.headers])
+    requested = join_lookup(intervals.first_of_each_day(found, search), saved, search)
+    schedule = F.explode(schedules).alias("schedule")
+    hits = materialize(requested.select("topic", *search, schedule, "news_date", "place", *ARTICLES.headers))
+    export = as_article_export(hits.select("schedule", "topic", *ARTICLES.headers))
+    write_partitioned(
+        export.withColumn("range", F.lit(f"{start:%Y-%m-%d}_{end:%Y-%m-%d}")),
+        f"{output_folder(spark, output_dir)}/exports",
+        ["schedule", "feed", "topic", "range"],
+        mode="append",
+    )
+    return hits

@@ -1,15 +1,4 @@
 -- Run every search that was ever sent over the whole archive, by phrase, language and time.
-WITH phrases AS (
-    SELECT keywords, lang_code,
-           CASE lang_code WHEN 'eng' THEN 'English' WHEN 'fra' THEN 'French'
-                          WHEN 'deu' THEN 'German' WHEN 'spa' THEN 'Spanish' END AS lang,
-           lower(array_to_string(regexp_extract_all(phrase, '[\p{L}\p{Nd}]+'), ' ')) AS wanted
-    FROM (SELECT DISTINCT keywords, lang_code, unnest(string_split(keywords, ',')) AS phrase FROM search_responses)
-), texts AS MATERIALIZED (
-    SELECT *, ' ' || lower(array_to_string(regexp_extract_all(title, '[\p{L}\p{Nd}]+'), ' ')) || ' ' AS words
-    FROM topic_articles
-    WHERE seen BETWEEN TIMESTAMP '2019-03-01' AND TIMESTAMP '2023-03-01'
-)
-SELECT DISTINCT keywords, lang_code, seen AS seen_at, link, title
-FROM texts JOIN phrases USING (lang)
-WHERE wanted != '' AND contains(words, ' ' || wanted || ' ')
+SELECT DISTINCT keywords, lang_code, seen_at, link, title
+FROM found_articles
+WHERE seen_at BETWEEN TIMESTAMP '2019-03-01' AND TIMESTAMP '2023-03-01'
