@@ -90,3 +90,22 @@ def link_summary(pairs: DataFrame, group: Sequence[str], threshold: float = STRO
         )
         .select(*group, "market", "n_links", "n_negative", "closest.partner", "closest.correlation")
     )
+
+
+def link_support(pairs: DataFrame, threshold: float = STRONG_LINK) -> DataFrame:
+    """One row for each pair with any strong correlation. Rows with a `feed` are of sentiment, the others of returns."""
+    is_news, is_strong = F.col("feed").isNotNull(), strength() >= threshold
+    support = "CASE WHEN NOT by_prices THEN 'news' WHEN n_strong_feeds = 0 THEN 'prices' ELSE 'both' END"
+    return (
+        pairs.groupBy("study", "market_a", "market_b")
+        .agg(
+            F.count_if(is_news).alias("n_feeds"),
+            F.count_if(is_news & is_strong).alias("n_strong_feeds"),
+            F.avg(F.when(is_news, F.col("correlation"))).alias("sentiment_correlation"),
+            F.max(F.when(~is_news, F.col("correlation"))).alias("return_correlation"),
+            F.bool_or(~is_news & is_strong).alias("by_prices"),
+        )
+        .where("n_strong_feeds > 0 OR by_prices")
+        .withColumn("support", F.expr(support))
+        .drop("by_prices")
+    )

@@ -10,9 +10,15 @@ from tickertone.operators.forest import spanning_forest
 from tickertone.operators.series import RETURN_SERIES, SENTIMENT_SERIES
 from tickertone.session import materialize, output_folder, run_together
 from tickertone.sources.left_out import reports_left_out
-from tickertone.sources.schemas import DAILY_RETURNS, DAILY_SENTIMENT
-from tickertone.sources.sinks import write_partitioned, write_report
-from tickertone.sources.tables import Folders, datasets_in, read_daily_sentiment, read_returns_and_sentiment, read_table
+from tickertone.sources.schemas import DAILY_SENTIMENT
+from tickertone.sources.sinks import write_csv, write_partitioned, write_report
+from tickertone.sources.tables import (
+    Folders,
+    datasets_in,
+    read_daily_sentiment,
+    read_returns,
+    read_returns_and_sentiment,
+)
 
 STUDY_FEED = ["study", "feed"]
 
@@ -26,6 +32,12 @@ def _sentiment_pairs(totals: DataFrame, calendar: Calendar) -> DataFrame:
     return correlation.correlate_within(packed, STUDY_FEED, "market", calendar, fill_gaps=True).drop("n_days")
 
 
+def _return_pairs(returns: DataFrame, calendar: Calendar) -> DataFrame:
+    days = series.daily_means_of_every_series(returns, RETURN_SERIES, "daily_return", calendar)
+    packed = series.pack(days, RETURN_SERIES, "daily_return", calendar)
+    return correlation.correlate_within(packed, ["study"], "market", calendar)
+
+
 def _sentiment_days(spark: SparkSession, folder: str, calendar: Calendar) -> DataFrame:
     return series.daily_means(read_daily_sentiment(spark, folder), SENTIMENT_SERIES, "sentiment", calendar)
 
@@ -100,10 +112,37 @@ def series_quality_report(spark: SparkSession, input_dir: str, *, calendar: Cale
 
 def correlate_returns(spark: SparkSession, input_dir: str, *, calendar: Calendar = CALENDAR) -> DataFrame:
     """Correlate the returns of every two markets of a study over their common trading days."""
-    returns = read_table(spark, input_dir, DAILY_RETURNS)
-    days = series.daily_means_of_every_series(returns, RETURN_SERIES, "daily_return", calendar)
-    packed = series.pack(days, RETURN_SERIES, "daily_return", calendar)
-    return correlation.correlate_within(packed, ["study"], "market", calendar)
+    return _return_pairs(read_returns(spark, input_dir), calendar)
+
+
+@reports_left_out
+def combined_market_network(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    sentiment_dir: Folders = None,
+    study: str | None = None,
+    threshold: float = correlation.STRONG_LINK,
+    min_days: int = 30,
+    calendar: Calendar = CALENDAR,
+) -> DataFrame:
+    """Merge the correlation networks of all feeds and of returns, and tell what each link rests on.
+
+    Returns count only with `min_days` common trading days. Writes the strong correlations of every feed and of
+    the returns to `links`, one row each, where the network jobs can read them.
+    """
+    sentiment = read_daily_sentiment(spark, sentiment_dir or input_dir, study)
+    returns = read_returns(spark, input_dir, study)
+    by_news, by_prices = run_together(
+        spark,
+        lambda: _sentiment_pairs(series.day_totals(sentiment, SENTIMENT_SERIES, "sentiment"), calendar),
+        lambda: _return_pairs(returns, calendar).where(f"n_days >= {min_days}").drop("n_days"),
+    )
+    pairs = materialize(by_news.unionByName(by_prices, allowMissingColumns=True).where("correlation IS NOT NULL"))
+    links = correlation.strong_links(pairs, threshold).fillna({"feed": "returns"})
+    write_csv(links.toDF("Study", "Source", "A", "B", "Importance"), f"{output_folder(spark, output_dir)}/links")
+    return correlation.link_support(pairs, threshold)
 
 
 def correlation_spanning_forest(
