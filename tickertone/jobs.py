@@ -28,6 +28,7 @@ JOBS = (
     harvest.adaptive_intervals,
     harvest.daily_interval_counts,
     harvest.article_search,
+    harvest.searches_to_exports,
     news.news_prepare,
     news.news_file_catalog,
     news.news_distinct_titles,
@@ -65,12 +66,14 @@ JOBS = (
     correlation.smooth_sentiment_series,
     correlation.series_quality_report,
     correlation.correlate_returns,
+    correlation.combined_market_network,
     correlation.correlation_spanning_forest,
     correlation.feed_agreement,
     correlation.sentiment_return_lead_lag,
     correlation.rolling_sentiment_return_correlation,
     correlation.sentiment_return_regression,
     end_to_end.news_to_correlations,
+    end_to_end.news_to_forecasts,
     forecast.returns_lagged_frame,
     forecast.returns_moving_averages,
     forecast.sentiment_features,
@@ -84,6 +87,7 @@ JOBS = (
     forecast.forecast_from_stored_models,
     forecast.forecast_walk_forward,
     forecast.forecast_importance_links,
+    forecast.forecast_explanations,
     network.link_counts,
     network.network_export,
     network.network_nodes,
