@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertone.llm import exchange, sketching
+from tickertone.llm.components import label_components, relabel
 from tickertone.llm.corpus import one_per_id
 from tickertone.llm.exchange import pack, unpack
 from tickertone.llm.scratch import Scratch, keep
 from tickertone.llm.words import bounds_of, in_chunks, run_bounds
-from tickertone.operators.clusters import connected_components
-from tickertone.operators.skew import SaltedRows, join_lookup
+from tickertone.operators.skew import Lookup, SaltedRows, join_lookup
 from tickertone.sources.tables import empty_table
 
 # How many members of a bucket the others are compared with in one turn. Turns go on until every bucket is settled.
@@ -59,7 +59,7 @@ def group_near_duplicates(
             while not unsettled.isEmpty():
                 unsettled, n_pivots = linker.compare_with_pivots(unsettled, n_pivots), min(4 * n_pivots, MOST_PIVOTS)
 
-        labelled = SaltedRows(originals, ["original"]).join(linker.labels.toDF("original", "label"), "left")
+        labelled = SaltedRows(originals, ["original"]).join(linker.least_members().toDF("original", "label"), "left")
         grouped = labelled.selectExpr("doc_id", "size AS n_shingles", "coalesce(label, original) AS component_id")
         return keep(grouped.selectExpr("*", "doc_id = component_id AS kept"))
 
@@ -110,7 +110,7 @@ def _shared_buckets(sketched: DataFrame, percent: int) -> DataFrame:
 
 
 class _Linker:
-    """The groups found so far, as `labels` (doc_id, label) for the documents that have a link.
+    """The groups found so far, as `labels` (doc_id, label). A label is a member of its group, and has no row.
 
     Its tables hold only ids of candidates, so they get `n_files` files and not one for each shuffle partition.
     """
@@ -129,7 +129,7 @@ class _Linker:
             facing.selectExpr("*", "explode(pivots) AS other")
             .where("other.size < size OR (other.size = size AND other.doc_id < doc_id)")
             .where("other.label != label AND other.size <= reach AND size <= other.reach")
-            .selectExpr("doc_id", "other.doc_id AS pivot_id")
+            .selectExpr("doc_id", "label", "other.doc_id AS pivot_id", "other.label AS pivot_label")
         )
         self._add_links(self._confirm(self._store(pairs.distinct())))
         return self._unsettled(facing.where("NOT array_contains(pivots.doc_id, doc_id)").drop("pivots", "label"))
@@ -141,6 +141,11 @@ class _Linker:
         labelled = join_lookup(self._sets, documents, ["doc_id"])
         return self._unsettled(self._store(_prefix_buckets(self._scratch, labelled, n_shards, self._percent)))
 
+    def least_members(self) -> DataFrame:
+        """(doc_id, label) for the documents that have a link, with the least id of its group as the label."""
+        names = Lookup.of(self.labels.groupBy("label").agg(F.least("label", F.min("doc_id")).alias("least")))
+        return relabel(self.labels, "label", names).union(names.table)
+
     def _store(self, rows: DataFrame) -> DataFrame:
         return self._scratch.store(rows.repartition(self._n_files))
 
@@ -150,12 +155,13 @@ class _Linker:
         common = "size(array_intersect(shingles, pivot_shingles))"
         sizes = "(bigint(size(shingles)) + size(pivot_shingles))"
         linked = both.where(f"{100 + self._percent}L * {common} >= {self._percent} * {sizes}")
-        return self._store(linked.select("doc_id", "pivot_id"))
+        return self._store(linked.select("label", "pivot_label"))
 
     def _add_links(self, links: DataFrame) -> None:
+        """Merge the groups whose labels are linked. Links of earlier turns are not looked at again."""
         if not links.isEmpty():
-            components = connected_components(self.labels.union(links).toDF("market_a", "market_b"), self._n_files)
-            self.labels = self._store(components.selectExpr("market AS doc_id", "component AS label"))
+            moves = Lookup.of(label_components(self._scratch, links).where("node != label"))
+            self.labels = self._store(relabel(self.labels, "label", moves).union(moves.table))
 
     def _unsettled(self, members: DataFrame) -> DataFrame:
         """The members, with their labels, that might still link with another group in their bucket."""
