@@ -146,3 +146,12 @@ def test_unreadable_prices_are_quarantined_with_their_text(spark, tmp_path):
             assert job(spark, folder, str(tmp_path / name)).isEmpty()
         quarantine = spark.read.parquet(str(tmp_path / name / "quarantine"))
         assert_same_rows(quarantine.select("close_price", "reason"), [("1e3", "unreadable close_price")])
+
+
+def test_a_stream_with_state_writes_one_file_for_each_part(spark, tmp_path):
+    returns = [("s", f"m{market}", date(2021, 3, day), 0.5) for market in range(40) for day in range(1, 21)]
+    folder = add_rows(tmp_path / "in", schemas.DAILY_RETURNS, returns)
+    averages = markets.stream_return_averages(spark, folder, str(tmp_path / "out"))
+    assert_same_rows(averages.select("n_days", "sma_20"), [(20, 0.5)] * 40)
+    parts = (tmp_path / "out" / "days" / "batch=0").glob("part=*")
+    assert {len(list(part.glob("*.parquet"))) for part in parts} == {1}

@@ -13,7 +13,13 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickertone.session import LOCAL_FILE_OPTIONS, materialize, materialize_and_measure, shuffle_partitions
+from tickertone.session import (
+    LOCAL_FILE_OPTIONS,
+    materialize,
+    materialize_and_measure,
+    scoped_settings,
+    shuffle_partitions,
+)
 from tickertone.sources import folders
 from tickertone.sources.tables import empty_table
 
@@ -112,7 +118,9 @@ class UpsertTable:
             index[part] = [batch_id] if part in crowded else [*index[part], batch_id]
         # The index goes first: it counts only once its batch is complete.
         folders.write_text(self._changes.spark, self._index_path(batch_id), json.dumps(index))
-        self._changes.write(changes.hint("rebalance", "part"), batch_id)
+        # A stream with state turns adaptive execution off, and the hint with it. Each task would write to each part.
+        with scoped_settings(changes.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            self._changes.write(changes.hint("rebalance", "part"), batch_id)
 
     def merge(self, rows: DataFrame, combine: Combine, batch_id: int, scope: Sequence[str] | None = None) -> None:
         """Combine new rows with the stored ones that they touch, and store the difference.
