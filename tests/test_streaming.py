@@ -109,6 +109,20 @@ def test_the_posts_of_a_viral_link_are_matched_by_several_tasks(spark, tmp_path)
     assert max(row["count"] for row in shares.groupBy(F.input_file_name()).count().collect()) < 150
 
 
+def test_a_sighting_is_kept_once_while_it_waits_for_its_posts(spark, tmp_path):
+    folder, out = tmp_path / "in", tmp_path / "out"
+    add_rows(folder, ARTICLES, [sighting("2021-03-01 00:00:00") | {"link": f"l{number % 50}"} for number in range(100)])
+    assert news.stream_shared_articles(spark, add_rows(folder, FORUM_POSTS, []), str(out)).isEmpty()
+    operators = spark.read.format("state-metadata").load(str(out / "checkpoint"))
+    assert_same_rows(operators.select("operatorName"), [("dedupe",)])
+    assert spark.read.parquet(str(out / "sightings")).count() == 50
+
+    delays = (-1, 0, 86_400, 86_401)
+    add_rows(folder, FORUM_POSTS, [{"post_id": 1, "url": "l7", "created_utc": 1614556800 + delay} for delay in delays])
+    shares = news.stream_shared_articles(spark, str(folder), str(out))
+    assert_same_rows(shares.select("link", "delay_seconds"), [("l7", 0), ("l7", 86_400)])
+
+
 def test_a_file_with_an_old_date_still_counts(spark, tmp_path):
     folder, out = tmp_path / "in", str(tmp_path / "out")
     news.stream_interval_counts(spark, add_rows(folder, ARTICLES, [sighting("2021-03-01 01:00:00")]), out)

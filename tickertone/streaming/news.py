@@ -15,7 +15,7 @@ from tickertone.operators.intervals import REQUEST_LIMIT, SHORTEST_INTERVAL
 from tickertone.operators.news import STORY, canonical_news, dated_articles, merge_waves
 from tickertone.operators.responses import parse_responses, response_items
 from tickertone.operators.sentiment import Classifier
-from tickertone.operators.skew import with_every_salt, with_fixed_salt
+from tickertone.operators.skew import spread, with_every_salt, with_fixed_salt
 from tickertone.plans.ingestion import QUARANTINE_SCHEMA
 from tickertone.plans.sentiment import load_classifier
 from tickertone.plans.sentiment_store import SentimentStore
@@ -137,17 +137,26 @@ def stream_shared_articles(
 ) -> DataFrame:
     """Append to `shares` the forum posts that link to an article soon after it was seen.
 
-    Either side may arrive first. The join key holds a slot of time beside the link, so a link that keeps
-    coming back is compared only with the posts near each sighting. A salt shares the posts of a viral link
-    among several tasks, each of which gets a copy of its sightings.
+    Either side may arrive first, so both are kept, in the tables `sightings` and `posts`. The new rows of a
+    micro-batch are matched with each other, and with the earlier rows of their links.
     """
     out = output_folder(spark, output_dir)
     schema = "post_id bigint, link string, seen_at timestamp, created_at timestamp, delay_seconds bigint"
     shares = AppendTable(spark, f"{out}/shares", schema)
-    seconds = int(within.total_seconds())
+    sighting, post = ["link", "seen_at"], ["post_id", "link", "created_at"]
+    sightings = UpsertTable(spark, f"{out}/sightings", "link string, seen_at timestamp", sighting, ["link"])
+    posts = UpsertTable(spark, f"{out}/posts", "post_id bigint, link string, created_at timestamp", post, ["link"])
 
-    def slot(time: str) -> str:
-        return f"floor(unix_seconds({time}) / {seconds})"
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = materialize(batch)
+        new_sightings = batch.where("seen_at IS NOT NULL").select(*sighting)
+        new_posts = batch.where("seen_at IS NULL").select(*post)
+        old_sightings = sightings.read(batch_id, matching=new_posts.select("link").distinct())
+        old_posts = posts.read(batch_id, matching=new_sightings.select("link").distinct())
+        matches = _shares(old_sightings, new_posts, within)
+        shares.write(matches.union(_shares(new_sightings, old_posts.unionByName(new_posts), within)), batch_id)
+        sightings.write(new_sightings, batch_id)
+        posts.write(new_posts, batch_id)
 
     articles = dated_articles(read_stream(spark, input_dir, ARTICLES, pace)).select(
         null_if_missing("link").alias("link"), "seen_at"
@@ -155,12 +164,28 @@ def stream_shared_articles(
     fetches = read_stream(spark, input_dir, FORUM_POSTS, pace).select(
         "post_id", null_if_missing("url").alias("link"), read_epoch("created_utc").alias("created_at")
     )
-    sightings = distinct_for_join(articles.dropna()).selectExpr("*", f"{slot('seen_at')} AS slot")
-    posts = distinct_for_join(fetches.dropna()).selectExpr(
-        "*", f"explode(array({slot('created_at')} - 1, {slot('created_at')})) AS slot"
-    )
+    both = distinct_for_join(articles.dropna().unionByName(fetches.dropna(), allowMissingColumns=True))
+    run_stream(both, write_batch, out, pace, mode="append")
+    return shares.read()
+
+
+def _shares(sightings: DataFrame, posts: DataFrame, within: timedelta) -> DataFrame:
+    """Each post with each sighting of its link that it follows `within` that time.
+
+    The join key holds a slot of time beside the link, so a link that keeps coming back is compared only with
+    the posts near each sighting. A salt shares the posts of a viral link among several tasks, each of which gets
+    a copy of its sightings. Those without a post near them are dropped before they are copied.
+    """
+    seconds, key = int(within.total_seconds()), ["link", "slot"]
+
+    def slot(time: str) -> str:
+        return f"floor(unix_seconds({time}) / {seconds})"
+
+    posts = posts.selectExpr("*", f"explode(array({slot('created_at')} - 1, {slot('created_at')})) AS slot")
+    sightings = sightings.selectExpr("*", f"{slot('seen_at')} AS slot")
+    shared = sightings.join(posts.select(*key).distinct(), key, "left_semi")
+    salted = spread(with_fixed_salt(posts, "post_id"), *key, "salt")
     delay = "unix_seconds(created_at) - unix_seconds(seen_at) AS delay_seconds"
-    joined = with_every_salt(sightings).join(with_fixed_salt(posts, "post_id"), ["link", "slot", "salt"])
+    joined = with_every_salt(shared).join(salted.hint("merge"), [*key, "salt"])
     matches = joined.selectExpr("post_id", "link", "seen_at", "created_at", delay)
-    run_stream(matches.where(f"delay_seconds BETWEEN 0 AND {seconds}"), shares.write, out, pace, mode="append")
-    return shares.read()
+    return matches.where(f"delay_seconds BETWEEN 0 AND {seconds}")
