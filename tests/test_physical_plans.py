@@ -14,7 +14,7 @@ from tickertone.operators.features import FRAME
 from tickertone.operators.intervals import TimeRange
 from tickertone.operators.lexicon import Lexicon
 from tickertone.operators.news import dated_articles, first_days
-from tickertone.plans import archive, correlation, estimates, forecast, ingestion
+from tickertone.plans import archive, correlation, estimates, forecast, ingestion, news, sentiment
 from tickertone.session import materialize
 from tickertone.sources.schemas import ARTICLES, FILTER_KEYWORDS, WORD_WEIGHTS
 from tickertone.sources.tables import read_returns_and_sentiment, read_table
@@ -58,6 +58,14 @@ def test_scoring_grouped_titles_adds_no_shuffle(spark):
     assert steps(Lexicon(read_table(spark, folder, WORD_WEIGHTS)).score(titles)).count("Exchange") == 1
 
 
+def test_first_appearances_are_sorted_by_title_and_scored_without_a_second_shuffle(spark):
+    rows = spark.createDataFrame([("reddit", "Gold", "up", day, "l") for day in "21"], news.FULL_SCHEMA)
+    scored = sentiment.scored_titles(rows, Lexicon(spark.createDataFrame([("up", 0.0)], WORD_WEIGHTS.schema)))
+    assert set(re.findall(r"Arguments: \[(\w+)#\d+ ASC", executed_plan(scored))) == {"title"}
+    assert steps(scored).count("Exchange") == 1
+    assert [tuple(row) for row in scored.collect()] == [("reddit", "Gold", "up", 0.5, "1", "l")]
+
+
 def test_a_filter_on_the_parse_status_does_not_repeat_the_repair(spark):
     statuses = ingestion.response_parse_status(spark, data_dir("sf0.001"))
     assert steps(statuses.where("status != 'clean'")).count("ArrowEvalPython") == 1
