@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import os
 import random
+import string
 import zlib
 from collections import Counter
 from itertools import groupby
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -63,6 +66,41 @@ def test_ids_equal_those_of_whole_texts(spark, many_blocks, monkeypatch, by_word
     assert [np.frombuffer(row.ids, "<u2").tolist() for row in result] == [token_ids(row[1], vocabulary) for row in rows]
 
 
+def new_encoder(vocabulary: Vocabulary) -> tokens._Encoder:
+    return tokens._Encoder(Path(vocabulary.path).read_text("utf-8"), vocabulary, id_bytes=4)
+
+
+def encoded(encoder: tokens._Encoder, texts: list[str] | list[bytes]) -> list[list[int]]:
+    cells = encoder.encode(pa.array(texts, pa.binary()).view(pa.string())).to_pylist()
+    return [np.frombuffer(cell, "<u4").tolist() for cell in cells]
+
+
+def test_a_word_is_encoded_once_whatever_its_case_and_the_punctuation_after_it():
+    stems = [start + end for start in ("market", "über", "рынок", "τιμη") for end in string.ascii_lowercase]
+    marks, encoder = ["", ",", ".", "?!", '")'], new_encoder(Vocabulary.word_bpe())
+    for spell in (str.lower, str.title, str.upper):
+        texts = [" ".join(spell(stem) + mark for stem in stems) for mark in marks]
+        assert encoded(encoder, texts) == [token_ids(text) for text in texts]
+    assert len(encoder._known) == len(stems) + len(marks)
+
+
+@pytest.mark.parametrize("in_parts", [True, False])
+def test_every_letter_and_mark_keeps_its_ids_when_the_cache_overflows(monkeypatch, in_parts):
+    monkeypatch.setattr(tokens, "CACHED_WORDS", 1000)
+    vocabulary = Vocabulary.word_bpe()
+    encoder = new_encoder(vocabulary if in_parts else Vocabulary(vocabulary.path, vocabulary.end_id, by_word=True))
+    for shape in ("{0}", "J{0}", "{0}J", "A{0}.", "{0}{0}'", "a'{0}", "a.{0}", "{0}\u030c,", "{0}<|ENDOFTEXT|>"):
+        texts = [shape.format(chr(code)) for code in range(0x1000)]
+        assert encoded(encoder, texts) == [token_ids(text) for text in texts]
+
+
+def test_blank_texts_and_broken_bytes_are_encoded():
+    encoder = new_encoder(Vocabulary.word_bpe())
+    # The last texts are made up, and deliberately not valid UTF-8.
+    for text in (b"", b" ", b"!", b"Word", b"Caf\xe9, Caf\xc3 Caf\xc3\xa9,", b"\xff A\xc1\x81. a\xed\xa0\x80!"):
+        assert encoded(encoder, [text]) == [token_ids(text.decode(errors="replace"))]
+
+
 def binary_pieces(doc_id: int | None, text: str | None, max_length: int) -> list[tuple]:
     ids, start, pieces = token_ids(text), 0, []
     while start < len(ids):

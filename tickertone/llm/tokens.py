@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+import string
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -13,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StructField, StructType
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 from tickertone.llm.exchange import pack
 from tickertone.llm.words import bounds_of, in_chunks, split_words
@@ -22,6 +24,10 @@ CACHED_WORDS = 1_500_000
 
 _WORDS_PER_CALL = 512
 
+# Latin, Greek and Cyrillic letters that never combine, and that normalizing turns into one lower-case letter.
+_LETTER_RANGES = ["AZ", "az", "ÀÖ", "Øö", "øį", "ıž", "ΑΡ", "ΣΩ", "άώ", "Ѐџ"]
+_LETTERS = "".join(chr(code) for first, last in _LETTER_RANGES for code in range(ord(first), ord(last) + 1))
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -29,22 +35,44 @@ class Vocabulary:
 
     `by_word` says that the tokenizer drops white space and never looks across it. Each distinct word is then
     encoded only once, which gives the same ids several times faster.
+
+    `uncased_bpe` says further that it is a byte-level BPE that lower-cases, takes a run of letters apart from the
+    punctuation after it, and marks the run's last token. "Word", "word," and "WORD!" then share one encoding.
     """
 
     path: str
     end_id: int
     by_word: bool = False
+    uncased_bpe: bool = False
 
     @classmethod
     def word_bpe(cls, folder: str | None = None) -> Vocabulary:
         """The 49k word-level BPE in `folder`, by default the one that TOKENIZER_DIR names."""
-        return cls(f"{folder or os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", end_id=2, by_word=True)
+        path = f"{folder or os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+        return cls(path, end_id=2, by_word=True, uncased_bpe=True)
 
     def id_bytes(self) -> int:
         """2 if all ids fit into 16 bits, else 4."""
         return 2 if max(self.end_id, *Tokenizer.from_file(self.path).get_vocab().values()) < 1 << 16 else 4
 
 
+class _LetterModel:
+    """A tokenizer's model alone, for runs of lower-case `_LETTERS`. They need no normalizing, splitting or offsets."""
+
+    def __init__(self, tokenizer: Tokenizer, dtype: str) -> None:
+        self._tokenizer, self._dtype = Tokenizer(tokenizer.model), dtype
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        self._tokenizer.pre_tokenizer = Sequence([WhitespaceSplit(), as_bytes])
+        ids = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(ids.values()) + 1, bool)
+        self._ends_word[list(ids.values())] = [token.endswith(tokenizer.model.end_of_word_suffix) for token in ids]
+
+    def ids_of_words(self, words: pa.Array) -> pa.Array:
+        text = " ".join(words.to_numpy(zero_copy_only=False))
+        ids = np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self._dtype)
+        return pack(ids, np.append(0, np.flatnonzero(self._ends_word[ids]) + 1))
+
+
 class _Encoder:
     """A tokenizer, with the ids of the words that it has seen."""
 
@@ -54,6 +82,7 @@ class _Encoder:
         self._tokenizer.no_padding()
         self._by_word, self._dtype = vocabulary.by_word, f"<u{id_bytes}"
         self._end = np.array(vocabulary.end_id, self._dtype).tobytes()
+        self._letters = _LetterModel(self._tokenizer, self._dtype) if vocabulary.uncased_bpe else None
         self._known = pa.table({"word": pa.array([], pa.string()), "ids": pa.array([], pa.binary())})
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -66,19 +95,38 @@ class _Encoder:
 
     def _word_by_word(self, texts: pa.Array) -> pa.Array:
         vocabulary, codes, bounds = split_words(texts)
-        places = pc.index_in(self._known["word"], vocabulary)
-        known_places, is_new = places.drop_null().to_numpy(), np.ones(len(vocabulary), bool)
+        words = vocabulary.cast(pa.string())
+        ids = self._part_by_part(words) if self._letters else self._look_up(words)
+        return pc.binary_join(pa.LargeListArray.from_arrays(bounds, ids.take(codes)), b"")
+
+    def _part_by_part(self, words: pa.Array) -> pa.Array:
+        parts = pa.concat_arrays(_letters_and_rest(words)).dictionary_encode()
+        ids = self._look_up(parts.dictionary).take(parts.indices)
+        return pc.binary_join_element_wise(ids[: len(words)], ids[len(words) :], b"")
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of these distinct words. Only those that are not known yet are encoded."""
+        places = pc.index_in(self._known["word"], words)
+        known_places, is_new = places.drop_null().to_numpy(), np.ones(len(words), bool)
         is_new[known_places] = False
-        new = vocabulary.filter(is_new).cast(pa.string())
-        calls = (self._ids_of_words(new.slice(at, _WORDS_PER_CALL)) for at in range(0, len(new), _WORDS_PER_CALL))
-        learned = pa.table({"word": new, "ids": pa.chunked_array(calls, pa.binary()).combine_chunks()})
+        new = words.filter(is_new)
+        learned = pa.table({"word": new, "ids": self._learn(new)})
         ids = pa.concat_tables([self._known.filter(places.is_valid()), learned])["ids"].combine_chunks()
-        row_of = np.empty(len(vocabulary), np.int32)
-        row_of[np.concatenate([known_places, np.flatnonzero(is_new)])] = np.arange(len(vocabulary))
+        row_of = np.empty(len(words), np.int32)
+        row_of[np.concatenate([known_places, np.flatnonzero(is_new)])] = np.arange(len(words))
         # When the cache is full, the words seen first stay: the frequent ones are among them.
         kept = self._known if len(self._known) < CACHED_WORDS else self._known.slice(0, CACHED_WORDS // 2)
         self._known = pa.concat_tables([kept, learned])
-        return pc.binary_join(pa.LargeListArray.from_arrays(bounds, ids.take(row_of[codes])), b"")
+        return ids.take(row_of)
+
+    def _learn(self, words: pa.Array) -> pa.Array:
+        if not self._letters:
+            return _in_calls(self._ids_of_words, words)
+        is_run = pc.match_substring_regex(words, f"^[{_LETTERS}]+$").to_numpy(zero_copy_only=False)
+        of_runs = _in_calls(self._letters.ids_of_words, words.filter(is_run))
+        of_others = _in_calls(self._ids_of_words, words.filter(~is_run))
+        rows = np.where(is_run, np.cumsum(is_run), len(of_runs) + np.cumsum(~is_run)) - 1
+        return pa.concat_arrays([of_runs, of_others]).take(rows)
 
     def _ids_of_words(self, words: pa.Array) -> pa.Array:
         """Encode the words as one text, which is faster than one by one, and cut the ids where each word starts."""
@@ -89,6 +137,19 @@ class _Encoder:
         return pack(np.array(encoding.ids, self._dtype), cuts)
 
 
+def _letters_and_rest(words: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """Each word's `_LETTERS` in lower case, and the ASCII punctuation after them. Any other word is all rest."""
+    is_plain = pc.match_substring_regex(words, f"^[{_LETTERS}]+[[:punct:]]*$")
+    plain = pc.if_else(is_plain, words, "")
+    letters = pc.utf8_lower(pc.ascii_rtrim(plain, string.punctuation))
+    return letters, pc.if_else(is_plain, pc.utf8_ltrim(plain, _LETTERS), words)
+
+
+def _in_calls(ids_of_words: Callable[[pa.Array], pa.Array], words: pa.Array) -> pa.Array:
+    calls = (ids_of_words(words.slice(at, _WORDS_PER_CALL)) for at in range(0, len(words), _WORDS_PER_CALL))
+    return pa.chunked_array(calls, pa.binary()).combine_chunks()
+
+
 def _decoded(texts: pa.Array) -> list[str]:
     raw = texts.fill_null("").cast(pa.binary()).to_numpy(zero_copy_only=False)
     return [text.decode(errors="replace") for text in raw]
